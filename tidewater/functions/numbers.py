@@ -1,0 +1,22 @@
+"""Numeric parsing."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Characters at or below U+0020 are ignored at both ends, as the JVM's double parser does.
+_EDGE_CONTROL = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
+# Optional sign, then NaN, Infinity (exact case) or digits with an optional fraction and exponent.
+_DECIMAL = "\\A[+-]?(?:NaN|Infinity|(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\\z"
+
+
+def decimal_literal(text: Column | str) -> Column:
+    """Read a string as a double, or null when it is not a decimal literal.
+
+    Spark's own cast is more lenient (it takes ``inf``, ``nan`` and a ``d`` suffix), so the
+    literal is checked against the accepted grammar before the cast.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    trimmed = F.regexp_replace(col, _EDGE_CONTROL, "")
+    return F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
