@@ -87,7 +87,13 @@ def pending_messages(log: DataFrame, commits: DataFrame, groups: Iterable[str] |
     )
 
 
-def resume_positions(bounds: DataFrame, commits: DataFrame, reset: str = "largest", reset_scope: str = "topic") -> DataFrame:
+def resume_positions(
+    bounds: DataFrame,
+    commits: DataFrame,
+    reset: str = "largest",
+    reset_scope: str = "topic",
+    groups: DataFrame | None = None,
+) -> DataFrame:
     """Where each group starts in each log partition.
 
     A commit counts only for a partition that exists in ``bounds``. When a group has a
@@ -97,9 +103,10 @@ def resume_positions(bounds: DataFrame, commits: DataFrame, reset: str = "larges
     earliest offset when ``reset`` is ``smallest`` in any case, else to the latest.
 
     The output has one row per group and partition by definition; it is formed from the
-    distinct group names and the per-partition bounds, two small dimension tables.
+    distinct group names (``groups``, default those in ``commits``) and the per-partition
+    bounds, two small dimension tables.
     """
-    groups = commits.select("group_id").distinct()
+    groups = (commits if groups is None else groups).select("group_id").distinct()
     grid = groups.crossJoin(bounds.select(*TP, "earliest_offset", "latest_offset"))
     valid = commits.select(*GTP, "next_offset")
     pos = grid.join(valid, GTP, "left")

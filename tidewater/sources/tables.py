@@ -16,13 +16,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, **options: str) -> DataFrame:
-    """Read table ``name`` as a file stream.
+    """Read table ``name`` as a file stream with the table's own schema.
 
-    The stream watches ``tables_dir`` and picks only this table's file or folder through a
-    path filter, so new files that match the name are picked up as later micro-batches.
+    A table stored as a folder is watched as that folder, so files added to it arrive as
+    later micro-batches. A table stored as one file is read from ``tables_dir`` through a
+    file-name filter, since a file stream needs a folder to watch.
     """
-    schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema)
+    path = table_path(tables_dir, name)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(table_path(tables_dir, name))
+    files = [f.rstrip("/") for f in batch.inputFiles()]
+    single_file = len(files) == 1 and files[0].endswith("/" + f"{name}.parquet")
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
