@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import log as ops
 from tidewater.plans.output import write_new_table
 from tidewater.session import new_run_dir
+from tidewater.sources.messages import LOG_COLUMNS, publish_to_table
 from tidewater.sources.tables import read_table
 
 
@@ -128,6 +129,14 @@ def message_log_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.minute_counts(_log(spark, tables_dir))
 
 
+def publish_messages(spark: SparkSession, tables_dir: str, topic: str = "purchase-feed", partitions: int = 8) -> DataFrame:
+    """Every raw purchase line published as a keyless text message of ``topic`` to a
+    file-backed log table in a fresh run folder; returns the appended log rows."""
+    lines = read_table(spark, tables_dir, "purchase_lines")
+    log_dir = f"{new_run_dir(spark, 'publish_messages')}/log"
+    return publish_to_table(spark, lines, topic, log_dir, partitions).select(*LOG_COLUMNS)
+
+
 _BOUNDS = "SELECT topic, partition, min(\"offset\") AS earliest_offset, max(\"offset\") + 1 AS latest_offset FROM message_log GROUP BY 1, 2"
 
 # DuckDB: partition bounds.

@@ -125,3 +125,50 @@ def backlog_drain_batches(spark: SparkSession, tables_dir: str, group: str | Non
     )
     return rounds.select("round", "topic", "partition", "from_offset", "until_offset", "messages")
 
+
+
+# DuckDB: the log without retry copies.
+DEDUP_RETRIED_MESSAGES_SQL = """
+WITH l AS (
+  SELECT *, lag("offset") OVER w IS NOT NULL
+              AND key IS NOT DISTINCT FROM lag(key) OVER w
+              AND value IS NOT DISTINCT FROM lag(value) OVER w AS is_copy
+  FROM message_log WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset"))
+SELECT key, value, topic, partition, "offset", "timestamp" FROM l WHERE NOT is_copy
+"""
+
+# DuckDB: every message with the UTC day of its timestamp.
+LOG_ARCHIVE_SQL = """
+SELECT topic, partition, "offset", key, value, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS day
+FROM message_log
+"""
+
+# DuckDB: the first group's backlog in rounds of 1000 offsets from its earliest-reset start.
+BACKLOG_DRAIN_BATCHES_SQL = """
+WITH b AS (
+  SELECT topic, partition, min("offset") AS earliest_offset, max("offset") + 1 AS latest_offset
+  FROM message_log GROUP BY 1, 2),
+g AS (SELECT min(group_id) AS g FROM group_commits),
+p AS (
+  SELECT b.*, c.next_offset FROM b
+  LEFT JOIN group_commits c
+    ON c.group_id = (SELECT g FROM g) AND c.topic = b.topic AND c.partition = b.partition),
+k AS (SELECT *, bool_and(next_offset IS NOT NULL) OVER (PARTITION BY topic) AS known FROM p),
+s AS (
+  SELECT topic, partition, latest_offset,
+         CASE WHEN known THEN greatest(next_offset, earliest_offset) ELSE earliest_offset END AS s
+  FROM k),
+r AS (
+  SELECT topic, partition, s, latest_offset,
+         unnest(range(0, CAST(ceil((latest_offset - s) / 1000.0) AS BIGINT))) AS round
+  FROM s WHERE s < latest_offset),
+w AS (
+  SELECT CAST(round AS INTEGER) AS round, topic, partition, s + round * 1000 AS from_offset,
+         least(s + (round + 1) * 1000, latest_offset) AS until_offset
+  FROM r)
+SELECT round, topic, partition, from_offset, until_offset,
+       (SELECT count(*) FROM message_log m
+         WHERE m.topic = w.topic AND m.partition = w.partition
+           AND m."offset" >= w.from_offset AND m."offset" < w.until_offset) AS messages
+FROM w
+"""
