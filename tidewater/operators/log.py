@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import epoch_bucket, utc_day, utf8_text
 from tidewater.operators import keyed
-from tidewater.operators.ordered import DEFAULT_CHUNK, previous_values, running_max
+from tidewater.operators.ordered import CHUNK, DEFAULT_CHUNK, previous_values, running_max
 
 TP = ["topic", "partition"]
 GTP = ["group_id", "topic", "partition"]
@@ -234,17 +234,22 @@ def compacted_view(log: DataFrame) -> DataFrame:
     )
 
 
-def mark_retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def mark_retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK, keep_chunk: bool = False) -> DataFrame:
     """Add ``is_copy``: the message repeats the key and value bytes (null equal to null) of
     the retained message just before it in its partition."""
-    prev = previous_values(log, TP, "offset", ["key", "value"], chunk)
+    prev = previous_values(log, TP, "offset", ["key", "value"], chunk, keep_chunk)
     same = F.col("key").eqNullSafe(F.col("prev_key")) & F.col("value").eqNullSafe(F.col("prev_value"))
-    return prev.select(*log.columns, (F.col("_has_prev") & same).alias("is_copy"))
+    kept = [*log.columns, CHUNK] if keep_chunk else log.columns
+    return prev.select(*kept, (F.col("_has_prev") & same).alias("is_copy"))
 
 
 def retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Every retry copy with the offset of the first message of its run."""
-    marked = mark_retry_copies(log.select(*TP, "offset", "key", "value"), chunk)
+    """Every retry copy with the offset of the first message of its run.
+
+    Both scans run over the same offset chunks, so the second (the running maximum of
+    non-copy offsets) reuses the first one's shuffle and sort order.
+    """
+    marked = mark_retry_copies(log.select(*TP, "offset", "key", "value"), chunk, keep_chunk=True)
     originals = marked.withColumn("_orig", F.when(~F.col("is_copy"), F.col("offset")))
     scanned = running_max(originals, TP, "offset", "_orig", "original_offset", True, chunk)
     return scanned.where("is_copy").select(*TP, "offset", "original_offset")

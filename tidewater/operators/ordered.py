@@ -4,9 +4,13 @@ when one sequence is very long.
 A plain ``Window.partitionBy(topic, partition).orderBy(offset)`` sends a whole log
 partition to one task, and a hot partition can hold a large share of the log. Here every
 sequence is cut into chunks of ``chunk`` consecutive order values. The window runs per
-chunk, and the one value that crosses a chunk boundary (the previous row, or the running
-maximum so far) comes from a summary of one row per chunk, scanned with a small window of
-its own and joined back on ``(sequence, chunk)``.
+chunk; the one value that crosses a chunk boundary (the previous row, or the running
+maximum so far) comes from a summary of one row per chunk. The summaries are hash
+aggregates of the input (no sort), scanned with a small window of their own and joined
+back on ``(sequence, chunk)``; being one row per chunk, the planner can broadcast them.
+
+Outputs keep the ``_chunk`` column when asked, so a second scan over the same chunks
+reuses the first one's partitioning and order instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -18,11 +22,14 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 18
 
-_CHUNK = "_chunk"
+CHUNK = "_chunk"
 
 
-def _with_chunk(frame: DataFrame, order: str, chunk: int) -> DataFrame:
-    return frame.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(int(chunk))).cast("bigint"))
+def with_chunk(frame: DataFrame, order: str, chunk: int) -> DataFrame:
+    """Tag rows with their chunk number; an existing tag is kept."""
+    if CHUNK in frame.columns:
+        return frame
+    return frame.withColumn(CHUNK, F.floor(F.col(order) / F.lit(int(chunk))).cast("bigint"))
 
 
 def previous_values(
@@ -31,6 +38,7 @@ def previous_values(
     order: str,
     columns: Sequence[str],
     chunk: int = DEFAULT_CHUNK,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add ``_has_prev`` and ``prev_<c>`` for each of ``columns``: the values at the row
     immediately before in ``order`` within ``by`` (gaps in ``order`` do not matter).
@@ -38,32 +46,31 @@ def previous_values(
     ``_has_prev`` tells a missing previous row apart from a previous null value.
     """
     by, columns = list(by), list(columns)
-    chunked = _with_chunk(frame, order, chunk)
-    w = Window.partitionBy(*by, _CHUNK).orderBy(order)
+    chunked = with_chunk(frame, order, chunk)
+    keys = [*by, CHUNK]
+    w = Window.partitionBy(*keys).orderBy(order)
     scanned = chunked.select(
         "*",
         F.lag(order).over(w).alias("_prev_order"),
-        F.lead(order).over(w).alias("_next_order"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns],
     )
-    # The last row of every chunk, and for each chunk the last row of the nearest earlier
-    # non-empty chunk.
-    tails = scanned.where(F.col("_next_order").isNull()).select(
-        *by, _CHUNK, F.struct(F.col(order).alias("o"), *[F.col(c) for c in columns]).alias("_tail")
+    # The last row of every chunk: its order value from a hash aggregate, its values by
+    # joining that one row per chunk back to the input.
+    last = chunked.groupBy(*keys).agg(F.max(order).alias("_last"))
+    tails = chunked.join(last, [*keys], "inner").where(F.col(order) == F.col("_last")).select(
+        *keys, F.struct(F.col(order).alias("o"), *[F.col(c) for c in columns]).alias("_tail")
     )
     carry = tails.select(
-        *by,
-        _CHUNK,
-        F.lag("_tail").over(Window.partitionBy(*by).orderBy(_CHUNK)).alias("_carry"),
+        *keys, F.lag("_tail").over(Window.partitionBy(*by).orderBy(CHUNK)).alias("_carry")
     )
-    joined = scanned.join(carry, [*by, _CHUNK], "left")
+    joined = scanned.join(carry, keys, "left")
     first = F.col("_prev_order").isNull()
-    out = joined.select(
-        *frame.columns,
+    kept = [c for c in chunked.columns if c != CHUNK or keep_chunk]
+    return joined.select(
+        *kept,
         F.when(first, F.col("_carry").isNotNull()).otherwise(F.lit(True)).alias("_has_prev"),
         *[F.when(first, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in columns],
     )
-    return out
 
 
 def running_max(
@@ -74,22 +81,20 @@ def running_max(
     out: str,
     include_current: bool,
     chunk: int = DEFAULT_CHUNK,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over earlier rows of the sequence (and the row
-    itself when ``include_current``); null where there is none. Nulls are ignored."""
+    itself when ``include_current``); null where there is none. Nulls are ignored.
+    ``value`` must have an order Spark aggregates by hashing (numbers, timestamps)."""
     by = list(by)
-    chunked = _with_chunk(frame, order, chunk)
-    w = Window.partitionBy(*by, _CHUNK).orderBy(order)
+    chunked = with_chunk(frame, order, chunk)
+    keys = [*by, CHUNK]
+    w = Window.partitionBy(*keys).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scanned = chunked.select(
-        "*",
-        F.max(value).over(upto).alias("_in_chunk"),
-        F.max(value).over(whole).alias("_chunk_max"),
-        F.row_number().over(w).alias("_rn"),
-    )
-    per_chunk = scanned.where(F.col("_rn") == 1).select(*by, _CHUNK, "_chunk_max")
-    before = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(*by, _CHUNK, F.max("_chunk_max").over(before).alias("_carry"))
-    joined = scanned.join(carry, [*by, _CHUNK], "left")
-    return joined.select(*frame.columns, F.greatest("_in_chunk", "_carry").alias(out))
+    scanned = chunked.select("*", F.max(value).over(upto).alias("_in_chunk"))
+    per_chunk = chunked.groupBy(*keys).agg(F.max(value).alias("_chunk_max"))
+    before = Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(*keys, F.max("_chunk_max").over(before).alias("_carry"))
+    joined = scanned.join(carry, keys, "left")
+    kept = [c for c in chunked.columns if c != CHUNK or keep_chunk]
+    return joined.select(*kept, F.greatest("_in_chunk", "_carry").alias(out))
