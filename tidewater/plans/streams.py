@@ -18,12 +18,13 @@ from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import consume, log as log_streams, purchases as purchase_streams
 from tidewater.streaming import stores as store_streams, tokens as token_streams
 
-# Input files per micro-batch when a table is stored as many files.
-FILES_PER_BATCH = "1"
+# Input files per micro-batch when a table is stored as many files: bounds the work (and
+# the per-partition state updates) of one micro-batch.
+FILES_PER_BATCH = 100
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, tables_dir, name, maxFilesPerTrigger=FILES_PER_BATCH)
+def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return stream_table(spark, tables_dir, name, maxFilesPerTrigger=str(int(files_per_batch)))
 
 
 def purchase_stream_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,14 @@ class EpochTables:
 
 
 def latest_rows(frame: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
-    """For update-mode outputs: each key's row from its latest micro-batch."""
+    """For update-mode outputs: each key's row from its latest micro-batch.
+
+    A key appears at most once per micro-batch, so the latest epoch decides. With one
+    value column this is ``max_by``, a hash aggregate when the value has a fixed width.
+    """
+    if len(value_columns) == 1:
+        (only,) = value_columns
+        return frame.groupBy(*keys).agg(F.max_by(only, EPOCH).alias(only))
     newest = F.max(F.struct(F.col(EPOCH), *[F.col(c) for c in value_columns]))
     return frame.groupBy(*keys).agg(newest.alias("_n")).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in value_columns])
 
