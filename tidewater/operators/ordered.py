@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 18
@@ -98,3 +98,26 @@ def running_max(
     joined = scanned.join(carry, keys, "left")
     kept = [c for c in chunked.columns if c != CHUNK or keep_chunk]
     return joined.select(*kept, F.greatest("_in_chunk", "_carry").alias(out))
+
+
+def running_sums(frame: DataFrame, order: str, columns: Sequence[str], block: Column) -> DataFrame:
+    """Add ``cum_<c>`` for each of ``columns``: the sum over all rows up to and including
+    this one in ``order``, across the whole frame.
+
+    Rows are grouped into blocks (``block``, an expression that rises with ``order``, such
+    as the day of a timestamp). Running sums within each block run in parallel, one window
+    per block; each block then adds the total of all earlier blocks, a running sum over
+    one row per block.
+    """
+    columns = list(columns)
+    blocked = frame.withColumn("_block", block)
+    within = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = blocked.select("*", *[F.sum(c).over(within).alias(f"_in_{c}") for c in columns])
+    totals = blocked.groupBy("_block").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("_block", *[F.sum(f"_t_{c}").over(earlier).alias(f"_c_{c}") for c in columns])
+    joined = inner.join(carry, "_block")
+    return joined.select(
+        *frame.columns,
+        *[(F.col(f"_in_{c}") + F.coalesce(F.col(f"_c_{c}"), F.lit(0))).alias(f"cum_{c}") for c in columns],
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,12 +25,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, **options: str
     file-name filter, since a file stream needs a folder to watch.
     """
     path = table_path(tables_dir, name)
-    batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    files = [f.rstrip("/") for f in batch.inputFiles()]
-    single_file = len(files) == 1 and files[0].endswith("/" + f"{name}.parquet")
-    if single_file:
+    if is_local_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
+
+
+def is_local_file(path: str) -> bool:
+    """True for a plain file on the local file system. Tables on cluster storage are
+    folders, so they are never listed just to find this out."""
+    if "://" in path and not path.startswith("file:"):
+        return False
+    return os.path.isfile(path.removeprefix("file://").removeprefix("file:"))

@@ -1,16 +1,15 @@
 """The purchase feed as a stream: per 10-second arrival batch summaries and running totals.
 
-Each micro-batch parses its lines, quarantines rejects with their reason, and stores small
-partial aggregates of the valid purchases keyed by the micro-batch: per arrival batch the
-count and revenue, per arrival batch and product the count, and the distinct users per
-arrival batch. An arrival batch can span micro-batches (late or bursty lines), so the
+Each micro-batch parses its lines, quarantines rejects with their reason, and stores two
+partial aggregates of the valid purchases keyed by the micro-batch: per arrival batch and
+product the count and revenue, and the distinct users per arrival batch. An arrival batch can span micro-batches (late or bursty lines), so the
 summaries merge the partials of all micro-batches; the result is the same however the
 input was cut into micro-batches, and a replayed micro-batch overwrites its own partials.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -18,15 +17,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tidewater.operators import purchases as ops
 from tidewater.streaming.runner import EpochTables, foreach_epoch, run
 
-TOTALS = StructType([
-    StructField("batch_start", TimestampType()),
-    StructField("n", LongType()),
-    StructField("rev", DoubleType()),
-])
 PRODUCTS = StructType([
     StructField("batch_start", TimestampType()),
     StructField("product", StringType()),
     StructField("n", LongType()),
+    StructField("rev", DoubleType()),
 ])
 USERS = StructType([
     StructField("batch_start", TimestampType()),
@@ -44,11 +39,10 @@ def write_partials(lines: DataFrame, epoch_id: int, tables: EpochTables, seconds
     parsed = ops.parse_purchases(lines, keep=("value",))
     tables.write(ops.rejected_lines(parsed), "rejects", epoch_id)
     valid = ops.with_batch(ops.valid_purchases(parsed), seconds)
-    tables.write(
-        valid.groupBy("batch_start").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")),
-        "totals", epoch_id,
+    per_product = valid.groupBy("batch_start", "product").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")
     )
-    tables.write(valid.groupBy("batch_start", "product").agg(F.count(F.lit(1)).alias("n")), "products", epoch_id)
+    tables.write(per_product, "products", epoch_id)
     tables.write(valid.select("batch_start", "user").distinct(), "users", epoch_id)
 
 
@@ -62,13 +56,15 @@ def start_partials(lines: DataFrame, out_dir: str, checkpoint: str, seconds: int
 def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per arrival batch: purchases, distinct users, revenue and top product."""
     tables = EpochTables(out_dir)
-    totals = tables.read(spark, "totals", TOTALS).groupBy("batch_start").agg(
+    products = tables.read(spark, "products", PRODUCTS).groupBy("batch_start", "product").agg(
+        F.sum("n").alias("n"), F.sum("rev").alias("rev")
+    )
+    totals = products.groupBy("batch_start").agg(
         F.sum("n").alias("num_purchases"), F.sum("rev").alias("total_revenue")
     )
     users = tables.read(spark, "users", USERS).groupBy("batch_start").agg(
         F.count_distinct("user").alias("unique_users")
     )
-    products = tables.read(spark, "products", PRODUCTS).groupBy("batch_start", "product").agg(F.sum("n").alias("n"))
     top = products.groupBy("batch_start").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("product").alias("k")))["k"].alias("top_product")
     )
@@ -81,7 +77,7 @@ def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
 def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Cumulative purchases, distinct users and revenue after each non-empty batch."""
     tables = EpochTables(out_dir)
-    per_batch = tables.read(spark, "totals", TOTALS).groupBy("batch_start").agg(
+    per_batch = tables.read(spark, "products", PRODUCTS).groupBy("batch_start").agg(
         F.sum("n").alias("n"), F.sum("rev").alias("rev")
     )
     first_seen = (
@@ -89,13 +85,7 @@ def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
         .groupBy("user").agg(F.min("batch_start").alias("batch_start"))
         .groupBy("batch_start").agg(F.count(F.lit(1)).alias("new_users"))
     )
-    upto = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_batch.join(first_seen, "batch_start", "left").select(
-        "batch_start",
-        F.sum("n").over(upto).alias("cum_purchases"),
-        F.sum(F.coalesce("new_users", F.lit(0))).over(upto).alias("cum_unique_users"),
-        F.sum("rev").over(upto).alias("cum_revenue"),
-    )
+    return ops.cumulate(per_batch, first_seen)
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
