@@ -113,6 +113,7 @@ def test_render_matches_python_on_odd_rows(spark, odd, duck_odd):
     (plans.cell_latest_get, plans.CELL_LATEST_GET_SQL),
     (plans.cell_bulk_put, plans.CELL_BULK_PUT_SQL),
     (plans.cell_version_trim, plans.CELL_VERSION_TRIM_SQL),
+    (plans.cell_row_widths, plans.CELL_ROW_WIDTHS_SQL),
 ])
 def test_cell_jobs_match_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_matches_sql(job(spark, odd), duck_odd, sql)

@@ -76,6 +76,8 @@ def test_upsert_laws(spark, writes):
     (plans.store_write_log_apply, plans.STORE_WRITE_LOG_APPLY_SQL),
     (plans.kv_pattern_read, plans.KV_PATTERN_READ_SQL),
     (plans.hash_multi_read, plans.HASH_MULTI_READ_SQL),
+    (plans.kv_prefix_stats, plans.KV_PREFIX_STATS_SQL),
+    (plans.hash_field_stats, plans.HASH_FIELD_STATS_SQL),
 ])
 def test_store_jobs_match_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_matches_sql(job(spark, odd), duck_odd, sql)

@@ -125,3 +125,14 @@ def trim_versions(cells: DataFrame, k: int = 3) -> DataFrame:
         .where(F.col("_rank") <= k)
         .select(*CELL_COLUMNS)
     )
+
+
+def row_widths(cells: DataFrame) -> DataFrame:
+    """Per row: stored cell versions, distinct columns, distinct families and value bytes,
+    to find rows that grow too wide for one region or one task."""
+    return cells.groupBy("row_key").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct("family", "qualifier").alias("columns"),
+        F.count_distinct("family").alias("families"),
+        F.sum(F.octet_length("value")).alias("value_bytes"),
+    )

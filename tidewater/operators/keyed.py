@@ -93,3 +93,23 @@ def hash_read(hashes: DataFrame, names: Iterable[str]) -> DataFrame:
     """
     wanted = sorted(set(names))
     return hashes.where(F.col("key").isin(wanted)).select("key", "field", "value")
+
+
+def prefix_stats(kv: DataFrame) -> DataFrame:
+    """Entries, total and largest value size (UTF-8 bytes) per key prefix, the part of the
+    key before its first ``:`` (the whole key when it has none)."""
+    prefix = F.substring_index(F.col("key"), ":", 1)
+    size = F.octet_length("value")
+    return kv.groupBy(prefix.alias("prefix")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum(size).alias("value_bytes"),
+        F.max(size).alias("max_value_bytes"),
+    )
+
+
+def hash_sizes(hashes: DataFrame) -> DataFrame:
+    """Fields and total value size (UTF-8 bytes) of every hash."""
+    return hashes.groupBy("key").agg(
+        F.count(F.lit(1)).alias("fields"),
+        F.sum(F.octet_length("value")).alias("value_bytes"),
+    )

@@ -41,6 +41,18 @@ def cell_version_trim(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
     return spark.read.parquet(path)
 
 
+def cell_row_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions, columns, families and value bytes of every stored row."""
+    return ops.row_widths(read_table(spark, tables_dir, "cell_store"))
+
+
+# DuckDB: size of every stored row.
+CELL_ROW_WIDTHS_SQL = """
+SELECT row_key, count(*) AS versions, count(DISTINCT (family, qualifier)) AS columns,
+       count(DISTINCT family) AS families, sum(octet_length(value)) AS value_bytes
+FROM cell_store GROUP BY row_key
+"""
+
 # DuckDB: newest version of each cell of the requested rows.
 CELL_LATEST_GET_SQL = """
 SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value

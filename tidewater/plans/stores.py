@@ -57,6 +57,28 @@ def hash_multi_read(spark: SparkSession, tables_dir: str, names: Sequence[str] =
     return ops.hash_read(read_table(spark, tables_dir, "hash_fields"), names)
 
 
+def kv_prefix_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries and value sizes per key prefix of the key-value store."""
+    return ops.prefix_stats(read_table(spark, tables_dir, "kv_entries"))
+
+
+def hash_field_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value size of every hash of the hash store."""
+    return ops.hash_sizes(read_table(spark, tables_dir, "hash_fields"))
+
+
+# DuckDB: entries and value bytes per key prefix.
+KV_PREFIX_STATS_SQL = """
+SELECT split_part(key, ':', 1) AS prefix, count(*) AS entries,
+       sum(octet_length(encode(value))) AS value_bytes, max(octet_length(encode(value))) AS max_value_bytes
+FROM kv_entries GROUP BY 1
+"""
+
+# DuckDB: fields and value bytes per hash.
+HASH_FIELD_STATS_SQL = """
+SELECT key, count(*) AS fields, sum(octet_length(encode(value))) AS value_bytes FROM hash_fields GROUP BY key
+"""
+
 # DuckDB: latest write per key (highest seq, then greatest value) over the old entries.
 _MERGE = """
 WITH w AS ({writes}),
