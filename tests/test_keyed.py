@@ -1,4 +1,4 @@
-"""Key-value and hash stores: worked cases, laws and SQL references."""
+"""Key-value and hash stores: worked cases, laws and SQL comparisons."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Message-log questions: start positions, commits, ordered scans and SQL references."""
+"""Message-log questions: start positions, commits, ordered scans and SQL comparisons."""
 
 from __future__ import annotations
 
