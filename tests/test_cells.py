@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from helpers import assert_matches_sql, assert_same_rows
 from tidewater.operators import cells
@@ -117,3 +119,27 @@ def test_render_matches_python_on_odd_rows(spark, odd, duck_odd):
 ])
 def test_cell_jobs_match_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_matches_sql(job(spark, odd), duck_odd, sql)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["r1", "r2", "r6"]), st.sampled_from(["f", "g"]),
+                          st.sampled_from(["a", "c1", "counter"]), st.integers(0, 4), st.binary(max_size=3)),
+                min_size=1, max_size=8))
+def test_get_after_put_returns_the_put(spark, puts):
+    base = store(spark)
+    muts = spark.createDataFrame(
+        [(rk.encode(), 100 + ver, [(fam.encode(), q.encode(), val)]) for rk, fam, q, ver, val in puts],
+        "row_key binary, version bigint, cells array<struct<family:binary,qualifier:binary,value:binary>>",
+    )
+    after = cells.bulk_put(base, muts)
+    keys = spark.createDataFrame([(rk.encode(),) for rk, *_ in puts], "row_key binary")
+    got = {(bytes(r.row_key), bytes(r.family), bytes(r.qualifier)): (r.version, bytes(r.value))
+           for r in cells.latest_cells(after, keys).collect()}
+    newest: dict = {}
+    for rk, fam, q, ver, val in puts:
+        key = (rk.encode(), fam.encode(), q.encode())
+        cand = (100 + ver, val)
+        if key not in newest or cand > newest[key]:
+            newest[key] = cand
+    for key, want in newest.items():
+        assert got[key] == want

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import records as ops
+from tidewater.plans.output import write_new_table
+from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table
 
 
@@ -21,16 +23,20 @@ def people_cached_filter_count_take(
     """Records named ``name`` from one cached read of ``people``, which also yields the
     count of all records and a preview of ``n`` of them.
 
-    Without ``name`` the job looks up the most common name in the data. The count and the
-    preview are attached to the returned DataFrame as ``side_outputs``; its ``release``
-    drops the cached copy once the matches have been read.
+    Without ``name`` the job looks up the most common name in the data. The matches are
+    written to a fresh run folder before the cached copy is dropped, and the count and the
+    preview are attached to the returned DataFrame as ``side_outputs``.
     """
     people = read_table(spark, tables_dir, "people")
     wanted = name if name is not None else (lambda cached: most_common_name(cached).first()["name"])
     result = ops.cached_filter_count_take(people, "name", wanted, n)
-    frame = result.matches.select("person_id", "name", "age")
+    try:
+        path = f"{new_run_dir(spark, 'people_cached_filter_count_take')}/matches"
+        write_new_table(result.matches.select("person_id", "name", "age"), path)
+    finally:
+        result.release()
+    frame = spark.read.parquet(path)
     frame.side_outputs = {"count": result.count, "preview": result.preview}
-    frame.release = result.release
     return frame
 
 

@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for: adaptive execution (partition coalescing and
-# skew-join splitting at runtime), UTC as the session zone, and no web UI.
+# skew-join splitting at runtime), UTC as the session zone, no web UI, and stream state in
+# RocksDB (kept on local disk with changelog checkpoints, so large per-key state does not
+# have to fit in executor memory).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -15,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
