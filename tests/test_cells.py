@@ -18,6 +18,7 @@ def cell(rk, fam, q, ver, val):
 
 
 def store(spark):
+    # Made-up cells; r4 holds a short counter and deliberately invalid UTF-8.
     return spark.createDataFrame([
         cell("r1", "f", "c1", 1, "old"), cell("r1", "f", "c1", 2, "new"),
         cell("r1", "f", "counter", 1, (42).to_bytes(8, "big")), cell("r1", "g", "a", 1, "Z"),

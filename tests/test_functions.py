@@ -63,6 +63,7 @@ def test_decimal_literal(spark):
 
 
 def test_utf8_text_replaces_maximal_subparts(spark):
+    # Deliberately corrupted byte strings, made up for this test.
     samples = [b"", b"ok", b"\xc3\x28\x41", b"\xe0\x80\x80", b"\xf0\x9f\x98", b"\xed\xa0\x80",
                b"\xf4\x90\x80\x80", b"\xc0\xaf", b"caf\xc3\xa9", bytes(range(0x7e, 0x90)), None]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(samples)], "i int, b binary")
