@@ -14,6 +14,7 @@ from tidewater.streaming import log as log_streams
 from tidewater.streaming import purchases as purchase_streams
 from tidewater.streaming import stores as store_streams
 from tidewater.streaming import tokens as token_streams
+from tidewater.streaming.runner import EpochTables
 
 
 def add_files(frame, folder, parts):
@@ -31,9 +32,10 @@ def test_purchase_stream_restart_equals_batch(spark, odd, scratch):
     early = lines.where(F.col("arrived_at") < F.lit("2026-03-03 00:00:00").cast("timestamp"))
     late = lines.where(~(F.col("arrived_at") < F.lit("2026-03-03 00:00:00").cast("timestamp")))
     add_files(early, watched, 3)
-    purchase_streams.start_partials(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck")
+    purchase_streams.start_partials(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=2)
     add_files(late, watched, 2)
-    purchase_streams.start_partials(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck")
+    purchase_streams.start_partials(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=2)
+    assert EpochTables(f"{scratch}/out").compaction_mark(spark, "products") == 3
     valid = purchases.with_batch(purchases.valid_purchases(purchases.parse_purchases(lines)))
     assert_same_rows(
         purchase_streams.batch_summaries(spark, f"{scratch}/out").collect(),
@@ -51,10 +53,10 @@ def test_token_stream_counts_each_line_once(spark, sf001, scratch):
     lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
     watched = f"{scratch}/in"
     add_files(lines.where("line_no % 2 = 0"), watched, 2)
-    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck")
+    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
     add_files(lines.where("line_no % 2 = 1"), watched, 2)
-    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck")
-    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck")
+    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
+    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
     assert_same_rows(token_streams.current_counts(spark, f"{scratch}/out").collect(), tokens.token_count(lines).collect())
 
 
@@ -63,7 +65,7 @@ def test_store_and_cell_streams_equal_one_off_merge(spark, odd, scratch):
     kv = spark.read.parquet(f"{odd}/kv_entries.parquet")
     hashes = spark.read.parquet(f"{odd}/hash_fields.parquet")
     add_files(writes, f"{scratch}/w", 4)
-    store_streams.start_store_writes(watch(spark, f"{scratch}/w", writes.schema), f"{scratch}/wo", f"{scratch}/wck")
+    store_streams.start_store_writes(watch(spark, f"{scratch}/w", writes.schema), f"{scratch}/wo", f"{scratch}/wck", compact_every=3)
     new_kv, new_hash = store_streams.current_stores(spark, f"{scratch}/wo", kv, hashes)
     want_kv, want_hash = keyed.apply_write_log(kv, hashes, writes)
     assert_same_rows(new_kv.collect(), want_kv.collect())
@@ -72,7 +74,7 @@ def test_store_and_cell_streams_equal_one_off_merge(spark, odd, scratch):
     muts = spark.read.parquet(f"{odd}/cell_mutations.parquet")
     base = spark.read.parquet(f"{odd}/cell_store.parquet")
     add_files(muts, f"{scratch}/m", 3)
-    store_streams.start_cell_puts(watch(spark, f"{scratch}/m", muts.schema), f"{scratch}/mo", f"{scratch}/mck")
+    store_streams.start_cell_puts(watch(spark, f"{scratch}/m", muts.schema), f"{scratch}/mo", f"{scratch}/mck", compact_every=2)
     assert_same_rows(
         store_streams.current_cells(spark, f"{scratch}/mo", base).collect(), cells.bulk_put(base, muts).collect()
     )
@@ -95,10 +97,10 @@ def test_dedup_stream_keeps_state_across_batches(spark, odd, scratch):
     parts = list(split_by_offset(data, [300, 900, 2000]))
     for part in parts[:2]:
         add_files(part, watched, 1)
-    log_streams.start_dedup(watch(spark, watched, data.schema), f"{scratch}/out", f"{scratch}/ck")
+    log_streams.start_dedup(watch(spark, watched, data.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
     for part in parts[2:]:
         add_files(part, watched, 1)
-    log_streams.start_dedup(watch(spark, watched, data.schema), f"{scratch}/out", f"{scratch}/ck")
+    log_streams.start_dedup(watch(spark, watched, data.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
     assert_same_rows(
         log_streams.deduplicated(spark, f"{scratch}/out", data.schema).collect(),
         log.without_retry_copies(data).collect(),
@@ -109,7 +111,7 @@ def test_minute_counts_and_archive(spark, odd, scratch):
     data = spark.read.parquet(f"{odd}/message_log.parquet")
     watched = f"{scratch}/in"
     add_files(data, watched, 3)
-    log_streams.start_minute_counts(watch(spark, watched, data.schema), f"{scratch}/mc", f"{scratch}/mck")
+    log_streams.start_minute_counts(watch(spark, watched, data.schema), f"{scratch}/mc", f"{scratch}/mck", compact_every=2)
     assert_same_rows(log_streams.minute_counts(spark, f"{scratch}/mc").collect(), log.minute_counts(data).collect())
     log_streams.start_archive(watch(spark, watched, data.schema), f"{scratch}/arch", f"{scratch}/ack")
     log_streams.start_archive(watch(spark, watched, data.schema), f"{scratch}/arch", f"{scratch}/ack")

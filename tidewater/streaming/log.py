@@ -22,7 +22,10 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from tidewater.functions import epoch_bucket
 from tidewater.operators import log as log_ops
-from tidewater.streaming.runner import EpochTables, latest_rows, run
+from tidewater.streaming.runner import EpochTables, due, keep_all, latest_rows, run
+
+# Micro-batches between compactions of the outputs.
+COMPACT_EVERY = 100
 
 LAST_MESSAGE = "offset long, key binary, value binary"
 
@@ -56,7 +59,9 @@ def _drop_copies(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
     yield batch[~copy.to_numpy()]
 
 
-def start_dedup(log: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_dedup(
+    log: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = COMPACT_EVERY
+) -> StreamingQuery:
     """Run the retry-copy filter over a streaming DataFrame of log rows.
 
     Messages of a partition are assumed to arrive in offset order across micro-batches,
@@ -70,10 +75,14 @@ def start_dedup(log: DataFrame, out_dir: str, checkpoint: str, trigger: dict | N
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    writer = kept.writeStream.outputMode("append").foreachBatch(
-        lambda batch, epoch_id: tables.write(batch, "messages", epoch_id)
-    )
-    return run(writer, checkpoint, trigger)
+    schema = log.schema
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        tables.write(batch, "messages", epoch_id)
+        if due(epoch_id, compact_every):
+            tables.compact(batch.sparkSession, "messages", schema, keep_all)
+
+    return run(kept.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger)
 
 
 def deduplicated(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
@@ -89,7 +98,18 @@ KEY_COUNTS = StructType([
 ])
 
 
-def start_minute_counts(log: DataFrame, out_dir: str, checkpoint: str, seconds: int = 60, trigger: dict | None = None) -> StreamingQuery:
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, ["topic", "window_start", "key"], ["n"])
+
+
+def start_minute_counts(
+    log: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    seconds: int = 60,
+    trigger: dict | None = None,
+    compact_every: int | None = COMPACT_EVERY,
+) -> StreamingQuery:
     """Run per-topic, per-window message counts by key over a streaming DataFrame of log rows.
 
     The state holds one count per topic, window and key (keyless messages under a null
@@ -99,15 +119,17 @@ def start_minute_counts(log: DataFrame, out_dir: str, checkpoint: str, seconds:
     counts = log.groupBy("topic", epoch_bucket("timestamp", seconds).alias("window_start"), "key").agg(
         F.count(F.lit(1)).alias("n")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, epoch_id: tables.write(batch, "counts", epoch_id)
-    )
-    return run(writer, checkpoint, trigger)
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        tables.write(batch, "counts", epoch_id)
+        if due(epoch_id, compact_every):
+            tables.compact(batch.sparkSession, "counts", KEY_COUNTS, _latest_counts)
+
+    return run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
 
 
 def minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages and distinct non-null keys per topic and window, as of the last micro-batch."""
-    latest = latest_rows(EpochTables(out_dir).read(spark, "counts", KEY_COUNTS), ["topic", "window_start", "key"], ["n"])
+    latest = _latest_counts(EpochTables(out_dir).read(spark, "counts", KEY_COUNTS))
     return latest.groupBy("topic", "window_start").agg(
         F.sum("n").alias("messages"),
         F.count("key").alias("keys"),

@@ -15,7 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.operators import purchases as ops
-from tidewater.streaming.runner import EpochTables, foreach_epoch, run
+from tidewater.streaming.runner import EpochTables, due, foreach_epoch, keep_all, run
+
+# Micro-batches between compactions of the partial tables.
+COMPACT_EVERY = 100
 
 PRODUCTS = StructType([
     StructField("batch_start", TimestampType()),
@@ -34,7 +37,17 @@ REJECTS = StructType([
 ])
 
 
-def write_partials(lines: DataFrame, epoch_id: int, tables: EpochTables, seconds: int = 10) -> None:
+def compact_partials(spark: SparkSession, tables: EpochTables) -> None:
+    """Fold the partials of all micro-batches so far into compacted tables."""
+    tables.compact(spark, "products", PRODUCTS, lambda rows: rows.groupBy("batch_start", "product").agg(
+        F.sum("n").alias("n"), F.sum("rev").alias("rev")))
+    tables.compact(spark, "users", USERS, lambda rows: rows.select("batch_start", "user").distinct())
+    tables.compact(spark, "rejects", REJECTS, keep_all)
+
+
+def write_partials(
+    lines: DataFrame, epoch_id: int, tables: EpochTables, seconds: int = 10, compact_every: int | None = COMPACT_EVERY
+) -> None:
     """Parse one micro-batch of feed lines; store its quarantine and partial aggregates."""
     parsed = ops.parse_purchases(lines, keep=("value",))
     tables.write(ops.rejected_lines(parsed), "rejects", epoch_id)
@@ -44,12 +57,21 @@ def write_partials(lines: DataFrame, epoch_id: int, tables: EpochTables, seconds
     )
     tables.write(per_product, "products", epoch_id)
     tables.write(valid.select("batch_start", "user").distinct(), "users", epoch_id)
+    if due(epoch_id, compact_every):
+        compact_partials(lines.sparkSession, tables)
 
 
-def start_partials(lines: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10, trigger: dict | None = None) -> StreamingQuery:
+def start_partials(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    seconds: int = 10,
+    trigger: dict | None = None,
+    compact_every: int | None = COMPACT_EVERY,
+) -> StreamingQuery:
     """Run the partial-aggregate stream over a streaming DataFrame of feed lines."""
     tables = EpochTables(out_dir)
-    handler = foreach_epoch(lambda batch, epoch_id: write_partials(batch, epoch_id, tables, seconds))
+    handler = foreach_epoch(lambda batch, epoch_id: write_partials(batch, epoch_id, tables, seconds, compact_every))
     return run(lines.writeStream.foreachBatch(handler), checkpoint, trigger)
 
 

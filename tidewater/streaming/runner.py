@@ -18,10 +18,22 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 EPOCH = "epoch"
+UPTO = "upto"
+
+
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
 class EpochTables:
-    """Result tables of one stream, written one micro-batch at a time."""
+    """Result tables of one stream, written one micro-batch at a time.
+
+    A long-running stream adds one folder per micro-batch and table. :meth:`compact`
+    folds everything up to the newest micro-batch into one compacted table marked with
+    that micro-batch (``<table>_compacted/upto=<id>``); readers take the newest compacted
+    table plus the micro-batches after it, which partition pruning finds without reading
+    the older folders. Nothing is deleted.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -29,20 +41,75 @@ class EpochTables:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def compacted_path(self, table: str) -> str:
+        return f"{self.root}/{table}_compacted"
+
     def write(self, frame: DataFrame, table: str, epoch_id: int) -> None:
         """Write (or, on replay, rewrite) ``table``'s rows for micro-batch ``epoch_id``."""
         frame.write.mode("overwrite").parquet(f"{self.path(table)}/{EPOCH}={int(epoch_id)}")
 
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """All micro-batches of ``table`` with their ``epoch``; empty before the first."""
+    def _epochs(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         full = StructType(list(schema.fields) + [StructField(EPOCH, LongType())])
         try:
             return spark.read.schema(full).parquet(self.path(table))
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            if not _missing(err):
                 raise
             return spark.createDataFrame([], full)
 
+    def compaction_mark(self, spark: SparkSession, table: str) -> int | None:
+        """The micro-batch up to which ``table`` is compacted, or None."""
+        try:
+            row = spark.read.parquet(self.compacted_path(table)).agg(F.max(UPTO)).first()
+        except AnalysisException as err:
+            if not _missing(err):
+                raise
+            return None
+        return None if row[0] is None else int(row[0])
+
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """All rows of ``table`` with the ``epoch`` that wrote them; the compacted part
+        carries the epoch it was compacted up to. Empty before the first micro-batch."""
+        epochs = self._epochs(spark, table, schema)
+        mark = self.compaction_mark(spark, table)
+        if mark is None:
+            return epochs
+        base = (
+            spark.read.schema(StructType(list(schema.fields) + [StructField(UPTO, LongType())]))
+            .parquet(self.compacted_path(table))
+            .where(F.col(UPTO) == mark)
+            .select(*schema.names, F.lit(mark).cast("bigint").alias(EPOCH))
+        )
+        return base.unionByName(epochs.where(F.col(EPOCH) > mark))
+
+    def compact(
+        self, spark: SparkSession, table: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]
+    ) -> int | None:
+        """Fold ``table`` up to its newest micro-batch with ``merge`` (rows with ``epoch``
+        in, rows of ``schema`` out) into a new compacted table; returns its mark.
+
+        Run between micro-batches (or from the micro-batch handler after its write).
+        Rewriting the same mark after a replay gives the same rows.
+        """
+        current = self.read(spark, table, schema)
+        top = current.agg(F.max(EPOCH)).first()[0]
+        mark = self.compaction_mark(spark, table)
+        if top is None or (mark is not None and top <= mark):
+            return mark
+        folded = merge(current).select(*schema.names)
+        folded.write.mode("overwrite").parquet(f"{self.compacted_path(table)}/{UPTO}={int(top)}")
+        return int(top)
+
+
+def keep_all(frame: DataFrame) -> DataFrame:
+    """Compaction for append-only outputs: every row stays."""
+    return frame
+
+
+def due(epoch_id: int, every: int | None) -> bool:
+    """True after every ``every``-th micro-batch."""
+    return bool(every) and (int(epoch_id) + 1) % int(every) == 0
+
 
 def latest_rows(frame: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
     """For update-mode outputs: each key's row from its latest micro-batch.

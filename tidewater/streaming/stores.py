@@ -5,8 +5,9 @@ then greatest value; for cells the greatest value per cell key) and stores that
 keyed by the micro-batch. Because choosing a winner is associative and commutative, the
 stores at any point equal the base table merged with all deltas so far, whatever the
 arrival order or micro-batch sizes; a replayed micro-batch rewrites its own delta, and
-merging the same delta twice changes nothing. :func:`compact` folds the deltas into a
-new base table when the delta folders grow.
+merging the same delta twice changes nothing. Every ``compact_every`` micro-batches the
+deltas so far are folded into one compacted delta; :func:`compact` writes a merged store
+as a new base table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from tidewater.operators import cells as cell_ops
 from tidewater.operators import keyed
 from tidewater.plans.output import write_new_table
-from tidewater.streaming.runner import EpochTables, foreach_epoch, run
+from tidewater.streaming.runner import EpochTables, due, foreach_epoch, run
+
+# Micro-batches between compactions of the deltas.
+COMPACT_EVERY = 100
 
 KV_DELTA = StructType([
     StructField("key", StringType()), StructField("value", StringType()), StructField("seq", LongType()),
@@ -39,16 +43,24 @@ def _winners(writes: DataFrame, keys: list[str]) -> DataFrame:
     return writes.groupBy(*keys).agg(best.alias("_w")).select(*keys, "_w.value", "_w.seq")
 
 
-def write_store_deltas(writes: DataFrame, epoch_id: int, tables: EpochTables) -> None:
+def write_store_deltas(
+    writes: DataFrame, epoch_id: int, tables: EpochTables, compact_every: int | None = COMPACT_EVERY
+) -> None:
     """Store one micro-batch of the write log as per-key winners for both stores."""
     tables.write(_winners(keyed.set_writes(writes), keyed.KV_KEYS), "kv", epoch_id)
     tables.write(_winners(keyed.hset_writes(writes), keyed.HASH_KEYS), "hash", epoch_id)
+    if due(epoch_id, compact_every):
+        spark = writes.sparkSession
+        tables.compact(spark, "kv", KV_DELTA, lambda rows: _winners(rows, keyed.KV_KEYS))
+        tables.compact(spark, "hash", HASH_DELTA, lambda rows: _winners(rows, keyed.HASH_KEYS))
 
 
-def start_store_writes(writes: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_store_writes(
+    writes: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = COMPACT_EVERY
+) -> StreamingQuery:
     """Run the write-log stream over a streaming DataFrame of ``store_writes`` rows."""
     tables = EpochTables(out_dir)
-    handler = foreach_epoch(lambda batch, epoch_id: write_store_deltas(batch, epoch_id, tables))
+    handler = foreach_epoch(lambda batch, epoch_id: write_store_deltas(batch, epoch_id, tables, compact_every))
     return run(writes.writeStream.foreachBatch(handler), checkpoint, trigger)
 
 
@@ -60,16 +72,27 @@ def current_stores(spark: SparkSession, out_dir: str, kv: DataFrame, hashes: Dat
     return new_kv, new_hash
 
 
-def write_cell_delta(mutations: DataFrame, epoch_id: int, tables: EpochTables) -> None:
+def _cell_winners(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*cell_ops.CELL_KEYS).agg(F.max("value").alias("value"))
+
+
+def write_cell_delta(
+    mutations: DataFrame, epoch_id: int, tables: EpochTables, compact_every: int | None = COMPACT_EVERY
+) -> None:
     """Store one micro-batch of row mutations as cells, one per cell key."""
-    cells = cell_ops.mutation_cells(mutations)
-    tables.write(cells.groupBy(*cell_ops.CELL_KEYS).agg(F.max("value").alias("value")), "cells", epoch_id)
+    tables.write(_cell_winners(cell_ops.mutation_cells(mutations)), "cells", epoch_id)
+    if due(epoch_id, compact_every):
+        tables.compact(mutations.sparkSession, "cells", CELL_DELTA, _cell_winners)
 
 
-def start_cell_puts(mutations: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_cell_puts(
+    mutations: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = COMPACT_EVERY
+) -> StreamingQuery:
     """Run the mutation stream over a streaming DataFrame of ``cell_mutations`` rows."""
     tables = EpochTables(out_dir)
-    handler = foreach_epoch(lambda batch, epoch_id: write_cell_delta(batch, epoch_id, tables), persist=False)
+    handler = foreach_epoch(
+        lambda batch, epoch_id: write_cell_delta(batch, epoch_id, tables, compact_every), persist=False
+    )
     return run(mutations.writeStream.foreachBatch(handler), checkpoint, trigger)
 
 

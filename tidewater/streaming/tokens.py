@@ -15,21 +15,30 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.operators import tokens as ops
-from tidewater.streaming.runner import EpochTables, latest_rows, run
+from tidewater.streaming.runner import EpochTables, due, latest_rows, run
 
 COUNTS = StructType([StructField("token", StringType()), StructField("n", LongType())])
 
 
-def start_token_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def _merge(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, ["token"], ["n"])
+
+
+def start_token_counts(
+    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = 100
+) -> StreamingQuery:
     """Run the running token count over a streaming DataFrame of lines (``value``)."""
     tables = EpochTables(out_dir)
     counts = ops.tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, epoch_id: tables.write(batch, "counts", epoch_id)
-    )
-    return run(writer, checkpoint, trigger)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        tables.write(batch, "counts", epoch_id)
+        if due(epoch_id, compact_every):
+            tables.compact(batch.sparkSession, "counts", COUNTS, _merge)
+
+    return run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest count of every token seen so far."""
-    return latest_rows(EpochTables(out_dir).read(spark, "counts", COUNTS), ["token"], ["n"])
+    return _merge(EpochTables(out_dir).read(spark, "counts", COUNTS))
