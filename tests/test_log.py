@@ -136,3 +136,15 @@ def test_publish_numbers_each_partition_from_zero(spark, odd, duck_odd):
         per_part.setdefault(r.partition, []).append(r.offset)
     for offsets in per_part.values():
         assert sorted(offsets) == list(range(len(offsets)))
+
+
+@pytest.mark.parametrize("block", [1, 2, 1 << 20])
+def test_drain_rounds_cover_gaps_and_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(log, "ROUND_BLOCK", block)
+    rows = [(None, None, "t", 0, o, 0) for o in [3, 4, 5, 9, 10, 20]] + [(None, None, "t", 1, o, 0) for o in [0, 1]]
+    starts = spark.createDataFrame([("t", 0, 4), ("t", 1, 5)], "topic string, partition int, start_offset bigint")
+    got = sorted(tuple(r) for r in log.drain_rounds(messages(spark, rows), starts, 3).collect())
+    assert got == [
+        (0, "t", 0, 4, 7, 2), (1, "t", 0, 7, 10, 1), (2, "t", 0, 10, 13, 1),
+        (3, "t", 0, 13, 16, 0), (4, "t", 0, 16, 19, 0), (5, "t", 0, 19, 21, 1),
+    ]

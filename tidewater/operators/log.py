@@ -187,25 +187,33 @@ def lag_report(log: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+ROUND_BLOCK = 1 << 20
+
+
 def drain_rounds(log: DataFrame, starts: DataFrame, m: int = 1000) -> DataFrame:
     """Rounds of at most ``m`` offsets per partition from ``starts`` (``topic, partition,
     start_offset``) to the end of the log.
 
-    Round r covers ``[s + r*m, min(s + (r+1)*m, latest))``. The rounds are generated per
-    partition with ``sequence`` (their number follows the backlog), and the messages of
-    each round are counted by tagging every unread message with its round, a hash
-    aggregate with no per-round scan.
+    Round r covers ``[s + r*m, min(s + (r+1)*m, latest))``. Rounds are generated in two
+    steps, blocks of at most ``ROUND_BLOCK`` rounds and then the rounds of each block, so
+    no single row expands into an array that grows with the backlog, and the blocks are
+    spread over tasks. The messages of each round are counted by tagging every unread
+    message with its round, a hash aggregate with no per-round scan.
     """
     bounds = log_bounds(log)
     plan = starts.select(*TP, F.col("start_offset").alias("_s")).join(bounds, TP, "inner").where(
         F.col("_s") < F.col("latest_offset")
     )
     m_lit = F.lit(int(m)).cast("bigint")
-    n_rounds = F.ceil((F.col("latest_offset") - F.col("_s")) / m_lit).cast("int")
-    rounds = plan.select(
-        *TP, "_s", "latest_offset",
-        F.explode(F.sequence(F.lit(0), n_rounds - 1)).alias("round"),
-    ).select(
+    block = F.lit(ROUND_BLOCK).cast("bigint")
+    n_rounds = F.ceil((F.col("latest_offset") - F.col("_s")) / m_lit).cast("bigint")
+    blocks = plan.select(
+        *TP, "_s", "latest_offset", n_rounds.alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n_rounds / block).cast("bigint") - 1)).alias("_blk"),
+    ).repartition(*TP, "_blk")
+    first = F.col("_blk") * block
+    last = F.least((F.col("_blk") + 1) * block, F.col("_n")) - 1
+    rounds = blocks.select(*TP, "_s", "latest_offset", F.explode(F.sequence(first, last)).alias("round")).select(
         F.col("round").cast("int").alias("round"), *TP,
         (F.col("_s") + F.col("round") * m_lit).alias("from_offset"),
         F.least(F.col("_s") + (F.col("round") + 1) * m_lit, F.col("latest_offset")).alias("until_offset"),
