@@ -35,7 +35,7 @@ def test_purchase_stream_restart_equals_batch(spark, odd, scratch):
     purchase_streams.start_partials(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=2)
     add_files(late, watched, 2)
     purchase_streams.start_partials(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=2)
-    assert EpochTables(f"{scratch}/out").compaction_mark(spark, "products") == 3
+    assert EpochTables(f"{scratch}/out").compaction_mark(spark, "partials") == 3
     valid = purchases.with_batch(purchases.valid_purchases(purchases.parse_purchases(lines)))
     assert_same_rows(
         purchase_streams.batch_summaries(spark, f"{scratch}/out").collect(),

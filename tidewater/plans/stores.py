@@ -35,16 +35,16 @@ def hash_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_write_log_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both stores after the whole write log, each written as a new table, returned
-    together as ``store, key, field, value``."""
+    """Both stores after the whole write log, returned together as ``store, key, field,
+    value``. One job writes both new tables, as the ``store=kv`` and ``store=hash``
+    folders of one table partitioned by store."""
     writes = read_table(spark, tables_dir, "store_writes")
     kv, hashes = ops.apply_write_log(
         read_table(spark, tables_dir, "kv_entries"), read_table(spark, tables_dir, "hash_fields"), writes
     )
-    run = new_run_dir(spark, "store_write_log_apply")
-    write_new_table(kv, f"{run}/kv")
-    write_new_table(hashes, f"{run}/hash")
-    return ops.both_stores(spark.read.parquet(f"{run}/kv"), spark.read.parquet(f"{run}/hash"))
+    path = f"{new_run_dir(spark, 'store_write_log_apply')}/stores"
+    write_new_table(ops.both_stores(kv, hashes), path, partition_by=["store"])
+    return spark.read.parquet(path).select("store", "key", "field", "value")
 
 
 def kv_pattern_read(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:

@@ -1,8 +1,9 @@
 """The purchase feed as a stream: per 10-second arrival batch summaries and running totals.
 
-Each micro-batch parses its lines, quarantines rejects with their reason, and stores two
-partial aggregates of the valid purchases keyed by the micro-batch: per arrival batch and
-product the count and revenue, and the distinct users per arrival batch. An arrival batch can span micro-batches (late or bursty lines), so the
+Each micro-batch parses its lines, quarantines rejects with their reason, and stores one
+partial aggregate of the valid purchases keyed by the micro-batch: count and revenue per
+arrival batch, product and user. Per-product counts, distinct users and totals all come
+from it. An arrival batch can span micro-batches (late or bursty lines), so the
 summaries merge the partials of all micro-batches; the result is the same however the
 input was cut into micro-batches, and a replayed micro-batch overwrites its own partials.
 """
@@ -20,16 +21,14 @@ from tidewater.streaming.runner import EpochTables, due, foreach_epoch, keep_all
 # Micro-batches between compactions of the partial tables.
 COMPACT_EVERY = 100
 
-PRODUCTS = StructType([
+PARTIALS = StructType([
     StructField("batch_start", TimestampType()),
     StructField("product", StringType()),
+    StructField("user", StringType()),
     StructField("n", LongType()),
     StructField("rev", DoubleType()),
 ])
-USERS = StructType([
-    StructField("batch_start", TimestampType()),
-    StructField("user", StringType()),
-])
+PARTIAL_KEYS = ["batch_start", "product", "user"]
 REJECTS = StructType([
     StructField("arrived_at", TimestampType()),
     StructField("value", StringType()),
@@ -37,11 +36,13 @@ REJECTS = StructType([
 ])
 
 
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PARTIAL_KEYS).agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
+
+
 def compact_partials(spark: SparkSession, tables: EpochTables) -> None:
     """Fold the partials of all micro-batches so far into compacted tables."""
-    tables.compact(spark, "products", PRODUCTS, lambda rows: rows.groupBy("batch_start", "product").agg(
-        F.sum("n").alias("n"), F.sum("rev").alias("rev")))
-    tables.compact(spark, "users", USERS, lambda rows: rows.select("batch_start", "user").distinct())
+    tables.compact(spark, "partials", PARTIALS, _fold)
     tables.compact(spark, "rejects", REJECTS, keep_all)
 
 
@@ -52,11 +53,8 @@ def write_partials(
     parsed = ops.parse_purchases(lines, keep=("value",))
     tables.write(ops.rejected_lines(parsed), "rejects", epoch_id)
     valid = ops.with_batch(ops.valid_purchases(parsed), seconds)
-    per_product = valid.groupBy("batch_start", "product").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")
-    )
-    tables.write(per_product, "products", epoch_id)
-    tables.write(valid.select("batch_start", "user").distinct(), "users", epoch_id)
+    partial = valid.groupBy(*PARTIAL_KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev"))
+    tables.write(partial, "partials", epoch_id)
     if due(epoch_id, compact_every):
         compact_partials(lines.sparkSession, tables)
 
@@ -77,16 +75,12 @@ def start_partials(
 
 def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per arrival batch: purchases, distinct users, revenue and top product."""
-    tables = EpochTables(out_dir)
-    products = tables.read(spark, "products", PRODUCTS).groupBy("batch_start", "product").agg(
-        F.sum("n").alias("n"), F.sum("rev").alias("rev")
-    )
+    partials = EpochTables(out_dir).read(spark, "partials", PARTIALS)
+    products = partials.groupBy("batch_start", "product").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
     totals = products.groupBy("batch_start").agg(
         F.sum("n").alias("num_purchases"), F.sum("rev").alias("total_revenue")
     )
-    users = tables.read(spark, "users", USERS).groupBy("batch_start").agg(
-        F.count_distinct("user").alias("unique_users")
-    )
+    users = partials.groupBy("batch_start").agg(F.count_distinct("user").alias("unique_users"))
     top = products.groupBy("batch_start").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("product").alias("k")))["k"].alias("top_product")
     )
@@ -98,13 +92,10 @@ def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Cumulative purchases, distinct users and revenue after each non-empty batch."""
-    tables = EpochTables(out_dir)
-    per_batch = tables.read(spark, "products", PRODUCTS).groupBy("batch_start").agg(
-        F.sum("n").alias("n"), F.sum("rev").alias("rev")
-    )
+    partials = EpochTables(out_dir).read(spark, "partials", PARTIALS)
+    per_batch = partials.groupBy("batch_start").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
     first_seen = (
-        tables.read(spark, "users", USERS)
-        .groupBy("user").agg(F.min("batch_start").alias("batch_start"))
+        partials.groupBy("user").agg(F.min("batch_start").alias("batch_start"))
         .groupBy("batch_start").agg(F.count(F.lit(1)).alias("new_users"))
     )
     return ops.cumulate(per_batch, first_seen)
