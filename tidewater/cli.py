@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    spark-submit --py-files tidewater.zip -m tidewater run purchase_daily_summary \\
+    spark-submit --py-files tidewater.zip tidewater/__main__.py run purchase_daily_summary \\
         --tables /data/tables --out /data/results/daily_summary
     python -m tidewater list
 """
