@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import epoch_bucket, utc_day, utf8_text
 from tidewater.operators import keyed
 from tidewater.operators.ordered import CHUNK, DEFAULT_CHUNK, previous_values, running_max
+from tidewater.session import new_run_dir
 
 TP = ["topic", "partition"]
 GTP = ["group_id", "topic", "partition"]
@@ -251,14 +252,24 @@ def mark_retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK, keep_chunk: bo
     return prev.select(*kept, (F.col("_has_prev") & same).alias("is_copy"))
 
 
-def retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK, materialize: bool = True) -> DataFrame:
     """Every retry copy with the offset of the first message of its run.
 
-    Both scans run over the same offset chunks, so the second (the running maximum of
-    non-copy offsets) reuses the first one's shuffle and sort order.
+    The first scan compares each message with the one before it and keeps only
+    ``topic, partition, chunk, offset, is_copy``. With ``materialize`` that slim result is
+    written once as a table in a fresh folder under ``spark.checkpoint.dir`` (a few
+    numbers per message, not the message bytes), so the second scan (the running maximum
+    of non-copy offsets) and its per-chunk summary read it instead of recomputing the
+    first scan and shuffling the whole log again.
     """
     marked = mark_retry_copies(log.select(*TP, "offset", "key", "value"), chunk, keep_chunk=True)
-    originals = marked.withColumn("_orig", F.when(~F.col("is_copy"), F.col("offset")))
+    slim = marked.select(*TP, CHUNK, "offset", "is_copy")
+    if materialize:
+        spark = slim.sparkSession
+        path = f"{new_run_dir(spark, 'retry_copies')}/marked"
+        slim.write.parquet(path)
+        slim = spark.read.parquet(path)
+    originals = slim.withColumn("_orig", F.when(~F.col("is_copy"), F.col("offset")))
     scanned = running_max(originals, TP, "offset", "_orig", "original_offset", True, chunk)
     return scanned.where("is_copy").select(*TP, "offset", "original_offset")
 

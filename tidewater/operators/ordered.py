@@ -5,9 +5,10 @@ A plain ``Window.partitionBy(topic, partition).orderBy(offset)`` sends a whole l
 partition to one task, and a hot partition can hold a large share of the log. Here every
 sequence is cut into chunks of ``chunk`` consecutive order values. The window runs per
 chunk; the one value that crosses a chunk boundary (the previous row, or the running
-maximum so far) comes from a summary of one row per chunk. The summaries are hash
-aggregates of the input (no sort), scanned with a small window of their own and joined
-back on ``(sequence, chunk)``; being one row per chunk, the planner can broadcast them.
+maximum so far) comes from a summary of one row per chunk. The summaries are aggregates
+of the input that combine map-side, so only one row per chunk and task is shuffled; they
+are scanned with a small window of their own and joined back on ``(sequence, chunk)``,
+which the scanned side already is partitioned and sorted by.
 
 Outputs keep the ``_chunk`` column when asked, so a second scan over the same chunks
 reuses the first one's partitioning and order instead of shuffling again.
@@ -54,12 +55,10 @@ def previous_values(
         F.lag(order).over(w).alias("_prev_order"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns],
     )
-    # The last row of every chunk: its order value from a hash aggregate, its values by
-    # joining that one row per chunk back to the input.
-    last = chunked.groupBy(*keys).agg(F.max(order).alias("_last"))
-    tails = chunked.join(last, [*keys], "inner").where(F.col(order) == F.col("_last")).select(
-        *keys, F.struct(F.col(order).alias("o"), *[F.col(c) for c in columns]).alias("_tail")
-    )
+    # The last row of every chunk, as one aggregate: each task reduces its rows to one per
+    # chunk before the shuffle, so only chunk summaries cross the network.
+    last_row = F.max_by(F.struct(F.col(order).alias("o"), *[F.col(c) for c in columns]), F.col(order))
+    tails = chunked.groupBy(*keys).agg(last_row.alias("_tail"))
     carry = tails.select(
         *keys, F.lag("_tail").over(Window.partitionBy(*by).orderBy(CHUNK)).alias("_carry")
     )
