@@ -55,8 +55,8 @@ def log_bounds(log: DataFrame, topics: Iterable[str] | None = None) -> DataFrame
 
 def offsets_before(log: DataFrame, before: Column, n: int = 1) -> DataFrame:
     """Per partition, the ``n`` greatest offsets of messages stamped strictly before
-    ``before``. The time filter reaches the scan; the per-partition limit is a window
-    group limit that trims each task's rows before the shuffle."""
+    ``before``. A literal time reaches the scan as a pushed filter; the per-partition
+    limit is a window group limit that trims each task's rows before the shuffle."""
     newest = Window.partitionBy(*TP).orderBy(F.col("offset").desc())
     return (
         log.where(F.col("timestamp") < before)

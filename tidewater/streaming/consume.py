@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import log as ops
 from tidewater.plans.output import write_new_table
+from tidewater.sources.messages import starting_offsets_json, stream_kafka
 from tidewater.streaming.runner import EpochTables, run
 
 VERSION = "v"
@@ -131,6 +132,15 @@ def start_consumer(
     return run(writer, f"{run_dir}/checkpoint", trigger)
 
 
+def kafka_stream_from(spark: SparkSession, bootstrap_servers: str, topics: list[str], run_dir: str) -> DataFrame:
+    """The Kafka stream for a consumer whose start positions are stored in ``run_dir``
+    (by a first :func:`start_consumer` run or :func:`start_positions`), starting each
+    partition at its position so older messages are not fetched at all. Pass it to
+    :func:`start_consumer` as ``log_stream``; the checkpoint governs restarts after that."""
+    starts = spark.read.parquet(f"{run_dir}/starts")
+    return stream_kafka(spark, bootstrap_servers, topics, starting=starting_offsets_json(starts))
+
+
 def consumed(spark: SparkSession, run_dir: str, schema) -> DataFrame:
     """Everything processed so far."""
     return EpochTables(f"{run_dir}/output").read(spark, "out", schema).drop("epoch")
