@@ -144,3 +144,16 @@ def test_get_after_put_returns_the_put(spark, puts):
             newest[key] = cand
     for key, want in newest.items():
         assert got[key] == want
+
+
+def test_text_decode_matches_python_on_odd_rows(spark, odd, duck_odd):
+    rows = duck_odd.execute("SELECT row_key, family, qualifier, version, value FROM cell_store").fetchall()
+
+    def text(q, v):
+        v = bytes(v)
+        if bytes(q) == b"counter":
+            return f"(counter,{int.from_bytes(v, 'big', signed=True)})" if len(v) == 8 else None
+        return v.decode("utf-8", "replace")
+
+    want = [(bytes(rk), bytes(f), bytes(q), ver, text(q, v)) for rk, f, q, ver, v in rows]
+    assert_same_rows(plans.cell_text_decode(spark, odd).collect(), want)

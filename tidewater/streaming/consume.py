@@ -97,6 +97,25 @@ def decoded_rows(rows: DataFrame) -> DataFrame:
     return ops.decode_messages(rows).select("topic", "partition", "offset", "key", "value")
 
 
+def prepare_consumer(
+    spark: SparkSession,
+    log_table: DataFrame,
+    commits: DataFrame,
+    group: str,
+    run_dir: str,
+    topics: Iterable[str] | None = None,
+    reset: str = "largest",
+) -> DataFrame:
+    """Resolve ``group``'s start positions and store them as commit version 0, once per
+    ``run_dir``; later calls return the stored positions unchanged."""
+    store = CommitStore(spark, f"{run_dir}/commits")
+    if store.latest_version() is None:
+        write_new_table(start_positions(log_table, commits, group, topics, reset), f"{run_dir}/starts")
+        starts = spark.read.parquet(f"{run_dir}/starts")
+        store.write(ops.store_positions(commits, group, starts.withColumnRenamed("start_offset", "next_offset")), 0)
+    return spark.read.parquet(f"{run_dir}/starts")
+
+
 def start_consumer(
     spark: SparkSession,
     log_stream: DataFrame,
@@ -109,21 +128,15 @@ def start_consumer(
     handler: Callable[[DataFrame], DataFrame] = decoded_rows,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Resolve and store ``group``'s start positions (first run only), then consume.
+    """Consume ``log_stream`` for ``group`` from its stored positions.
 
     ``log_table`` is the log as a batch table (for the partition bounds); ``log_stream``
-    the same log as a stream. On a restart with the same ``run_dir`` the stored
+    the same log as a stream (a file stream of the log table, or
+    :func:`kafka_stream_from`). On a restart with the same ``run_dir`` the stored
     positions and the checkpoint are reused, so nothing is lost or read twice.
     """
+    starts = prepare_consumer(spark, log_table, commits, group, run_dir, topics, reset)
     store = CommitStore(spark, f"{run_dir}/commits")
-    if store.latest_version() is None:
-        starts = start_positions(log_table, commits, group, topics, reset)
-        write_new_table(starts, f"{run_dir}/starts")
-        stored = ops.store_positions(
-            commits, group, spark.read.parquet(f"{run_dir}/starts").withColumnRenamed("start_offset", "next_offset")
-        )
-        store.write(stored, 0)
-    starts = spark.read.parquet(f"{run_dir}/starts")
     stream = ops.only_topics(log_stream, topics)
     tables = EpochTables(f"{run_dir}/output")
     writer = stream.writeStream.foreachBatch(
@@ -133,10 +146,10 @@ def start_consumer(
 
 
 def kafka_stream_from(spark: SparkSession, bootstrap_servers: str, topics: list[str], run_dir: str) -> DataFrame:
-    """The Kafka stream for a consumer whose start positions are stored in ``run_dir``
-    (by a first :func:`start_consumer` run or :func:`start_positions`), starting each
-    partition at its position so older messages are not fetched at all. Pass it to
-    :func:`start_consumer` as ``log_stream``; the checkpoint governs restarts after that."""
+    """The Kafka stream for a consumer whose start positions are stored in ``run_dir`` by
+    :func:`prepare_consumer`, starting each partition at its position so older messages
+    are not fetched at all. Pass it to :func:`start_consumer` as ``log_stream``; the
+    checkpoint governs restarts after that."""
     starts = spark.read.parquet(f"{run_dir}/starts")
     return stream_kafka(spark, bootstrap_servers, topics, starting=starting_offsets_json(starts))
 
