@@ -43,7 +43,8 @@ def build_session(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or else the
+    folder given to ``SparkContext.setCheckpointDir``.
 
     Jobs write checkpoints, stream state and rewritten tables below it, so that every
     executor and a restarted driver see the same files. It must be set by the deployment.
