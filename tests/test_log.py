@@ -105,6 +105,7 @@ def test_late_messages(spark):
     (plans.late_message_report, plans.LATE_MESSAGE_REPORT_SQL),
     (plans.hot_message_keys, plans.HOT_MESSAGE_KEYS_SQL),
     (plans.message_log_minute_counts, plans.TOPIC_MINUTE_COUNTS_SQL),
+    (plans.topic_partition_skew, plans.TOPIC_PARTITION_SKEW_SQL),
 ])
 def test_log_jobs_match_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_matches_sql(job(spark, odd), duck_odd, sql)

@@ -18,6 +18,7 @@ from tidewater.session import build_session
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_purchases": purchases.parse_purchases,
     "purchase_reject_summary": purchases.purchase_reject_summary,
+    "purchase_repeat_deliveries": purchases.purchase_repeat_deliveries,
     "purchase_daily_summary": purchases.purchase_daily_summary,
     "purchase_batch_summary": purchases.purchase_batch_summary,
     "product_popularity_ranking": purchases.product_popularity_ranking,
@@ -59,6 +60,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_message_key_cardinality": log.approx_message_key_cardinality,
     "message_log_minute_counts": log.message_log_minute_counts,
     "publish_messages": log.publish_messages,
+    "topic_partition_skew": log.topic_partition_skew,
     "purchase_stream_summary": streams.purchase_stream_summary,
     "purchase_running_totals": streams.purchase_running_totals,
     "token_count_stream": streams.token_count_stream,

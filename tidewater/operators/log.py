@@ -320,3 +320,17 @@ def minute_counts(log: DataFrame, seconds: int = 60) -> DataFrame:
 def with_day(log: DataFrame) -> DataFrame:
     """The log with ``day``, the UTC date of each message's own timestamp."""
     return log.withColumn("day", utc_day("timestamp"))
+
+
+def partition_skew(log: DataFrame) -> DataFrame:
+    """Per topic: partitions holding messages, messages, and the busiest partition with its
+    share of the topic's messages (ties to the lower partition number)."""
+    per_partition = log.groupBy(*TP).agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.struct((-F.col("n")).alias("neg"), F.col("partition").alias("p")))
+    return per_partition.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("n").alias("messages"),
+        busiest["p"].alias("busiest_partition"),
+        F.max("n").alias("busiest_messages"),
+    ).withColumn("busiest_share", F.col("busiest_messages") / F.col("messages"))
+

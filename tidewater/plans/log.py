@@ -129,6 +129,11 @@ def message_log_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.minute_counts(_log(spark, tables_dir))
 
 
+def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions, messages and the busiest partition's share per topic."""
+    return ops.partition_skew(_log(spark, tables_dir))
+
+
 def publish_messages(spark: SparkSession, tables_dir: str, topic: str = "purchase-feed", partitions: int = 8) -> DataFrame:
     """Every raw purchase line published as a keyless text message of ``topic`` to a
     file-backed log table in a fresh run folder; returns the appended log rows."""
@@ -246,6 +251,15 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY messages DES
 SELECT r.topic, rank, key, messages, messages / n AS share FROM r JOIN t USING (topic) WHERE rank <= 10
 """
 
+# DuckDB: busiest partition per topic.
+TOPIC_PARTITION_SKEW_SQL = """
+WITH p AS (SELECT topic, partition, count(*) AS n FROM message_log GROUP BY 1, 2)
+SELECT topic, count(*) AS partitions, sum(n) AS messages,
+       arg_min(partition, (-n, partition)) AS busiest_partition, max(n) AS busiest_messages,
+       max(n) / sum(n) AS busiest_share
+FROM p GROUP BY topic
+"""
+
 # DuckDB: messages and distinct keys per topic and minute.
 TOPIC_MINUTE_COUNTS_SQL = """
 SELECT topic, to_timestamp((epoch_us("timestamp") // 60000000) * 60) AS window_start,
