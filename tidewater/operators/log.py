@@ -162,29 +162,25 @@ def lag_report(log: DataFrame, commits: DataFrame) -> DataFrame:
 
     ``lag`` is the offset distance from ``max(next_offset, earliest)`` to the end;
     ``pending_messages`` counts the retained messages in that range (gaps make it
-    smaller). Counting is a range join of the log with the positions, aggregated in the
-    same stage.
+    smaller). Retained offsets are never below the earliest, so a message is unread when
+    its offset is at least ``next_offset``. One scan of the log does everything: each
+    message is joined to the positions of its partition (a small table) and one aggregate
+    per partition and group yields the bounds (``min`` and ``max`` are not changed by the
+    repetition) and the unread count.
     """
-    bounds = log_bounds(log)
-    pos = valid_positions(commits.select(*GTP, "next_offset"), bounds).withColumn(
-        "_from", F.greatest("next_offset", "earliest_offset")
-    )
-    probe = pos.select(*GTP, "_from")
-    cond = [
-        log["topic"] == probe["topic"],
-        log["partition"] == probe["partition"],
-        log["offset"] >= probe["_from"],
-    ]
-    pending = (
-        log.select(*TP, "offset")
-        .join(probe, cond, "inner")
-        .groupBy(probe["group_id"], probe["topic"], probe["partition"])
-        .agg(F.count(F.lit(1)).alias("pending_messages"))
+    positions = commits.select(*GTP, "next_offset")
+    joined = log.select(*TP, "offset").join(positions, TP, "inner")
+    unread = F.when(F.col("offset") >= F.col("next_offset"), F.lit(1))
+    per = joined.groupBy(*GTP, "next_offset").agg(
+        F.min("offset").alias("earliest_offset"),
+        (F.max("offset") + 1).alias("latest_offset"),
+        F.count(unread).alias("pending_messages"),
     )
-    return pos.join(pending, GTP, "left").select(
+    start = F.greatest("next_offset", "earliest_offset")
+    return per.select(
         *GTP, "next_offset", "earliest_offset", "latest_offset",
-        F.greatest(F.col("latest_offset") - F.col("_from"), F.lit(0)).alias("lag"),
-        F.coalesce("pending_messages", F.lit(0)).cast("bigint").alias("pending_messages"),
+        F.greatest(F.col("latest_offset") - start, F.lit(0)).alias("lag"),
+        F.col("pending_messages").cast("bigint").alias("pending_messages"),
     )
 
 
@@ -294,11 +290,19 @@ def late_messages(log: DataFrame, threshold_seconds: float = 60.0, chunk: int =
 
 def hot_keys(log: DataFrame, k: int = 10) -> DataFrame:
     """Per topic, the ``k`` keys with most messages (byte order breaks ties) and their
-    share of all the topic's messages, keyless ones included."""
-    per_key = log.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
+    share of all the topic's messages, keyless ones included.
+
+    One aggregate per (topic, key), keyless messages under a null key, gives both the
+    ranking and, summed per topic, the totals, so the log is scanned once.
+    """
+    per_key = log.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
+    totals = per_key.groupBy("topic").agg(F.sum("messages").alias("_all"))
     order = Window.partitionBy("topic").orderBy(F.col("messages").desc(), F.col("key").asc())
-    top = per_key.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    totals = log.groupBy("topic").agg(F.count(F.lit(1)).alias("_all"))
+    top = (
+        per_key.where(F.col("key").isNotNull())
+        .withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+    )
     return top.join(totals, "topic").select(
         "topic", "rank", "key", "messages", (F.col("messages") / F.col("_all")).alias("share")
     )
