@@ -297,11 +297,14 @@ def hot_keys(log: DataFrame, k: int = 10) -> DataFrame:
     """
     per_key = log.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
     totals = per_key.groupBy("topic").agg(F.sum("messages").alias("_all"))
-    order = Window.partitionBy("topic").orderBy(F.col("messages").desc(), F.col("key").asc())
+    # Keyless messages rank after every key, so both branches read the same aggregate
+    # (its shuffle is reused) and the keyless row is dropped after the per-topic limit.
+    order = Window.partitionBy("topic").orderBy(
+        F.col("key").isNull().asc(), F.col("messages").desc(), F.col("key").asc()
+    )
     top = (
-        per_key.where(F.col("key").isNotNull())
-        .withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
+        per_key.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where((F.col("rank") <= k) & F.col("key").isNotNull())
     )
     return top.join(totals, "topic").select(
         "topic", "rank", "key", "messages", (F.col("messages") / F.col("_all")).alias("share")
