@@ -3,8 +3,9 @@
 * Retry copies: a stateful operator keyed by ``(topic, partition)`` keeps the last
   message of every partition (offset, key and value) in the state store, so the first
   message of the next micro-batch is judged against it.
-* Minute counts: an update-mode aggregation per topic, minute and key, with no watermark,
-  so a late message still updates its window however late it is.
+* Minute counts: each micro-batch stores its counts per topic, minute and key; the
+  current counts are their sum, so a late message still updates its window however late
+  it is, without a state store that grows for ever.
 * Archive: the file sink, partitioned by topic and UTC day of message time; its commit
   log makes every message appear exactly once across restarts.
 """
@@ -22,7 +23,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from tidewater.functions import epoch_bucket
 from tidewater.operators import log as log_ops
-from tidewater.streaming.runner import EpochTables, due, keep_all, latest_rows, run
+from tidewater.streaming.runner import EpochTables, due, keep_all, run
 
 # Micro-batches between compactions of the outputs.
 COMPACT_EVERY = 100
@@ -98,8 +99,8 @@ KEY_COUNTS = StructType([
 ])
 
 
-def _latest_counts(rows: DataFrame) -> DataFrame:
-    return latest_rows(rows, ["topic", "window_start", "key"], ["n"])
+def _sum_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic", "window_start", "key").agg(F.sum("n").alias("n"))
 
 
 def start_minute_counts(
@@ -112,25 +113,29 @@ def start_minute_counts(
 ) -> StreamingQuery:
     """Run per-topic, per-window message counts by key over a streaming DataFrame of log rows.
 
-    The state holds one count per topic, window and key (keyless messages under a null
-    key), so distinct keys stay exact; each micro-batch writes the counts it changed.
+    No message may be dropped for lateness, so there is no watermark and the counts of a
+    window never become final. Rather than keep every (topic, window, key) count in the
+    state store for ever, each micro-batch writes its own counts (keyless messages under a
+    null key) and compaction folds them; the current counts are their sum. Distinct keys
+    stay exact, and a late message simply adds to its window.
     """
     tables = EpochTables(out_dir)
-    counts = log.groupBy("topic", epoch_bucket("timestamp", seconds).alias("window_start"), "key").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        tables.write(batch, "counts", epoch_id)
+        counts = batch.groupBy("topic", epoch_bucket("timestamp", seconds).alias("window_start"), "key").agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        tables.write(counts, "counts", epoch_id)
         if due(epoch_id, compact_every):
-            tables.compact(batch.sparkSession, "counts", KEY_COUNTS, _latest_counts)
+            tables.compact(batch.sparkSession, "counts", KEY_COUNTS, _sum_counts)
 
-    return run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
+    return run(log.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages and distinct non-null keys per topic and window, as of the last micro-batch."""
-    latest = _latest_counts(EpochTables(out_dir).read(spark, "counts", KEY_COUNTS))
-    return latest.groupBy("topic", "window_start").agg(
+    per_key = _sum_counts(EpochTables(out_dir).read(spark, "counts", KEY_COUNTS))
+    return per_key.groupBy("topic", "window_start").agg(
         F.sum("n").alias("messages"),
         F.count("key").alias("keys"),
     )
