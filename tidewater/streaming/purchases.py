@@ -74,20 +74,10 @@ def start_partials(
 
 
 def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per arrival batch: purchases, distinct users, revenue and top product."""
+    """Per arrival batch: purchases, distinct users, revenue and top product, merged from
+    the partial counts of every micro-batch."""
     partials = EpochTables(out_dir).read(spark, "partials", PARTIALS)
-    totals = partials.groupBy("batch_start").agg(
-        F.sum("n").alias("num_purchases"),
-        F.count_distinct("user").alias("unique_users"),
-        F.sum("rev").alias("total_revenue"),
-    )
-    products = partials.groupBy("batch_start", "product").agg(F.sum("n").alias("n"))
-    top = products.groupBy("batch_start").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("product").alias("k")))["k"].alias("top_product")
-    )
-    return totals.join(top, "batch_start").select(
-        "batch_start", "num_purchases", "unique_users", "total_revenue", "top_product"
-    )
+    return ops.summarize(partials, ["batch_start"], weight="n", revenue="rev")
 
 
 def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
