@@ -86,3 +86,29 @@ def test_store_jobs_match_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
 def test_exact_lookup_is_pushed_to_the_scan(spark, sf001, capsys):
     plans.kv_pattern_read(spark, sf001, "user:10").explain(mode="formatted")
     assert "PushedFilters: [IsNotNull(key), EqualTo(key,user:10)]" in capsys.readouterr().out
+
+
+def glob_match(pattern: str, key: str) -> bool:
+    """Whole-key glob match by dynamic programming: '*' any run, '?' one code point."""
+    reach = [True] + [False] * len(key)
+    for ch in pattern:
+        if ch == "*":
+            seen = False
+            for i in range(len(key) + 1):
+                seen = seen or reach[i]
+                reach[i] = seen
+        else:
+            reach = [False] + [reach[i] and (ch == "?" or ch == key[i]) for i in range(len(key))]
+    return reach[-1]
+
+
+ODD_CHARS = "a.:[]\\^$+(){}|*? é"
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=ODD_CHARS, max_size=5), min_size=1, max_size=12, unique=True),
+       st.text(alphabet=ODD_CHARS, max_size=5))
+def test_glob_lookup_matches_brute_force(spark, keys, pattern):
+    kv = spark.createDataFrame([(k, "v") for k in keys], KV)
+    got = sorted(r.key for r in keyed.kv_lookup(kv, pattern).collect())
+    assert got == sorted(k for k in keys if glob_match(pattern, k))
