@@ -178,3 +178,10 @@ def test_backlog_drain_resumes_after_last_round(spark, odd, scratch):
     starts = consume.start_positions(data, commits, group, None, "smallest")
     pending = data.join(starts, log.TP).where(F.col("offset") >= F.col("start_offset")).groupBy(*log.TP).count()
     assert_same_rows(per_round.collect(), pending.collect())
+    processed = spark.read.parquet(f"{run}/output").select("round", "topic", "partition", "offset")
+    expected = (
+        data.join(starts, log.TP).where(F.col("offset") >= F.col("start_offset"))
+        .select(F.floor((F.col("offset") - F.col("start_offset")) / 300).cast("int").alias("round"),
+                "topic", "partition", "offset")
+    )
+    assert_same_rows(processed.collect(), expected.collect())

@@ -159,6 +159,9 @@ def consumed(spark: SparkSession, run_dir: str, schema) -> DataFrame:
     return EpochTables(f"{run_dir}/output").read(spark, "out", schema).drop("epoch")
 
 
+ROUNDS_PER_BLOCK = 256
+
+
 def drain_backlog(
     spark: SparkSession,
     log: DataFrame,
@@ -172,9 +175,11 @@ def drain_backlog(
     committing each round's end offsets after processing it, and return the rounds.
 
     The rounds start from the group's positions resolved with reset ``smallest``. They
-    are planned once and stored with the start positions, so a rerun with the same
-    ``run_dir`` resumes after the last committed round. Each round is one distributed
-    job over all partitions; the loop runs once per round.
+    are planned once: the rounds table, the start positions (commit version 0) and the
+    backlog itself, every unread message tagged with its round and written in folders of
+    ``ROUNDS_PER_BLOCK`` rounds. Each round then reads only its folder, so the log is
+    scanned once however many rounds there are, and a rerun with the same ``run_dir``
+    resumes after the last committed round.
     """
     store = CommitStore(spark, f"{run_dir}/commits")
     if store.latest_version() is None:
@@ -182,17 +187,21 @@ def drain_backlog(
         write_new_table(starts, f"{run_dir}/starts")
         starts = spark.read.parquet(f"{run_dir}/starts")
         write_new_table(ops.drain_rounds(log, starts, m), f"{run_dir}/rounds")
+        m_lit = F.lit(int(m)).cast("bigint")
+        unread = log.join(starts, ops.TP, "inner").where(F.col("offset") >= F.col("start_offset"))
+        tagged = unread.withColumn(
+            "round", F.floor((F.col("offset") - F.col("start_offset")) / m_lit).cast("int")
+        ).withColumn("block", F.floor(F.col("round") / F.lit(ROUNDS_PER_BLOCK)).cast("int"))
+        write_new_table(tagged.drop("start_offset"), f"{run_dir}/backlog", partition_by=["block"])
         store.write(ops.store_positions(commits, group, starts.withColumnRenamed("start_offset", "next_offset")), 0)
     rounds = spark.read.parquet(f"{run_dir}/rounds")
+    backlog = spark.read.parquet(f"{run_dir}/backlog")
     last = rounds.agg(F.max("round")).first()[0]
     done = store.latest_version()
     for r in range(done, (last if last is not None else -1) + 1):
-        this = rounds.where(F.col("round") == r)
-        window = this.select(*ops.TP, "from_offset", "until_offset")
-        messages = log.join(window, ops.TP, "inner").where(
-            (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
-        ).drop("from_offset", "until_offset")
+        block = r // ROUNDS_PER_BLOCK
+        messages = backlog.where((F.col("block") == block) & (F.col("round") == r)).drop("block", "round")
         write_new_table(handler(messages), f"{run_dir}/output/round={r}")
-        ends = this.select(*ops.TP, F.col("until_offset").alias("next_offset"))
+        ends = rounds.where(F.col("round") == r).select(*ops.TP, F.col("until_offset").alias("next_offset"))
         store.write(ops.store_positions(store.read(r), group, ends), r + 1)
     return rounds
