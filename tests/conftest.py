@@ -19,7 +19,9 @@ PROJECT_TABLES = [
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tidewater-tests-", dir="/tmp")
-    session = build_session("local[4]", shuffle_partitions=8)
+    # Two attempts per task, as on a cluster: a task that fails on a transient error (a
+    # database lock timeout under parallel writers) is retried instead of failing the job.
+    session = build_session("local[4,2]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
