@@ -26,33 +26,40 @@ VERSION = "v"
 
 
 class CommitStore:
-    """Versioned commit tables in a folder."""
+    """Versioned commit tables in a folder, one sub-folder per version.
+
+    The versions present are listed once; after that the store keeps track of the
+    versions it writes, and a version is read straight from its own folder, so the cost of
+    a commit does not grow with the number of earlier commits.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: set[int] | None = None
 
-    def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
+    def _versions(self) -> set[int]:
+        if self._known is None:
+            try:
+                rows = self.spark.read.parquet(self.root).select(VERSION).distinct().collect()
+                self._known = {int(r[0]) for r in rows}
+            except AnalysisException:
+                self._known = set()
+        return self._known
 
     def latest_version(self, below: int | None = None) -> int | None:
         """The newest stored version, or the newest one below ``below``."""
-        try:
-            versions = self.versions()
-        except AnalysisException:
-            return None
-        if below is not None:
-            versions = versions.where(F.col(VERSION) < below)
-        row = versions.agg(F.max(VERSION)).first()
-        return None if row[0] is None else int(row[0])
+        candidates = [v for v in self._versions() if below is None or v < below]
+        return max(candidates) if candidates else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The commit table at ``version`` (default: the newest)."""
         v = self.latest_version() if version is None else version
-        return self.versions().where(F.col(VERSION) == v).select(*ops.COMMIT_COLUMNS)
+        return self.spark.read.parquet(f"{self.root}/{VERSION}={int(v)}").select(*ops.COMMIT_COLUMNS)
 
     def write(self, commits: DataFrame, version: int) -> None:
         write_new_table(commits.select(*ops.COMMIT_COLUMNS), f"{self.root}/{VERSION}={int(version)}")
+        self._versions().add(int(version))
 
 
 def start_positions(
