@@ -19,6 +19,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_purchases": purchases.parse_purchases,
     "purchase_reject_summary": purchases.purchase_reject_summary,
     "purchase_repeat_deliveries": purchases.purchase_repeat_deliveries,
+    "purchase_user_sessions": purchases.purchase_user_sessions,
     "purchase_daily_summary": purchases.purchase_daily_summary,
     "purchase_batch_summary": purchases.purchase_batch_summary,
     "product_popularity_ranking": purchases.product_popularity_ranking,
