@@ -83,12 +83,7 @@ def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
 def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Cumulative purchases, distinct users and revenue after each non-empty batch."""
     partials = EpochTables(out_dir).read(spark, "partials", PARTIALS)
-    per_batch = partials.groupBy("batch_start").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
-    first_seen = (
-        partials.groupBy("user").agg(F.min("batch_start").alias("batch_start"))
-        .groupBy("batch_start").agg(F.count(F.lit(1)).alias("new_users"))
-    )
-    return ops.cumulate(per_batch, first_seen)
+    return ops.cumulate(ops.batch_counts(partials, "batch_start", weight="n", revenue="rev"))
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
