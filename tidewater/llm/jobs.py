@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, packing, sharding, token_files
+from tidewater.llm import mixing, packing, quality, repetition, sharding, token_files, toxicity
 from tidewater.sources.tables import read_table
 
 
@@ -27,3 +28,24 @@ def token_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus written as files of token ids, and what the files hold of each document."""
     files = token_files.write_token_files(read_table(spark, tables_dir, "documents"))
     return token_files.read_documents(files)
+
+
+def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition figures of every document and whether the quality rules keep it."""
+    return repetition.repetition(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the others measure it."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted texts, and whether it is kept."""
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    judged = quality.classify(read_table(spark, tables_dir, "documents"), trusted)
+    return judged.select("doc_id", "lang", "perplexity", "most", "kept")

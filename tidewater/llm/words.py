@@ -102,18 +102,21 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, at: int, to: int) -> tuple[
     return np.flatnonzero(first), np.flatnonzero(last)
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray, table: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and the range of them that each text has.
+def scan_words(texts: pa.Array | pa.ChunkedArray, table: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and lengths (in characters) of all words in order, and the range that each text has.
 
-    Text ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``; a null text has none.
+    Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``; a null text has none.
     """
     data, bounds = text_bytes(texts)
-    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    hashes, lengths, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at, to in slices(data, bounds):
+        part = data[at:to]
         starts, ends = word_spans(data, bounds, at, to)
-        hashes.append(span_hashes(data[at:to], starts, ends, table))
+        hashes.append(span_hashes(part, starts, ends, table))
+        characters = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
+        lengths.append(characters[ends] - characters[starts])
         places.append(starts + at)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), bounds, "left")
+    return np.concatenate(hashes), np.concatenate(lengths), np.searchsorted(np.concatenate(places), bounds, "left")
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
