@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, packing, quality, repetition, sharding, token_files, toxicity
+from tidewater.llm import mixing, packing, privacy, quality, repetition, sharding, token_files, toxicity
 from tidewater.sources.tables import read_table
 
 
@@ -49,3 +49,16 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     trusted = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
     judged = quality.classify(read_table(spark, tables_dir, "documents"), trusted)
     return judged.select("doc_id", "lang", "perplexity", "most", "kept")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the strict spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = privacy.find_personal_data(docs, privacy.fit(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+    kinds = F.transform("strict", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
