@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, packing, privacy, quality, repetition, sharding, token_files, toxicity
+from tidewater.llm import mixing, near_duplicates, near_vectors, packing, privacy, quality, repetition, sharding, token_files, toxicity
 from tidewater.sources.tables import read_table
 
 
@@ -62,3 +62,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform("strict", lambda x: x["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and the one of each group to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85, size=3)
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, and the one of each group to keep."""
+    return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
