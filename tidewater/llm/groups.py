@@ -86,10 +86,7 @@ def sketch_links(buckets: DataFrame, likeness: Callable[[np.ndarray, np.ndarray]
                 old, ids = len(ids), np.concatenate([ids, some.column(1).to_numpy()])
                 bits = new if bits is None else np.concatenate([bits, new])
                 near = likeness(new, bits)
-                yield ids[old:], ids[old:][connect(near[:, old:] >= least)]
-                if old:
-                    hit, other = np.nonzero(near[:, :old] >= least)
-                    yield ids[old:][hit], ids[other]
+                yield ids, ids[connect(near >= least)]
                 if len(ids) > BLOCK:
                     twin = np.argmax(near >= same, 1) < old + np.arange(len(near))
                     keep = np.concatenate([np.ones(old, bool), ~twin])

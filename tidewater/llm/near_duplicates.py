@@ -28,8 +28,8 @@ from tidewater.plans.output import materialize
 #: Bands and bins in each. Of pairs with 80 % shared shingles, 1 in 5,000 shares no band; with 85 %, 1 in 500,000.
 BANDS, ROWS = 28, 6
 BINS = BANDS * ROWS
-#: Sketches show a similarity with a standard error of 0.04 at most where it matters.
-ERROR = 0.035
+#: How far a sketch may understate a similarity of 80 % or more: over four standard errors.
+ERROR = 0.15
 
 
 def sketch(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 
     banded = real.select("doc_id", "bands", "bits").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     buckets = banded.select(F.explode("bands").alias("bucket"), "doc_id", "bits")
-    found = sketch_links(buckets, _resemblance, percent / 100 - 5 * ERROR, 0.98)
+    found = sketch_links(buckets, _resemblance, percent / 100 - ERROR, 0.98)
     families = materialize(spark, components(found), "near_duplicates", "families")
     members = join_small(real.select("doc_id", "shingles"), pair_blocks(families).withColumnRenamed("id", "doc_id"), "doc_id")
     linked = components(exact_links(members.select("block", "doc_id", "shingles"), percent))
