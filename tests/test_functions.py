@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidewater.functions import be_int64, decimal_literal, glob_regex, split_fields, utf8_text
+from tidewater.functions import be_int64, glob_regex, split_fields, utf8_text
 
 
 def jvm_split(line: str) -> list[str]:
@@ -24,13 +24,6 @@ def jvm_split(line: str) -> list[str]:
 DECIMAL = re.compile(r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)")
 
 
-def parse_decimal(text: str):
-    trimmed = text.strip("".join(chr(c) for c in range(0x21)))
-    if not DECIMAL.fullmatch(trimmed):
-        return None
-    return float(trimmed.replace("Infinity", "inf"))
-
-
 def test_split_fixed_cases(spark):
     cases = ["a,b,a", "a,,b", "b,,", ",a", "", ",,,", "A, a", '"a,b"', "x\r", "a,\r", ",a,", "a,b,,\r"]
     df = spark.createDataFrame([(c,) for c in cases], "v string")
@@ -47,21 +40,6 @@ def test_split_matches_jvm_rule(spark, lines):
     assert got == [jvm_split(x) for x in lines]
 
 
-def test_decimal_literal(spark):
-    cases = ["1.50", " 1.5 ", "1e3", "-3.00", "NaN", "Infinity", "-Infinity", "+NaN", "nan", "inf",
-             "1.5d", "0x10", "1,5", "abc", "", " ", "N/A", "5.", ".5", "\t7\r", "1e", "+", "1.2.3"]
-    df = spark.createDataFrame([(c,) for c in cases], "v string")
-    got = [r.p for r in df.select(decimal_literal("v").alias("p")).collect()]
-    for text, value in zip(cases, got):
-        want = parse_decimal(text)
-        if want is None or value is None:
-            assert want is None and value is None, text
-        elif want != want:
-            assert value != value, text
-        else:
-            assert value == want, text
-
-
 def test_utf8_text_replaces_maximal_subparts(spark):
     # Deliberately corrupted byte strings, made up for this test.
     samples = [b"", b"ok", b"\xc3\x28\x41", b"\xe0\x80\x80", b"\xf0\x9f\x98", b"\xed\xa0\x80",

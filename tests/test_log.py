@@ -11,6 +11,7 @@ from helpers import assert_matches_sql, assert_same_rows
 from tidewater.operators import log
 from tidewater.operators.ordered import previous_values, running_max
 from tidewater.plans import log as plans
+from tidewater.sources.messages import publish_to_table
 
 BOUNDS = "topic string, partition int, earliest_offset bigint, latest_offset bigint"
 COMMITS = "group_id string, topic string, partition int, next_offset bigint, metadata string"
@@ -149,3 +150,10 @@ def test_drain_rounds_cover_gaps_and_blocks(spark, monkeypatch, block):
         (0, "t", 0, 4, 7, 2), (1, "t", 0, 7, 10, 1), (2, "t", 0, 10, 13, 1),
         (3, "t", 0, 13, 16, 0), (4, "t", 0, 16, 19, 0), (5, "t", 0, 19, 21, 1),
     ]
+
+
+def test_second_publish_returns_its_own_messages(spark, scratch):
+    lines = spark.createDataFrame([("a",), ("b",)], "value string")
+    assert publish_to_table(spark, lines, "007", f"{scratch}/log", 2).count() == 2
+    again = publish_to_table(spark, lines, "007", f"{scratch}/log", 2)
+    assert again.count() == 2 and {r.topic for r in again.collect()} == {"007"}

@@ -185,3 +185,50 @@ def test_backlog_drain_resumes_after_last_round(spark, odd, scratch):
                 "topic", "partition", "offset")
     )
     assert_same_rows(processed.collect(), expected.collect())
+
+
+def test_interrupted_compaction_loses_nothing_and_rewrites_nothing(spark, scratch):
+    tables, rows = EpochTables(scratch), lambda *x: spark.createDataFrame([(i,) for i in x], "n bigint")
+    schema = rows(1).schema
+    for epoch in range(3):
+        tables.write(rows(epoch, 10 + epoch), "t", epoch)
+    rows(0).write.parquet(f"{scratch}/t_compacted/upto=2")  # what a stopped compaction left
+    assert sorted(r.n for r in tables.read(spark, "t", schema).collect()) == [0, 1, 2, 10, 11, 12]
+    assert tables.compact(spark, "t", schema, lambda x: x) == 2
+    tables.write(rows(3), "t", 3)
+    tables.write(rows(4), "t", 4)
+    assert tables.compact(spark, "t", schema, lambda x: x) == 4
+    assert sorted(r.n for r in tables.read(spark, "t", schema).collect()) == [0, 1, 2, 3, 4, 10, 11, 12]
+    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/t_compacted/upto=4").collect()) == [3, 4]
+
+
+def test_consumer_takes_new_partitions_and_never_moves_back(spark, scratch):
+    def messages(*places):
+        rows = [("t", p, o, None, b"x", 0) for p, o in places]
+        frame = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, s int")
+        return frame.withColumn("timestamp", F.timestamp_seconds("s")).drop("s")
+
+    first, commits = messages((0, 4), (0, 5)), spark.createDataFrame([], "group_id string, topic string, partition int, next_offset bigint, metadata string")
+    watched, run = f"{scratch}/in", f"{scratch}/run"
+    for part in (first, messages((0, 2), (0, 3)), messages((1, 7), (1, 8))):
+        add_files(part, watched, 1)
+        log_table = messages((0, 2), (0, 3), (0, 4), (0, 5))
+        consume.start_consumer(spark, watch(spark, watched, first.schema), log_table, commits, "g", run, reset="smallest")
+    final = consume.CommitStore(spark, f"{run}/commits").read()
+    assert {(r.partition, r.next_offset) for r in final.collect()} == {(0, 6), (1, 9)}
+
+
+def test_partly_written_commit_version_does_not_count(spark, scratch):
+    store = consume.CommitStore(spark, f"{scratch}/commits")
+    commits = spark.createDataFrame([("g", "t", 0, 5, None)], "group_id string, topic string, partition int, next_offset bigint, metadata string")
+    store.write(commits, 0)
+    commits.limit(0).write.parquet(f"{scratch}/commits/v=1")
+    assert consume.CommitStore(spark, f"{scratch}/commits").latest_version() == 0
+
+
+def test_archive_keeps_topic_names_of_digits(spark, scratch):
+    rows = spark.createDataFrame([("007", 0, 1, None, b"x", 0)], "topic string, partition int, offset bigint, key binary, value binary, s int")
+    rows = rows.withColumn("timestamp", F.timestamp_seconds("s")).drop("s")
+    add_files(rows, f"{scratch}/in", 1)
+    log_streams.start_archive(watch(spark, f"{scratch}/in", rows.schema), f"{scratch}/out", f"{scratch}/ck")
+    assert [r.topic for r in log_streams.archive(spark, f"{scratch}/out").collect()] == ["007"]

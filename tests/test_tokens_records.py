@@ -56,14 +56,14 @@ def test_token_jobs_match_sql(spark, sf001, duck_sf001, job, sql):
 
 def test_cached_filter_count_take(spark):
     people = spark.createDataFrame(
-        [(1, "yang", 25), (2, "yan", 30), (3, "Yang", None), (1, "yang", 25)], "person_id bigint, name string, age int"
+        [(1, "mara", 41), (2, "mar", 30), (3, "Mara", None), (1, "mara", 41)], "person_id bigint, name string, age int"
     )
-    result = records.cached_filter_count_take(people, "name", "yang", 1)
+    result = records.cached_filter_count_take(people, "name", "mara", 1)
     try:
-        assert sorted(tuple(r) for r in result.matches.collect()) == [(1, "yang", 25), (1, "yang", 25)]
+        assert sorted(tuple(r) for r in result.matches.collect()) == [(1, "mara", 41), (1, "mara", 41)]
         assert result.count == 4
         assert len(result.preview) == 1
-        assert records.filter_equals(people, "name", "yan ").count() == 0
+        assert records.filter_equals(people, "name", "mar ").count() == 0
     finally:
         result.release()
 

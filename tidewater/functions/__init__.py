@@ -2,13 +2,11 @@
 so they stay inside whole-stage code generation."""
 
 from tidewater.functions.bytes import be_int64, utf8_text
-from tidewater.functions.numbers import decimal_literal
 from tidewater.functions.text import glob_regex, has_glob, split_fields
 from tidewater.functions.time import epoch_bucket, utc_day
 
 __all__ = [
     "be_int64",
-    "decimal_literal",
     "epoch_bucket",
     "glob_regex",
     "has_glob",

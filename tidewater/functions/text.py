@@ -14,12 +14,13 @@ def split_fields(value: Column | str, sep: str = ",") -> Column:
     Leading and inner empty fields are kept and trailing empty fields are dropped; an empty
     line gives one empty field and a line made only of separators gives none. Nothing is
     trimmed, unquoted or case-folded. Spark's own ``split`` keeps trailing empties, so the
-    trailing run of separators is removed first (anchored with ``\\z`` so a final ``\\r``
-    is not mistaken for the end of the line).
+    trailing run of separators is trimmed first, which takes one pass from the end.
     """
+    if len(sep) != 1:
+        raise ValueError(f"the separator must be one character, not {sep!r}")
     col = F.col(value) if isinstance(value, str) else value
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{quoted})+\\z", "")
+    stripped = F.rtrim(col, F.lit(sep))
     return (
         F.when(col == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

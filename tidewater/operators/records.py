@@ -44,8 +44,3 @@ def cached_filter_count_take(records: DataFrame, column: str, value, n: int = 1)
     preview = cached.take(n)
     wanted = value(cached) if callable(value) else value
     return CachedReuse(filter_equals(cached, column, wanted), total, preview, cached)
-
-
-def rebalance(frame: DataFrame, n: int) -> DataFrame:
-    """The same rows spread round-robin over ``n`` partitions (one per parallel writer)."""
-    return frame.repartition(n)

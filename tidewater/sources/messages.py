@@ -13,7 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import is_missing
+
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value"]
+# Stated, because a topic named 007 would be read back from its folder's name as a number.
+TABLE_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
 
 
 def keyless_messages(lines: DataFrame, topic: str, value: Column | str = "value") -> DataFrame:
@@ -37,7 +41,7 @@ def assign_offsets(messages: DataFrame, partitions: int, base: DataFrame | None
     numbered = spread.select("topic", pid.alias("partition"), local.alias("_local"), "key", "value")
     if base is None:
         return numbered.select("topic", "partition", F.col("_local").alias("offset"), "key", "value")
-    shifted = numbered.join(F.broadcast(base.select("topic", "partition", "latest_offset")), ["topic", "partition"], "left")
+    shifted = numbered.join(base.select("topic", "partition", "latest_offset"), ["topic", "partition"], "left")
     return shifted.select(
         "topic", "partition", (F.coalesce("latest_offset", F.lit(0)) + F.col("_local")).alias("offset"), "key", "value"
     )
@@ -48,15 +52,21 @@ def publish_to_table(
 ) -> DataFrame:
     """Append every line as a keyless message of ``topic`` to the log table at
     ``log_dir`` (partitioned by topic) and return the appended rows."""
+    ends = "topic string, partition int, latest_offset bigint"
     try:
-        existing = spark.read.parquet(log_dir).where(F.col("topic") == topic)
-        base = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("latest_offset"))
-    except AnalysisException:
-        base = None
+        existing = spark.read.schema(TABLE_SCHEMA).parquet(log_dir).where(F.col("topic") == topic)
+        # One row per log partition, taken before the append changes the table.
+        base = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("latest_offset")).collect()
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
+        base = []
+    base = spark.createDataFrame(base, ends)
     rows = assign_offsets(keyless_messages(lines, topic, value), partitions, base)
     stamped = rows.withColumn("timestamp", F.current_timestamp())
     stamped.write.mode("append").partitionBy("topic").parquet(log_dir)
-    return spark.read.parquet(log_dir).where(F.col("topic") == topic)
+    written = spark.read.schema(TABLE_SCHEMA).parquet(log_dir).where(F.col("topic") == topic).join(base, ["topic", "partition"], "left")
+    return written.where(F.col("offset") >= F.coalesce("latest_offset", F.lit(0))).drop("latest_offset")
 
 
 def publish_to_kafka(lines: DataFrame, topic: str, bootstrap_servers: str, value: str = "value", **options: str) -> None:

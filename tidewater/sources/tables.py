@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def is_missing(err: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return err.getCondition() == "PATH_NOT_FOUND"
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, **options: str) -> DataFrame:
     """Read table ``name`` as a file stream with the table's own schema.
 

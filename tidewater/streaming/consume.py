@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators import log as ops
 from tidewater.plans.output import write_new_table
 from tidewater.sources.messages import starting_offsets_json, stream_kafka
+from tidewater.sources.tables import is_missing
 from tidewater.streaming.runner import EpochTables, run
 
 VERSION = "v"
@@ -28,7 +29,8 @@ VERSION = "v"
 class CommitStore:
     """Versioned commit tables in a folder, one sub-folder per version.
 
-    The versions present are listed once; after that the store keeps track of the
+    A version counts once it is complete: a row in ``<root>_done``, written after it, says so.
+    The complete versions are listed once; after that the store keeps track of the
     versions it writes, and a version is read straight from its own folder, so the cost of
     a commit does not grow with the number of earlier commits.
     """
@@ -41,9 +43,11 @@ class CommitStore:
     def _versions(self) -> set[int]:
         if self._known is None:
             try:
-                rows = self.spark.read.parquet(self.root).select(VERSION).distinct().collect()
+                rows = self.spark.read.schema(f"{VERSION} bigint").parquet(f"{self.root}_done").distinct().collect()
                 self._known = {int(r[0]) for r in rows}
-            except AnalysisException:
+            except AnalysisException as err:
+                if not is_missing(err):
+                    raise
                 self._known = set()
         return self._known
 
@@ -59,7 +63,10 @@ class CommitStore:
 
     def write(self, commits: DataFrame, version: int) -> None:
         write_new_table(commits.select(*ops.COMMIT_COLUMNS), f"{self.root}/{VERSION}={int(version)}")
-        self._versions().add(int(version))
+        if int(version) not in self._versions():
+            done = self.spark.createDataFrame([(int(version),)], f"{VERSION} bigint").coalesce(1)
+            done.write.mode("append").parquet(f"{self.root}_done")
+            self._versions().add(int(version))
 
 
 def start_positions(
@@ -83,8 +90,12 @@ def process_and_commit(
     handler: Callable[[DataFrame], DataFrame],
 ) -> None:
     """One micro-batch: keep messages at or past the start, skip if none, process, then
-    commit one past the greatest offset of each partition in the batch."""
-    rows = batch.join(starts, ops.TP, "inner").where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    commit one past the greatest offset processed so far of each partition in the batch.
+
+    A partition without a stored start is one that appeared later; it is read from its beginning.
+    """
+    known = batch.join(starts, ops.TP, "left")
+    rows = known.where(F.col("offset") >= F.coalesce("start_offset", F.lit(0))).drop("start_offset")
     rows = rows.persist()
     try:
         if rows.isEmpty():
@@ -94,7 +105,7 @@ def process_and_commit(
         # (version 0 holds the resolved start positions), so a replay rewrites the same
         # version from the same base.
         previous = store.read(store.latest_version(below=epoch_id + 1))
-        store.write(ops.commit_batch(previous, rows, group), epoch_id + 1)
+        store.write(ops.advance(previous, rows, group), epoch_id + 1)
     finally:
         rows.unpersist()
 

@@ -142,6 +142,8 @@ def minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "day"]
+# Stated, because a topic named 007 would be read back from its folder's name as a number.
+ARCHIVE_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, day date"
 
 
 def start_archive(log: DataFrame, archive_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -158,4 +160,4 @@ def start_archive(log: DataFrame, archive_dir: str, checkpoint: str, trigger: di
 
 def archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archived messages; only files committed by the sink are read."""
-    return spark.read.parquet(archive_dir).select(*ARCHIVE_COLUMNS)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir).select(*ARCHIVE_COLUMNS)

@@ -17,22 +17,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
+from tidewater.sources.tables import is_missing
+
 EPOCH = "epoch"
 UPTO = "upto"
 
 
-def _missing(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
-
-
 class EpochTables:
     """Result tables of one stream, written one micro-batch at a time.
 
     A long-running stream adds one folder per micro-batch and table. :meth:`compact`
-    folds everything up to the newest micro-batch into one compacted table marked with
-    that micro-batch (``<table>_compacted/upto=<id>``); readers take the newest compacted
-    table plus the micro-batches after it, which partition pruning finds without reading
-    the older folders. Nothing is deleted.
+    folds the micro-batches since the last compaction into one segment
+    (``<table>_compacted/upto=<id>``) and then records it in ``<table>_marks``. Readers take the
+    recorded segments plus the micro-batches after the newest one, which partition pruning
+    finds without reading the older folders. A segment whose writing was interrupted is not
+    recorded, so it is never read. Nothing is rewritten or deleted.
     """
 
     def __init__(self, root: str):
@@ -53,51 +52,58 @@ class EpochTables:
         try:
             return spark.read.schema(full).parquet(self.path(table))
         except AnalysisException as err:
-            if not _missing(err):
+            if not is_missing(err):
                 raise
             return spark.createDataFrame([], full)
 
-    def compaction_mark(self, spark: SparkSession, table: str) -> int | None:
-        """The micro-batch up to which ``table`` is compacted, or None."""
+    def segments(self, spark: SparkSession, table: str) -> list[int]:
+        """The newest micro-batch of each complete segment of ``table``, in order."""
         try:
-            row = spark.read.parquet(self.compacted_path(table)).agg(F.max(UPTO)).first()
+            rows = spark.read.schema(f"{UPTO} bigint").parquet(f"{self.path(table)}_marks").distinct().collect()
         except AnalysisException as err:
-            if not _missing(err):
+            if not is_missing(err):
                 raise
-            return None
-        return None if row[0] is None else int(row[0])
+            return []
+        return sorted(int(r[0]) for r in rows)
+
+    def compaction_mark(self, spark: SparkSession, table: str) -> int | None:
+        """The micro-batch up to which ``table`` is compacted, or None."""
+        return max(self.segments(spark, table), default=None)
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """All rows of ``table`` with the ``epoch`` that wrote them; the compacted part
-        carries the epoch it was compacted up to. Empty before the first micro-batch."""
+        """All rows of ``table`` with the ``epoch`` that wrote them; rows of a segment carry
+        the newest epoch in it. Empty before the first micro-batch."""
         epochs = self._epochs(spark, table, schema)
-        mark = self.compaction_mark(spark, table)
-        if mark is None:
+        done = self.segments(spark, table)
+        if not done:
             return epochs
-        base = (
+        segments = (
             spark.read.schema(StructType(list(schema.fields) + [StructField(UPTO, LongType())]))
             .parquet(self.compacted_path(table))
-            .where(F.col(UPTO) == mark)
-            .select(*schema.names, F.lit(mark).cast("bigint").alias(EPOCH))
+            .where(F.col(UPTO).isin(done))
+            .select(*schema.names, F.col(UPTO).alias(EPOCH))
         )
-        return base.unionByName(epochs.where(F.col(EPOCH) > mark))
+        return segments.unionByName(epochs.where(F.col(EPOCH) > done[-1]))
 
     def compact(
         self, spark: SparkSession, table: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]
     ) -> int | None:
-        """Fold ``table`` up to its newest micro-batch with ``merge`` (rows with ``epoch``
-        in, rows of ``schema`` out) into a new compacted table; returns its mark.
+        """Fold the micro-batches of ``table`` since the last segment with ``merge`` (rows with
+        ``epoch`` in, rows of ``schema`` out) into a new segment; returns its mark.
 
-        Run between micro-batches (or from the micro-batch handler after its write).
-        Rewriting the same mark after a replay gives the same rows.
+        Run between micro-batches (or from the micro-batch handler after its write). The mark is one
+        row in one file, written after the segment, so it is there as a whole or not at all.
         """
-        current = self.read(spark, table, schema)
-        top = current.agg(F.max(EPOCH)).first()[0]
         mark = self.compaction_mark(spark, table)
-        if top is None or (mark is not None and top <= mark):
+        current = self._epochs(spark, table, schema)
+        if mark is not None:
+            current = current.where(F.col(EPOCH) > mark)
+        top = current.agg(F.max(EPOCH)).first()[0]
+        if top is None:
             return mark
         folded = merge(current).select(*schema.names)
         folded.write.mode("overwrite").parquet(f"{self.compacted_path(table)}/{UPTO}={int(top)}")
+        spark.createDataFrame([(int(top),)], f"{UPTO} bigint").coalesce(1).write.mode("append").parquet(f"{self.path(table)}_marks")
         return int(top)
 
 

@@ -99,8 +99,3 @@ def start_cell_puts(
 def current_cells(spark: SparkSession, out_dir: str, store: DataFrame) -> DataFrame:
     """The cell table: the base table merged with every delta so far."""
     return cell_ops.put_cells(store, EpochTables(out_dir).read(spark, "cells", CELL_DELTA).drop("epoch"))
-
-
-def compact(frame: DataFrame, path: str) -> None:
-    """Write a merged store as a new base table at ``path``."""
-    write_new_table(frame, path)
