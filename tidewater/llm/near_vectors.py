@@ -23,30 +23,34 @@ from tidewater.llm.sides import join_small
 from tidewater.llm.words import mix
 from tidewater.plans.output import materialize
 
-#: Directions in each half of the code, and the height of a cap in standard deviations of a random product.
-CODES, HEIGHT = 1024, 3.9
+#: Directions in each half of the code, and the filters that take a random vector on average.
+CODES, FILTERS = 1024, 50
 SIGNS = 256
 #: Standard errors that the share of equal signs may fall short of the wanted one.
 SLACK = 4.5
 
 
 @lru_cache(maxsize=4)
-def _directions(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For vectors of one length: both halves of the code, rotated into place, and the directions of the signs."""
+def _directions(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """For vectors of one length: both halves of the code, rotated into place, the directions of the
+    signs, and the height of the caps, from how high random vectors reach."""
     random = np.random.default_rng(size)
     rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
     halves = []
     for part in np.array_split(rotation, 2):
         code = random.normal(size=(CODES, len(part)))
         halves.append((code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-12) / 2**0.5) @ part)
-    return halves[0].astype(np.float32), halves[1].astype(np.float32), random.normal(size=(SIGNS, size)).astype(np.float32)
+    trials = random.normal(size=(16, size))
+    trials /= np.linalg.norm(trials, axis=1, keepdims=True)
+    sums = [np.partition(np.add.outer(halves[0] @ v, halves[1] @ v).ravel(), -20 * FILTERS)[-20 * FILTERS :] for v in trials]
+    height = np.sort(np.concatenate(sums))[-len(trials) * FILTERS]
+    return halves[0].astype(np.float32), halves[1].astype(np.float32), random.normal(size=(SIGNS, size)).astype(np.float32), float(height)
 
 
 def filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The filters that take each unit vector, as pairs of (row, filter)."""
     size = vectors.shape[1]
-    first, second, _ = _directions(size)
-    height = HEIGHT / size**0.5
+    first, second, _, height = _directions(size)
     a, b = vectors @ first.T, vectors @ second.T
     best = b.max(1)
     rows, codes = np.nonzero(a >= (height - best)[:, None])
