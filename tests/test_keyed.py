@@ -112,3 +112,14 @@ def test_glob_lookup_matches_brute_force(spark, keys, pattern):
     kv = spark.createDataFrame([(k, "v") for k in keys], KV)
     got = sorted(r.key for r in keyed.kv_lookup(kv, pattern).collect())
     assert got == sorted(k for k in keys if glob_match(pattern, k))
+
+
+def test_few_writes_leave_the_table_unshuffled(spark, scratch, capsys):
+    spark.range(200_000).selectExpr("concat('k', id) AS key", "uuid() AS value").write.parquet(f"{scratch}/kv")
+    spark.createDataFrame([("SET", "k7", None, "new", 1), ("SET", "other", None, "new", 1)], WRITES).write.parquet(f"{scratch}/writes")
+    after = keyed.kv_upsert(spark.read.parquet(f"{scratch}/kv"), spark.read.parquet(f"{scratch}/writes"))
+    assert sorted(r.key for r in after.where("value = 'new'").collect()) == ["k7", "other"]
+    assert after.count() == 200_001
+    after.explain()
+    plan = capsys.readouterr().out
+    assert "LeftOuter, BuildRight" in plan and "LeftSemi, BuildRight" in plan and "SortMergeJoin" not in plan.split("LeftSemi")[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from helpers import assert_matches_sql, assert_same_rows
 from tidewater.operators import log
 from tidewater.operators.ordered import previous_values, running_max
 from tidewater.plans import log as plans
-from tidewater.sources.messages import publish_to_table
+from tidewater.sources.messages import publish_to_table, starting_offsets_json
 
 BOUNDS = "topic string, partition int, earliest_offset bigint, latest_offset bigint"
 COMMITS = "group_id string, topic string, partition int, next_offset bigint, metadata string"
@@ -157,3 +158,20 @@ def test_second_publish_returns_its_own_messages(spark, scratch):
     assert publish_to_table(spark, lines, "007", f"{scratch}/log", 2).count() == 2
     again = publish_to_table(spark, lines, "007", f"{scratch}/log", 2)
     assert again.count() == 2 and {r.topic for r in again.collect()} == {"007"}
+
+
+def test_start_offsets_name_empty_partitions(spark):
+    positions = spark.createDataFrame([("t", 1, 7)], "topic string, partition int, start_offset bigint")
+    assert json.loads(starting_offsets_json(positions, {"t": 3})) == {"t": {"0": -2, "1": 7, "2": -2}}
+
+
+def test_positions_carry_their_own_metadata(spark):
+    commits = spark.createDataFrame([("g", "t", 0, 5, "old"), ("h", "t", 0, 1, None)], "group_id string, topic string, partition int, next_offset bigint, metadata string")
+    new = spark.createDataFrame([("t", 0, 3, "a"), ("t", 1, 4, "b")], "topic string, partition int, next_offset bigint, metadata string")
+    got = {tuple(r) for r in log.store_positions(commits, "g", new).collect()}
+    assert got == {("g", "t", 0, 3, "a"), ("g", "t", 1, 4, "b"), ("h", "t", 0, 1, None)}
+
+
+def test_messages_decode_by_given_functions(spark):
+    rows = messages(spark, [(None, b"\x00\x01", "t", 0, 1, 0)])
+    assert log.decode_messages(rows, value=lambda c: F.hex(c)).first().value == "0001"

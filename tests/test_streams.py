@@ -91,22 +91,35 @@ def split_by_offset(frame, cuts):
         yield part
 
 
-def test_dedup_stream_keeps_state_across_batches(spark, odd, scratch):
+def test_dedup_stream_takes_files_in_any_order(spark, odd, scratch):
     data = spark.read.parquet(f"{odd}/message_log.parquet")
-    watched = f"{scratch}/in"
     parts = list(split_by_offset(data, [300, 900, 2000]))
-    for part in parts[:2]:
-        add_files(part, watched, 1)
-    log_streams.start_dedup(watch(spark, watched, data.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
-    for part in parts[2:]:
-        add_files(part, watched, 1)
-    log_streams.start_dedup(watch(spark, watched, data.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
+    for some in (parts[:1:-1], parts[1::-1]):
+        for part in some:
+            add_files(part, f"{scratch}/in", 1)
+        log_streams.start_dedup(watch(spark, f"{scratch}/in", data.schema), f"{scratch}/out", f"{scratch}/ck")
     assert_same_rows(
         log_streams.deduplicated(spark, f"{scratch}/out", data.schema).collect(),
         log.without_retry_copies(data).collect(),
     )
 
 
+def test_late_purchase_changes_only_its_own_summary(spark, scratch):
+    def lines(*rows):
+        frame = spark.createDataFrame(list(rows), "s int, value string")
+        return frame.select(F.timestamp_seconds("s").alias("arrived_at"), "value")
+
+    tables = EpochTables(scratch)
+    purchase_streams.write_partials(lines((0, "ann,pen,1"), (3, "bob,pen,2"), (25, "ann,ink,5")), 0, tables)
+    for _ in range(2):  # the second time as a replay
+        purchase_streams.write_partials(lines((9, "ann,cup,4")), 1, tables)
+    purchase_streams.write_partials(lines((40, "no purchase")), 2, tables)
+    written = tables.read(spark, "summaries", purchase_streams.SUMMARIES).select("epoch", F.unix_timestamp("batch_start").alias("at"))
+    assert sorted(tuple(r) for r in written.collect()) == [(0, 0), (0, 20), (1, 0)]
+    now = purchase_streams.batch_summaries(spark, scratch).withColumn("batch_start", F.unix_timestamp("batch_start"))
+    assert sorted(tuple(r) for r in now.collect()) == [(0, 3, 2, 7.0, "pen"), (20, 1, 1, 5.0, "ink")]
+
+
 def test_minute_counts_and_archive(spark, odd, scratch):
     data = spark.read.parquet(f"{odd}/message_log.parquet")
     watched = f"{scratch}/in"

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import be_int64, utf8_text
+from tidewater.operators.keyed import merge
 
 CELL_KEYS = ["row_key", "family", "qualifier", "version"]
 COLUMN_KEYS = ["row_key", "family", "qualifier"]
@@ -103,9 +104,14 @@ def mutation_cells(mutations: DataFrame) -> DataFrame:
 
 def put_cells(store: DataFrame, new_cells: DataFrame) -> DataFrame:
     """``store`` plus ``new_cells``; of cells sharing all four keys the greatest value
-    (unsigned byte order) is kept. Applying the same cells again changes nothing."""
-    merged = store.select(*CELL_COLUMNS).unionByName(new_cells.select(*CELL_COLUMNS))
-    return merged.groupBy(*CELL_KEYS).agg(F.max("value").alias("value"))
+    (unsigned byte order) is kept. Applying the same cells again changes nothing. ``store`` holds
+    each cell once; a few new cells are merged in without shuffling it."""
+    return merge(store, greatest_cells(new_cells), CELL_KEYS, F.greatest)
+
+
+def greatest_cells(cells: DataFrame) -> DataFrame:
+    """One cell per four keys, with the greatest of its values."""
+    return cells.groupBy(*CELL_KEYS).agg(F.max("value").alias("value"))
 
 
 def bulk_put(store: DataFrame, mutations: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ in UTF-8 byte order, so the result depends neither on write order nor on repeats
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import glob_regex, has_glob
@@ -21,19 +22,32 @@ KV_KEYS = ["key"]
 HASH_KEYS = ["key", "field"]
 
 
+def merge(current: DataFrame, new: DataFrame, keys: Sequence[str], choose: Callable[[Column, Column], Column]) -> DataFrame:
+    """``current`` with the rows of ``new`` merged in; both are ``*keys, value`` with unique keys.
+
+    A key in both gets ``choose(old value, new value)``. The rows of ``current`` meet ``new`` in
+    a left join, and keys that are only in ``new`` are added after it, so a ``new`` that is small
+    by the planner's size check is broadcast and a large table is not shuffled for a few writes.
+    """
+    keys = list(keys)
+    renamed = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys], F.col("value").alias("_new_value"), F.lit(True).alias("_hit"))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    value = F.when(F.col("_hit"), choose(F.col("value"), F.col("_new_value"))).otherwise(F.col("value"))
+    merged = current.select(*keys, "value").join(renamed, same, "left").select(*keys, value.alias("value"))
+    known = current.select(*keys).join(renamed, same, "left_semi")
+    added = renamed.join(known, same, "left_anti")
+    return merged.unionByName(added.select(*[F.col(f"_new_{k}").alias(k) for k in keys], F.col("_new_value").alias("value")))
+
+
 def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], seq: str = "seq") -> DataFrame:
     """Apply ``updates`` (``*keys, value, seq``) to ``current`` (``*keys, value``).
 
-    Old rows join the updates as writes of the lowest rank, and one aggregate per key keeps
-    the greatest ``(rank, seq, value)``. This is a single shuffle for table and updates
-    together (no join), map-side partial aggregation collapses hot keys before the
-    shuffle, and the result is the same whatever the order or repetition of writes.
+    The updates are first reduced to the greatest ``(seq, value)`` of each key, which
+    collapses hot keys before their shuffle, and then merged into the table. The result is
+    the same whatever the order or repetition of writes.
     """
-    keys = list(keys)
-    old = current.select(*keys, F.lit(0).alias("_rank"), F.lit(None).cast("bigint").alias("_seq"), "value")
-    new = updates.select(*keys, F.lit(1).alias("_rank"), F.col(seq).alias("_seq"), "value")
-    best = F.max(F.struct("_rank", "_seq", "value"))
-    return old.unionByName(new).groupBy(*keys).agg(best["value"].alias("value"))
+    best = F.max(F.struct(F.col(seq).alias("_seq"), F.col("value")))
+    return merge(current, updates.groupBy(*keys).agg(best["value"].alias("value")), keys, lambda old, new: new)
 
 
 def set_writes(writes: DataFrame) -> DataFrame:

@@ -9,13 +9,12 @@ offset to read.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import epoch_bucket, utc_day, utf8_text
-from tidewater.operators import keyed
 from tidewater.operators.ordered import CHUNK, DEFAULT_CHUNK, previous_values, running_max
 from tidewater.session import new_run_dir
 
@@ -36,13 +35,12 @@ def only_topics(log: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     return log.where(F.col("topic").isin(sorted(set(topics))))
 
 
-def decode_messages(log: DataFrame) -> DataFrame:
-    """Keys and values decoded from UTF-8 (invalid bytes become U+FFFD)."""
-    return log.select(
-        "topic", "partition", "offset",
-        utf8_text("key").alias("key"), utf8_text("value").alias("value"),
-        "timestamp",
-    )
+def decode_messages(
+    log: DataFrame, key: Callable[[str], Column] = utf8_text, value: Callable[[str], Column] = utf8_text
+) -> DataFrame:
+    """Keys and values decoded from bytes by the functions ``key`` and ``value``, which take a column's
+    name; by default from UTF-8 (invalid bytes become U+FFFD)."""
+    return log.select("topic", "partition", "offset", key("key").alias("key"), value("value").alias("value"), "timestamp")
 
 
 def log_bounds(log: DataFrame, topics: Iterable[str] | None = None) -> DataFrame:
@@ -134,16 +132,16 @@ def end_offsets(batch: DataFrame) -> DataFrame:
 
 def store_positions(commits: DataFrame, group: str | Column, positions: DataFrame, metadata: str | None = None) -> DataFrame:
     """The commit table with ``positions`` (``topic, partition, next_offset``) stored for
-    ``group``: those rows are replaced (also backwards) or added, others are unchanged."""
+    ``group``: those rows are replaced (also backwards) or added, others are unchanged.
+
+    ``metadata`` goes to every position, unless ``positions`` has a column ``metadata`` of its own.
+    """
     gid = F.lit(group) if isinstance(group, str) else group
-    updates = positions.select(
-        gid.alias("group_id"), *TP,
-        F.struct(F.col("next_offset"), F.lit(metadata).cast("string").alias("metadata")).alias("value"),
-        F.lit(1).cast("bigint").alias("seq"),
-    )
-    current = commits.select(*GTP, F.struct("next_offset", "metadata").alias("value"))
-    merged = keyed.upsert(current, updates, GTP)
-    return merged.select(*GTP, "value.next_offset", "value.metadata")
+    note = F.col("metadata") if "metadata" in positions.columns else F.lit(metadata)
+    new = positions.select(gid.alias("group_id"), *TP, F.lit(1).alias("_new"), "next_offset", note.cast("string").alias("metadata"))
+    both = commits.select(*GTP, F.lit(0).alias("_new"), "next_offset", "metadata").unionByName(new)
+    merged = both.groupBy(*GTP).agg(F.max(F.struct("_new", "next_offset", "metadata")).alias("_p"))
+    return merged.select(*GTP, "_p.next_offset", "_p.metadata")
 
 
 def commit_batch(commits: DataFrame, batch: DataFrame, group: str, metadata: str | None = None) -> DataFrame:
@@ -242,13 +240,27 @@ def compacted_view(log: DataFrame) -> DataFrame:
     )
 
 
+def message_digests(log: DataFrame) -> DataFrame:
+    """``topic, partition, offset, digest``: 256 bits that stand for a message's key and value.
+
+    The key's length (-1 for null) and whether the value is null go in first, so different messages
+    never give the same bytes to digest.
+    """
+    head = F.concat_ws(",", F.coalesce(F.octet_length("key"), F.lit(-1)), F.col("value").isNull().cast("int"), F.lit(""))
+    empty = F.lit(bytearray())
+    content = F.concat(F.encode(head, "UTF-8"), F.coalesce("key", empty), F.coalesce("value", empty))
+    return log.select(*TP, "offset", F.unhex(F.sha2(content, 256)).alias("digest"))
+
+
 def mark_retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK, keep_chunk: bool = False) -> DataFrame:
-    """Add ``is_copy``: the message repeats the key and value bytes (null equal to null) of
-    the retained message just before it in its partition."""
-    prev = previous_values(log, TP, "offset", ["key", "value"], chunk, keep_chunk)
-    same = F.col("key").eqNullSafe(F.col("prev_key")) & F.col("value").eqNullSafe(F.col("prev_value"))
-    kept = [*log.columns, CHUNK] if keep_chunk else log.columns
-    return prev.select(*kept, (F.col("_has_prev") & same).alias("is_copy"))
+    """``topic, partition, offset, is_copy``: whether the message repeats the key and value bytes (null
+    equal to null) of the retained message just before it in its partition.
+
+    Only digests of the messages are shuffled, not their bytes.
+    """
+    prev = previous_values(message_digests(log), TP, "offset", ["digest"], chunk, keep_chunk)
+    kept = [*TP, "offset", CHUNK] if keep_chunk else [*TP, "offset"]
+    return prev.select(*kept, (F.col("_has_prev") & F.col("digest").eqNullSafe(F.col("prev_digest"))).alias("is_copy"))
 
 
 def retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK, materialize: bool = True) -> DataFrame:
@@ -261,8 +273,7 @@ def retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK, materialize: bool =
     of non-copy offsets) and its per-chunk summary read it instead of recomputing the
     first scan and shuffling the whole log again.
     """
-    marked = mark_retry_copies(log.select(*TP, "offset", "key", "value"), chunk, keep_chunk=True)
-    slim = marked.select(*TP, CHUNK, "offset", "is_copy")
+    slim = mark_retry_copies(log, chunk, keep_chunk=True)
     if materialize:
         spark = slim.sparkSession
         path = f"{new_run_dir(spark, 'retry_copies')}/marked"
@@ -274,8 +285,11 @@ def retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK, materialize: bool =
 
 
 def without_retry_copies(log: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """The log without retry copies; equal messages that are not adjacent all stay."""
-    return mark_retry_copies(log, chunk).where(~F.col("is_copy")).drop("is_copy")
+    """The log without retry copies; equal messages that are not adjacent all stay.
+
+    The copies' offsets are taken out of the log by a join, in which they can be broadcast if few."""
+    copies = mark_retry_copies(log, chunk).where("is_copy").select(*TP, "offset")
+    return log.join(copies, [*TP, "offset"], "left_anti").select(*log.columns)
 
 
 def late_messages(log: DataFrame, threshold_seconds: float = 60.0, chunk: int = DEFAULT_CHUNK) -> DataFrame:

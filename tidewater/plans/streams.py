@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import keyed
 from tidewater.plans.log import first_group
+from tidewater.plans.output import write_new_table
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import consume, log as log_streams, purchases as purchase_streams
@@ -51,20 +52,22 @@ def token_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_writes_stream_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both stores after the write log arrives as a stream."""
+    """Both stores after the write log arrives as a stream, written as a new table."""
     run = new_run_dir(spark, "store_writes_stream_apply")
     store_streams.start_store_writes(_stream(spark, tables_dir, "store_writes"), f"{run}/out", f"{run}/checkpoint")
     kv, hashes = store_streams.current_stores(
         spark, f"{run}/out", read_table(spark, tables_dir, "kv_entries"), read_table(spark, tables_dir, "hash_fields")
     )
-    return keyed.both_stores(kv, hashes)
+    write_new_table(keyed.both_stores(kv, hashes), f"{run}/stores", partition_by=["store"])
+    return spark.read.parquet(f"{run}/stores").select("store", "key", "field", "value")
 
 
 def cell_stream_put(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cell table after row mutations arrive as a stream."""
+    """The cell table after row mutations arrive as a stream, written as a new table."""
     run = new_run_dir(spark, "cell_stream_put")
     store_streams.start_cell_puts(_stream(spark, tables_dir, "cell_mutations"), f"{run}/out", f"{run}/checkpoint")
-    return store_streams.current_cells(spark, f"{run}/out", read_table(spark, tables_dir, "cell_store"))
+    write_new_table(store_streams.current_cells(spark, f"{run}/out", read_table(spark, tables_dir, "cell_store")), f"{run}/cells")
+    return spark.read.parquet(f"{run}/cells")
 
 
 def dedup_retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

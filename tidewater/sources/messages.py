@@ -8,6 +8,7 @@ the table paths need neither.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,13 +100,20 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
     return reader.load()
 
 
-def starting_offsets_json(positions: DataFrame) -> str:
+#: Kafka's number for the earliest offset of a partition.
+EARLIEST = -2
+
+
+def starting_offsets_json(positions: DataFrame, partitions: Mapping[str, int] | None = None) -> str:
     """Kafka's ``startingOffsets`` JSON from ``topic, partition, start_offset``.
 
+    Kafka wants every partition of the subscribed topics in it. ``partitions`` names each topic's
+    number of partitions; those without a position, such as empty ones, start at their earliest offset.
+
     This is the one place where positions go to the driver: one small number per log
     partition, which the connector needs as an option string.
     """
-    starts: dict[str, dict[str, int]] = {}
+    starts = {topic: {str(i): EARLIEST for i in range(n)} for topic, n in (partitions or {}).items()}
     for row in positions.select("topic", "partition", "start_offset").collect():
         starts.setdefault(row["topic"], {})[str(row["partition"])] = int(row["start_offset"])
     return json.dumps(starts, sort_keys=True)

@@ -10,7 +10,7 @@ and the same version. Empty micro-batches process and commit nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,13 +163,13 @@ def start_consumer(
     return run(writer, f"{run_dir}/checkpoint", trigger)
 
 
-def kafka_stream_from(spark: SparkSession, bootstrap_servers: str, topics: list[str], run_dir: str) -> DataFrame:
+def kafka_stream_from(spark: SparkSession, bootstrap_servers: str, partitions: Mapping[str, int], run_dir: str) -> DataFrame:
     """The Kafka stream for a consumer whose start positions are stored in ``run_dir`` by
     :func:`prepare_consumer`, starting each partition at its position so older messages
-    are not fetched at all. Pass it to :func:`start_consumer` as ``log_stream``; the
+    are not fetched at all. ``partitions`` names the topics with their numbers of partitions. Pass it to :func:`start_consumer` as ``log_stream``; the
     checkpoint governs restarts after that."""
     starts = spark.read.parquet(f"{run_dir}/starts")
-    return stream_kafka(spark, bootstrap_servers, topics, starting=starting_offsets_json(starts))
+    return stream_kafka(spark, bootstrap_servers, list(partitions), starting=starting_offsets_json(starts, partitions))
 
 
 def consumed(spark: SparkSession, run_dir: str, schema) -> DataFrame:

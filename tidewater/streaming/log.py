@@ -1,8 +1,7 @@
 """The message log as a stream: retry-copy removal, per-minute counts and an archive.
 
-* Retry copies: a stateful operator keyed by ``(topic, partition)`` keeps the last
-  message of every partition (offset, key and value) in the state store, so the first
-  message of the next micro-batch is judged against it.
+* Retry copies: messages are stored as they arrive, and each is judged against the one before it
+  in its partition when the result is read, so the order of arrival doesn't matter.
 * Minute counts: each micro-batch stores its counts per topic, minute and key; the
   current counts are their sum, so a late message still updates its window however late
   it is, without a state store that grows for ever.
@@ -12,83 +11,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.functions import epoch_bucket
 from tidewater.operators import log as log_ops
-from tidewater.streaming.runner import EpochTables, due, keep_all, run
+from tidewater.streaming.runner import EpochTables, due, run
 
 # Micro-batches between compactions of the outputs.
 COMPACT_EVERY = 100
 
-LAST_MESSAGE = "offset long, key binary, value binary"
-
-
-def _same(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Element-wise byte equality where null equals null."""
-    both_null = (a.isna() & b.isna()).to_numpy()
-    equal = a.to_numpy(dtype=object) == b.to_numpy(dtype=object)
-    return pd.Series(both_null | (equal & a.notna().to_numpy() & b.notna().to_numpy()), index=a.index)
-
-
-def _drop_copies(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Messages of one partition in one micro-batch, without retry copies.
-
-    The partition's messages of this micro-batch are ordered by offset; each is compared
-    with the message before it, the first one with the last message kept in state.
-    """
-    batch = pd.concat(list(frames), ignore_index=True).sort_values("offset", kind="stable").reset_index(drop=True)
-    prev_key = batch["key"].shift(1)
-    prev_value = batch["value"].shift(1)
-    has_prev = pd.Series(True, index=batch.index)
-    if state.exists:
-        _, last_key, last_value = state.get
-        prev_key.iloc[0] = last_key
-        prev_value.iloc[0] = last_value
-    else:
-        has_prev.iloc[0] = False
-    copy = has_prev & _same(batch["key"], prev_key) & _same(batch["value"], prev_value)
-    tail = batch.iloc[-1]
-    state.update((int(tail["offset"]), tail["key"], tail["value"]))
-    yield batch[~copy.to_numpy()]
-
-
-def start_dedup(
-    log: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = COMPACT_EVERY
-) -> StreamingQuery:
-    """Run the retry-copy filter over a streaming DataFrame of log rows.
+def start_dedup(log: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store a streaming DataFrame of log rows for :func:`deduplicated`.
 
-    Messages of a partition are assumed to arrive in offset order across micro-batches,
-    as a log delivers them; within a micro-batch they may come in any order.
+    Messages may arrive in any order. The file sink's commit log makes each count once.
     """
-    tables = EpochTables(out_dir)
-    kept = log.groupBy("topic", "partition").applyInPandasWithState(
-        _drop_copies,
-        outputStructType=log.schema,
-        stateStructType=LAST_MESSAGE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    schema = log.schema
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        tables.write(batch, "messages", epoch_id)
-        if due(epoch_id, compact_every):
-            tables.compact(batch.sparkSession, "messages", schema, keep_all)
-
-    return run(kept.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger)
+    return run(log.writeStream.format("parquet").option("path", f"{out_dir}/messages"), checkpoint, trigger)
 
 
 def deduplicated(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """Every message passed on so far."""
-    return EpochTables(out_dir).read(spark, "messages", schema).drop("epoch")
+    """Every message that arrived so far, without retry copies."""
+    return log_ops.without_retry_copies(spark.read.schema(schema).parquet(f"{out_dir}/messages"))
 
 
 KEY_COUNTS = StructType([

@@ -3,9 +3,10 @@
 Each micro-batch parses its lines, quarantines rejects with their reason, and stores one
 partial aggregate of the valid purchases keyed by the micro-batch: count and revenue per
 arrival batch, product and user. Per-product counts, distinct users and totals all come
-from it. An arrival batch can span micro-batches (late or bursty lines), so the
-summaries merge the partials of all micro-batches; the result is the same however the
-input was cut into micro-batches, and a replayed micro-batch overwrites its own partials.
+from it. An arrival batch can span micro-batches (late or bursty lines), so each micro-batch
+then writes a new summary of every arrival batch that it touched, from the partials of all
+micro-batches; the newest summary of a batch counts. The result is the same however the
+input was cut into micro-batches, and a replayed micro-batch overwrites its own output.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.operators import purchases as ops
-from tidewater.streaming.runner import EpochTables, due, foreach_epoch, keep_all, run
+from tidewater.streaming.runner import EpochTables, due, foreach_epoch, keep_all, latest_rows, run
 
 # Micro-batches between compactions of the partial tables.
 COMPACT_EVERY = 100
@@ -29,6 +30,13 @@ PARTIALS = StructType([
     StructField("rev", DoubleType()),
 ])
 PARTIAL_KEYS = ["batch_start", "product", "user"]
+SUMMARIES = StructType([
+    StructField("batch_start", TimestampType()),
+    StructField("num_purchases", LongType()),
+    StructField("unique_users", LongType()),
+    StructField("total_revenue", DoubleType()),
+    StructField("top_product", StringType()),
+])
 REJECTS = StructType([
     StructField("arrived_at", TimestampType()),
     StructField("value", StringType()),
@@ -40,10 +48,29 @@ def _fold(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PARTIAL_KEYS).agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
 
 
+def _newest(summaries: DataFrame) -> DataFrame:
+    return latest_rows(summaries, ["batch_start"], SUMMARIES.names[1:])
+
+
+def write_summaries(spark: SparkSession, epoch_id: int, tables: EpochTables) -> None:
+    """Write new summaries of the arrival batches that micro-batch ``epoch_id`` added purchases to.
+
+    Their time range reaches the scan of the partials as a pushed filter, so files of other times
+    are skipped.
+    """
+    touched = tables.read_epoch(spark, "partials", PARTIALS, epoch_id).select("batch_start").distinct()
+    first, last = touched.agg(F.unix_micros(F.min("batch_start")), F.unix_micros(F.max("batch_start"))).first()
+    partials = tables.read(spark, "partials", PARTIALS)
+    near = partials.where(F.col("batch_start").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    rows = near.join(touched, "batch_start", "left_semi")
+    tables.write(ops.summarize(rows, ["batch_start"], weight="n", revenue="rev"), "summaries", epoch_id)
+
+
 def compact_partials(spark: SparkSession, tables: EpochTables) -> None:
     """Fold the partials of all micro-batches so far into compacted tables."""
     tables.compact(spark, "partials", PARTIALS, _fold)
     tables.compact(spark, "rejects", REJECTS, keep_all)
+    tables.compact(spark, "summaries", SUMMARIES, _newest)
 
 
 def write_partials(
@@ -55,6 +82,7 @@ def write_partials(
     valid = ops.with_batch(ops.valid_purchases(parsed), seconds)
     partial = valid.groupBy(*PARTIAL_KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev"))
     tables.write(partial, "partials", epoch_id)
+    write_summaries(lines.sparkSession, epoch_id, tables)
     if due(epoch_id, compact_every):
         compact_partials(lines.sparkSession, tables)
 
@@ -74,10 +102,8 @@ def start_partials(
 
 
 def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per arrival batch: purchases, distinct users, revenue and top product, merged from
-    the partial counts of every micro-batch."""
-    partials = EpochTables(out_dir).read(spark, "partials", PARTIALS)
-    return ops.summarize(partials, ["batch_start"], weight="n", revenue="rev")
+    """Per arrival batch: purchases, distinct users, revenue and top product, as last written."""
+    return _newest(EpochTables(out_dir).read(spark, "summaries", SUMMARIES))
 
 
 def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:

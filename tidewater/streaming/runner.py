@@ -47,6 +47,10 @@ class EpochTables:
         """Write (or, on replay, rewrite) ``table``'s rows for micro-batch ``epoch_id``."""
         frame.write.mode("overwrite").parquet(f"{self.path(table)}/{EPOCH}={int(epoch_id)}")
 
+    def read_epoch(self, spark: SparkSession, table: str, schema: StructType, epoch_id: int) -> DataFrame:
+        """The rows that micro-batch ``epoch_id`` wrote to ``table``."""
+        return spark.read.schema(schema).parquet(f"{self.path(table)}/{EPOCH}={int(epoch_id)}")
+
     def _epochs(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         full = StructType(list(schema.fields) + [StructField(EPOCH, LongType())])
         try:

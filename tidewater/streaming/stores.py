@@ -6,8 +6,7 @@ keyed by the micro-batch. Because choosing a winner is associative and commutati
 stores at any point equal the base table merged with all deltas so far, whatever the
 arrival order or micro-batch sizes; a replayed micro-batch rewrites its own delta, and
 merging the same delta twice changes nothing. Every ``compact_every`` micro-batches the
-deltas so far are folded into one compacted delta; :func:`compact` writes a merged store
-as a new base table.
+new deltas are folded into one compacted delta.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from tidewater.operators import cells as cell_ops
 from tidewater.operators import keyed
-from tidewater.plans.output import write_new_table
 from tidewater.streaming.runner import EpochTables, due, foreach_epoch, run
 
 # Micro-batches between compactions of the deltas.
@@ -72,17 +70,13 @@ def current_stores(spark: SparkSession, out_dir: str, kv: DataFrame, hashes: Dat
     return new_kv, new_hash
 
 
-def _cell_winners(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*cell_ops.CELL_KEYS).agg(F.max("value").alias("value"))
-
-
 def write_cell_delta(
     mutations: DataFrame, epoch_id: int, tables: EpochTables, compact_every: int | None = COMPACT_EVERY
 ) -> None:
     """Store one micro-batch of row mutations as cells, one per cell key."""
-    tables.write(_cell_winners(cell_ops.mutation_cells(mutations)), "cells", epoch_id)
+    tables.write(cell_ops.greatest_cells(cell_ops.mutation_cells(mutations)), "cells", epoch_id)
     if due(epoch_id, compact_every):
-        tables.compact(mutations.sparkSession, "cells", CELL_DELTA, _cell_winners)
+        tables.compact(mutations.sparkSession, "cells", CELL_DELTA, cell_ops.greatest_cells)
 
 
 def start_cell_puts(
