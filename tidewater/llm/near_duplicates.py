@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components, connect
-from tidewater.llm.groups import pair_blocks, sketch_links, sorted_groups
+from tidewater.llm.groups import Links, pair_blocks, sketch_links, sorted_groups
 from tidewater.llm.sides import join_small
 from tidewater.llm.words import LOWER, mix, scan_words, shingles
 from tidewater.plans.output import materialize
@@ -49,17 +49,20 @@ def sketch(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def word_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text, as hashes."""
+    words, _, bounds = scan_words(texts, LOWER)
+    return [np.unique(shingles(words[a:b], min(size, b - a))) if b > a else words[:0] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+
+
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Each document's set: its size, a digest, the sketch's bands, two bits of each bin, and the sorted hashes."""
+    """Each document's set in short: its size, a digest, the sketch's bands and two bits of each bin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for i in range(0, whole.num_rows, 1000):
                 batch = whole.slice(i, 1000)
-                words, _, bounds = scan_words(batch.column(1), LOWER)
-                sets = []
-                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                    sets.append(np.unique(shingles(words[a:b], min(size, b - a))) if b > a else words[:0])
+                sets = word_sets(batch.column(1), size)
                 lengths = np.array(list(map(len, sets)))
                 full = np.flatnonzero(lengths)
                 bands = np.zeros((len(sets), BANDS), np.uint64)
@@ -77,13 +80,42 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
                     [
                         batch.column(0), pa.array(lengths, pa.int64()), *(pa.array(x.view(np.int64)) for x in np.array(digest, np.uint64).T.copy()),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))),
-                        pa.array([x.tobytes() for x in bits], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary()),
+                        pa.array([x.tobytes() for x in bits], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "digest", "digest2", "bands", "bits", "shingles"],
+                    ["doc_id", "n_shingles", "digest", "digest2", "bands", "bits"],
                 )
 
-    schema = "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>, bits binary, shingles binary"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    schema = "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>, bits binary"
+    return docs.mapInArrow(run, schema)
+
+
+def full_sets(docs: DataFrame, families: DataFrame, size: int) -> DataFrame:
+    """The whole sets of the documents in families, once for each block they are compared in: ``block, doc_id, shingles``.
+
+    Sets take more room than texts, so those of the few documents concerned are made anew, not stored for all.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for i in range(0, whole.num_rows, 1000):
+                batch = whole.slice(i, 1000)
+                sets = pa.array([x.tobytes() for x in word_sets(batch.column(1), size)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), sets], ["doc_id", "blocks", "shingles"])
+
+    blocks = pair_blocks(families).groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("block").alias("blocks"))
+    members = join_small(docs, blocks, "doc_id").select("doc_id", "text", "blocks")
+    sets = members.mapInArrow(run, "doc_id long, blocks array<long>, shingles binary")
+    return sets.select(F.explode("blocks").alias("block"), "doc_id", "shingles")
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of ``bucket, id`` whose bucket has others too."""
+
+    def every(group: Iterator[pa.RecordBatch]) -> Links:
+        for batch in group:
+            yield batch.column(0).to_numpy(), batch.column(1).to_numpy()
+
+    return sorted_groups(buckets, "bucket", every, "bucket long, id long")
 
 
 def _resemblance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -136,21 +168,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     id with the same set give one row; a null id is left alone (kept, with a null component).
     """
     spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = materialize(spark, shingle_sets(docs, size), "near_duplicates", "sets")
     real = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     key = ["n_shingles", "digest", "digest2"]
-    classes = materialize(spark, real.groupBy(*key).agg(F.min("doc_id").alias("first")), "near_duplicates", "classes")
-    firsts = classes.select(F.col("first").alias("doc_id"))
+    sketches = [F.any_value(x).alias(x) for x in ("bands", "bits")]  # equal sets have equal ones
+    classes = materialize(spark, real.groupBy(*key).agg(F.min("doc_id").alias("first"), *sketches), "near_duplicates", "classes")
 
-    banded = real.select("doc_id", "bands", "bits").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    buckets = banded.select(F.explode("bands").alias("bucket"), "doc_id", "bits")
+    # Most buckets hold one document, so sketches travel to the others only.
+    shared = shared_buckets(classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")))
+    buckets = shared.join(classes.select(F.col("first").alias("id"), "bits"), "id").select("bucket", "id", "bits")
     found = sketch_links(buckets, _resemblance, percent / 100 - ERROR, 0.98)
     families = materialize(spark, components(found), "near_duplicates", "families")
-    members = join_small(real.select("doc_id", "shingles"), pair_blocks(families).withColumnRenamed("id", "doc_id"), "doc_id")
-    linked = components(exact_links(members.select("block", "doc_id", "shingles"), percent))
+    linked = components(exact_links(full_sets(docs, families, size), percent))
 
     groups = materialize(spark, linked.withColumnRenamed("id", "first"), "near_duplicates", "groups")
-    ends = classes.join(groups, "first", "left").select(*key, F.coalesce("component_id", "first").alias("component_id"))
+    ends = classes.select(*key, "first").join(groups, "first", "left").select(*key, F.coalesce("component_id", "first").alias("component_id"))
     slim = sets.select("doc_id", *key).distinct()
     out = slim.join(ends, key, "left").withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     out = out.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
