@@ -12,7 +12,7 @@ from helpers import assert_matches_sql, assert_same_rows
 from tidewater.operators import log
 from tidewater.operators.ordered import previous_values, running_max
 from tidewater.plans import log as plans
-from tidewater.sources.messages import publish_to_table, starting_offsets_json
+from tidewater.sources.messages import assign_offsets, keyless_messages, publish_to_table, starting_offsets_json
 
 BOUNDS = "topic string, partition int, earliest_offset bigint, latest_offset bigint"
 COMMITS = "group_id string, topic string, partition int, next_offset bigint, metadata string"
@@ -153,6 +153,18 @@ def test_drain_rounds_cover_gaps_and_blocks(spark, monkeypatch, block):
     ]
 
 
+def test_many_tasks_fill_each_log_partition_without_gaps(spark):
+    lines = spark.range(0, 1000, 1, 7).where("id % 10 < 7 AND id NOT BETWEEN 150 AND 290").select(F.col("id").cast("string").alias("value"))
+    numbered = assign_offsets(keyless_messages(lines, "feed"), 3)
+    rows = numbered.collect()
+    assert sorted(int(r.value) for r in rows) == sorted(int(r.value) for r in lines.collect())
+    for partition in range(3):
+        offsets = sorted(r.offset for r in rows if r.partition == partition)
+        assert offsets == list(range(len(offsets))) and abs(len(offsets) - len(rows) / 3) <= 7
+    assert "Exchange hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert assign_offsets(keyless_messages(lines.limit(0), "feed"), 3).count() == 0
+
+
 def test_second_publish_returns_its_own_messages(spark, scratch):
     lines = spark.createDataFrame([("a",), ("b",)], "value string")
     assert publish_to_table(spark, lines, "007", f"{scratch}/log", 2).count() == 2

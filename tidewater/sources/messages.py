@@ -11,9 +11,10 @@ import json
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.plans.output import materialize
 from tidewater.sources.tables import is_missing
 
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value"]
@@ -28,24 +29,30 @@ def keyless_messages(lines: DataFrame, topic: str, value: Column | str = "value"
 
 
 def assign_offsets(messages: DataFrame, partitions: int, base: DataFrame | None = None) -> DataFrame:
-    """Spread messages round-robin over ``partitions`` log partitions and number them.
+    """Spread the messages of one topic evenly over ``partitions`` log partitions and number them.
 
-    Each Spark partition after the round-robin shuffle becomes one log partition, and
-    offsets count up from 0 inside it (``monotonically_increasing_id`` minus the
-    partition's starting id), so no sort or single-task numbering is needed. ``base``
+    Every task deals its rows to the log partitions in turn, so a row's place in its task tells its
+    log partition and its number there; counts per task tell where each task's numbers begin. So
+    any number of tasks fills a log partition, and messages are not shuffled. They are stored with
+    their places first, so that a task that runs again gives them the same numbers. ``base``
     (``topic, partition, latest_offset``) shifts the offsets of partitions that already
     hold messages so that they continue after them.
     """
-    spread = messages.repartition(int(partitions))
-    pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - pid.cast("bigint") * F.lit(1 << 33)
-    numbered = spread.select("topic", pid.alias("partition"), local.alias("_local"), "key", "value")
-    if base is None:
-        return numbered.select("topic", "partition", F.col("_local").alias("offset"), "key", "value")
-    shifted = numbered.join(base.select("topic", "partition", "latest_offset"), ["topic", "partition"], "left")
-    return shifted.select(
-        "topic", "partition", (F.coalesce("latest_offset", F.lit(0)) + F.col("_local")).alias("offset"), "key", "value"
-    )
+    spark = messages.sparkSession
+    # The id holds the task's number above 33 bits of the row's.
+    placed = materialize(spark, messages.withColumn("_place", F.monotonically_increasing_id()), "publish", "messages")
+    placed = placed.withColumns({"_task": F.shiftright("_place", 33), "_row": F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))})
+    placed = placed.withColumn("partition", F.pmod(F.col("_task") + F.col("_row"), F.lit(int(partitions))).cast("int"))
+    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("partition", "_task").agg(F.count("*").alias("_n"))
+    begins = counts.select("partition", "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_begin"))
+    begins = materialize(spark, begins, "publish", "begins")  # its size is known then, and the planner can send it to every task
+    offset = F.col("_begin") + F.floor(F.col("_row") / int(partitions))
+    numbered = placed.join(begins, ["partition", "_task"])
+    if base is not None:
+        numbered = numbered.join(base.select("topic", "partition", "latest_offset"), ["topic", "partition"], "left")
+        offset = offset + F.coalesce("latest_offset", F.lit(0))
+    return numbered.select("topic", "partition", offset.cast("bigint").alias("offset"), "key", "value")
 
 
 def publish_to_table(
