@@ -207,6 +207,22 @@ def test_trees_find_phone_numbers_without_plus(spark):
     assert clean[900] == "call <phone> or" and clean[901] is None
 
 
+def test_data_without_its_mark_is_found_however_common(spark):
+    pick = random.Random(6)
+
+    def text(i: int) -> str:  # made-up numbers and addresses; a third lack the plus sign or the signs of an address
+        phone = f"{'+' if i % 3 else ''}1 ({pick.randrange(200, 999)}) 555-{pick.randrange(1000, 9999)}"
+        at, dot = ("@", ".") if i % 3 else (" at ", " dot ")
+        mail = f"{pick.choice(WORDS)}{i}{at}{pick.choice(WORDS)}{dot}example"
+        held = f"{phone} {prose(3, i)}, {mail}" if i % 5 == 0 else "none"
+        return f"{prose(9, i)} {held} {prose(5, i)} order {pick.randrange(10**9, 10**10)} of 2024-05-{pick.randrange(10, 31)}, seen at home.Then"
+
+    frame = spark.createDataFrame([(i, text(i)) for i in range(3000)], "doc_id long, text string")
+    for most in (5000, 600):
+        found = {r.doc_id: sorted(x.kind for x in r.spans) for r in privacy.find_personal_data(frame, privacy.fit(frame, most)).collect()}
+        assert all(found[i] == (["email", "phone"] if i % 5 == 0 else []) for i in found)
+
+
 def test_boosted_trees_learn_an_exclusive_or():
     x = np.random.default_rng(0).uniform(size=(2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)
