@@ -23,9 +23,14 @@ def keep_trusted_style(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return join_small(docs, groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each group of near duplicates, the first one stored.
+
+    Document ids may be missing, repeated or shared by different texts, so rows get numbers of their own.
+    """
+    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "corpus_pipeline", "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    others = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    return join_small(rows, others, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

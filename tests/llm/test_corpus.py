@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewater.llm import mixing, near_duplicates, near_vectors, packing, privacy, quality, repetition, sharding, token_files, toxicity
 from tidewater.llm.boosting import BoostedTrees
 from tidewater.llm.encode import Encoder
@@ -138,6 +139,13 @@ def test_near_duplicates_equal_all_pairs(spark, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), group[i], group[i] == i) for i in texts} | {None: (1, None, True)}
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark, scratch):
+    a, b, c = (prose(80, i) for i in (1, 2, 3))
+    frame = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (2, c), (2, a), (3, c), (4, None)], "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, frame, scratch)
+    assert left.columns == frame.columns and Counter(r.text for r in left.collect()) == Counter([a, b, c, None])
+
+
 def test_near_vectors_equal_all_pairs(spark):
     random_state = np.random.default_rng(0)
     centres = random_state.normal(size=(20, 32))
