@@ -172,6 +172,14 @@ def test_quality_rejects_what_reads_unlike_trusted_text(spark, docs):
     assert quality.classify(docs, trusted.limit(0)).where("kept").count() > 80
 
 
+def test_quality_keeps_languages_with_few_trusted_texts(spark, docs):
+    greek = [(700 + i, "".join(chr(ord(c) + 848) if c > " " else c for c in prose(60, 700 + i)), "el", "a", 1) for i in range(20)]  # letters shifted into the Greek block
+    frame = docs.select(*DOCS.replace("long", "").replace("string", "").replace(" ", "").split(",")).union(spark.createDataFrame(greek, DOCS))
+    for ids in ("doc_id < 80", "doc_id < 80 OR doc_id IN (700, 701, 702)"):
+        judged = quality.classify(frame, frame.where(ids).select("doc_id"))
+        assert judged.where("lang = 'el' AND kept").count() == 20
+
+
 def test_toxicity_learns_held_out_texts(spark):
     pick = random.Random(2)
     texts = [(i, prose(60, i) + (pick.choice([" grumblefoot", " Zonkhead!"]) if i % 4 == 0 else "") + " end") for i in range(400)]  # invented insults

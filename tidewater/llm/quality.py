@@ -27,8 +27,10 @@ SHARD_ROWS = 2_000_000
 #: A language's limit is this quantile of its trusted texts' perplexity, times the slack. A text of n
 #: bytes may exceed it by a factor of exp(SHORT / n), as a few characters tell little.
 QUANTILE, SLACK, SHORT = 0.95, 1.2, 20
-#: Share of the trusted texts that sets the limits and isn't counted.
+#: One in so many trusted texts sets the limits and isn't counted; up to half, if a language has few.
 HELD_OUT = 5
+#: Such texts that a language needs for a limit, and below how many their spread widens it.
+LEAST_TEXTS, MANY_TEXTS = 5, 20
 
 
 def grams(data: np.ndarray, bounds: np.ndarray, at: int, to: int) -> np.ndarray:
@@ -158,23 +160,26 @@ def with_perplexity(docs: DataFrame, model: list) -> DataFrame:
 def classify(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, slack: float = SLACK, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Add ``perplexity, most`` (the language's limit) and ``kept`` to the documents.
 
-    ``trusted`` lists the ``doc_id`` of texts to learn from. Four fifths of them are counted; the
-    others set each language's limit. Languages without any (and a null ``lang``) take the limit of
-    all trusted texts together; without trusted texts all documents are kept. Documents without
-    text are rejected. Repeated rows get the same verdict. Columns named like the new ones are replaced.
+    ``trusted`` lists the ``doc_id`` of texts to learn from. Most of them are counted; the others
+    set each language's limit; a null ``lang`` counts as a language. Where they are too few for a
+    limit, the model can't tell good from bad, so all documents are kept. Documents without text are
+    rejected. Repeated rows get the same verdict. Columns named like the new ones are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("most", "kept")
     chosen = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct()
     texts = join_small(docs.select("doc_id", "lang", F.col("text").cast("string")), chosen, "doc_id")
-    tested = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    every = F.greatest(F.lit(2), F.least(F.lit(HELD_OUT), F.floor(F.count("*") / 10))).alias("_every")
+    shares = materialize(spark, texts.groupBy(F.col("lang").alias("_lang")).agg(every), "quality", "shares")
+    texts = texts.join(F.broadcast(shares), F.col("lang").eqNullSafe(F.col("_lang"))).drop("_lang")
+    tested = F.pmod(F.xxhash64("doc_id"), F.col("_every")) == 0
     model = [spark.sparkContext.broadcast(x) for x in shards(count_grams(texts.where(~tested)), shard_rows)]
     known = with_perplexity(texts.where(tested), model)
-    limits = known.cube("lang").agg(F.grouping("lang").alias("_all"), (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("most"))
-    limits = materialize(spark, limits, "quality", "limits")
-    overall = limits.where("_all = 1").select(F.max("most").alias("_overall"))
-    by_lang = limits.where("_all = 0 AND lang IS NOT NULL").select(F.col("lang").alias("_lang"), "most")
-    judged = with_perplexity(docs, model).join(by_lang, F.col("lang") == F.col("_lang"), "left").crossJoin(overall)
-    judged = judged.withColumn("most", F.coalesce("most", "_overall")).drop("_lang", "_overall")
+    size, log = F.count("perplexity"), F.log("perplexity")
+    usual = F.percentile_approx("perplexity", quantile, 10_000)
+    wide = F.when(size < MANY_TEXTS, F.exp(F.avg(log) + 3 * F.stddev(log)))
+    limits = known.groupBy(F.col("lang").alias("_lang")).agg(size.alias("_size"), (F.greatest(usual, wide) * slack).alias("most"))
+    limits = materialize(spark, limits.where(F.col("_size") >= LEAST_TEXTS).drop("_size"), "quality", "limits")
+    judged = with_perplexity(docs, model).join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
     within = F.log("perplexity") <= F.log("most") + SHORT / F.octet_length("text")
     return judged.withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(within, F.lit(True)))
