@@ -190,6 +190,16 @@ def test_toxicity_learns_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score(frame, toxicity.fit(frame, labels.limit(0))).collect())
 
 
+def test_toxicity_knows_every_word_of_its_labels(spark):
+    pick = random.Random(8)
+    insults = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(800)]  # invented insults
+    texts = [(i, f"{prose(20, i)} {insults[i // 2 % 800] if i % 2 else prose(1, i)} {prose(20, -i)}") for i in range(6400)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4800)], "doc_id long, label int")
+    got = toxicity.score(frame.where("doc_id >= 4800"), toxicity.fit(frame, labels)).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in got) >= 0.97 * len(got)
+
+
 def test_repetition_figures(spark):
     texts = ["", None, prose(80, 1), "one two three " * 30, "line one here\nline one here\n\nother\n", "aé #$ b c"]
     got = {r.doc_id: r for r in repetition.repetition(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}

@@ -16,10 +16,16 @@ from tidewater.plans.output import materialize
 
 #: Lengths of the n-grams, in bytes, and bits of the number that each is hashed to.
 LENGTHS, BITS = (4, 6), 20
-#: Documents that the model is fitted on at most, and n-grams that it uses.
+#: Documents that the model is fitted on at most, and n-grams whose weights are fitted one by one.
 MOST_DOCUMENTS, MOST_FEATURES = 20_000, 4096
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct numbers; for mostly distinct ones this is faster than hashing them."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])[: len(x)]]
+
+
 def features(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text as pairs of (text, feature), in order; of the chosen ones only, if given."""
     data, bounds = text_bytes(texts)
@@ -36,8 +42,8 @@ def features(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np.ndar
             if chosen is not None:
                 hit = chosen[feature]
                 starts, feature = starts[hit], feature[hit]
-            pairs.append(np.unique(text[starts] << BITS | feature))
-    pairs = np.unique(np.concatenate(pairs))
+            pairs.append(_distinct(text[starts] << BITS | feature))
+    pairs = _distinct(np.concatenate(pairs))
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
@@ -54,20 +60,30 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -500, 500)))
 
 
-def _logistic(text: np.ndarray, feature: np.ndarray, label: np.ndarray, scale: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on 0/1 features times their scale, by accelerated gradient steps."""
-    value, n = scale[feature], len(label)
-    weights, bias, ahead, ahead_bias = np.zeros(len(scale)), 0.0, np.zeros(len(scale)), 0.0
+def evidence(clean: np.ndarray, toxic: np.ndarray, clean_docs: int, toxic_docs: int) -> np.ndarray:
+    """How much more often n-grams occur in toxic documents, as a log ratio that fades where it may be chance."""
+    share = (toxic_docs + 1) / (clean_docs + toxic_docs + 2)
+    n = clean + toxic
+    ratio = np.log((toxic + share) / share) - np.log((clean + 1 - share) / (1 - share))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surprise = 2 * (np.where(toxic > 0, toxic * np.log(toxic / (n * share)), 0) + np.where(clean > 0, clean * np.log(clean / (n * (1 - share))), 0))
+    return ratio * np.clip(surprise / 9, 0, 1)
+
+
+def _logistic(text: np.ndarray, feature: np.ndarray, value: np.ndarray, label: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Logistic regression on sparse features of the given values, by accelerated gradient steps."""
+    n, size = len(label), int(feature.max(initial=-1)) + 1
+    weights, bias, ahead, ahead_bias = np.zeros(size), 0.0, np.zeros(size), 0.0
     rate = 4 / max(1.0, np.bincount(text, value**2, n).max() + 1)
     for step in range(steps):
         p = 1 / (1 + np.exp(-np.clip(np.bincount(text, value * ahead[feature], n) + ahead_bias, -500, 500)))
         error = p - label
-        new = ahead - rate * (np.bincount(feature, value * error[text], len(scale)) / n + penalty * ahead)
+        new = ahead - rate * (np.bincount(feature, value * error[text], size) / n + penalty * ahead)
         new_bias = ahead_bias - rate * error.mean()
         momentum = step / (step + 3)
         ahead, ahead_bias = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)
         weights, bias = new, new_bias
-    return weights * scale, float(bias)
+    return weights, float(bias)
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_documents: int = MOST_DOCUMENTS) -> Model:
@@ -75,50 +91,71 @@ def fit(docs: DataFrame, labels: DataFrame, most_documents: int = MOST_DOCUMENTS
 
     If there are more than ``most_documents`` labels, those with the least hashes of the id are used;
     null ids or labels are not. Without any toxic document every score is near 0.
+
+    The most telling n-grams get weights of their own. All others share one factor on their evidence,
+    fitted on the evidence that each half of the documents gives for the other, so that rare words have a say too.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
     known = known.orderBy(F.xxhash64("doc_id"), "label").limit(most_documents)
     rows = join_small(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), known, "doc_id")
-    rows = materialize(spark, rows.select("text", "label"), "toxicity", "training")
+    rows = materialize(spark, rows.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")), "toxicity", "training")
+
+    parts = ["clean0", "toxic0", "clean1", "toxic1"]  # by label and half
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 1 << BITS), np.int64)
+        totals = np.zeros((4, 1 << BITS), np.int64)
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                some = batch.slice(i, 500)
+            for start in range(0, batch.num_rows, 500):
+                some = batch.slice(start, 500)
                 text, feature = features(some.column(0))
-                toxic = some.column(1).to_numpy()[text]
-                for label in (0, 1):
-                    totals[label] += np.bincount(feature[toxic == label], minlength=1 << BITS)
+                group = (some.column(1).to_numpy() + 2 * some.column(2).to_numpy())[text]
+                for i in range(4):
+                    totals[i] += np.bincount(feature[group == i], minlength=1 << BITS)
         found = np.flatnonzero(totals.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[0, found]), pa.array(totals[1, found])], ["feature", "clean", "toxic"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(x[found]) for x in totals)], ["feature", *parts])
 
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    clean_docs, toxic_docs = sizes.get(0, 0), sizes.get(1, 0)
-    counts = rows.mapInArrow(count, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    sizes = {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
+    docs_by = np.array([[sizes.get((half, label), 0) for label in (0, 1)] for half in (0, 1)])
+    clean_docs, toxic_docs = docs_by.sum(0).tolist()
+    counts = rows.mapInArrow(count, ", ".join(f"{x} long" for x in ["feature", *parts])).groupBy("feature").agg(*(F.sum(x).alias(x) for x in parts))
+    counts = counts.withColumns({"clean": F.col("clean0") + F.col("clean1"), "toxic": F.col("toxic0") + F.col("toxic1")})
     ratio = F.log((F.col("toxic") + 1) / (toxic_docs + 2)) - F.log((F.col("clean") + 1) / (clean_docs + 2))
     weight = F.abs("ratio") * F.sqrt(F.least("toxic", F.lit(toxic_docs)) + F.col("clean") * toxic_docs / max(1, clean_docs))
-    best = counts.withColumn("ratio", ratio).orderBy(weight.desc(), "feature").limit(MOST_FEATURES).toPandas()
+    counts = materialize(spark, counts.withColumn("ratio", ratio).withColumn("weight", weight), "toxicity", "counts")
+    best = counts.orderBy(F.desc("weight"), "feature").limit(MOST_FEATURES).select("feature", "ratio").toPandas()
+    every = counts.select("feature", *parts).toPandas()
 
     scale = np.zeros(1 << BITS)
     scale[best["feature"].to_numpy(np.int64)] = best["ratio"]
     chosen = scale != 0
+    known = np.zeros((4, 1 << BITS))
+    known[:, every["feature"].to_numpy(np.int64)] = every[parts].to_numpy().T
+    rest = np.where(chosen, 0, evidence(known[0] + known[2], known[1] + known[3], clean_docs, toxic_docs))
+    other_half = [np.where(chosen, 0, evidence(*known[2 * i : 2 * i + 2], *docs_by[i])).astype(np.float32) for i in (1, 0)]
+    shared = spark.sparkContext.broadcast((chosen, np.stack(other_half)))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, feature = features(batch.column(0), chosen)
+            chosen, other_half = shared.value
+            text, feature = features(batch.column(0))
+            others = np.bincount(text, other_half[batch.column(2).to_numpy()[text], feature], batch.num_rows)
+            text, feature = text[chosen[feature]], feature[chosen[feature]]
             found = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32()), pa.array(feature, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(1), found], ["label", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), found, pa.array(others, pa.float64())], ["label", "features", "others"])
 
-    data = rows.mapInArrow(select, "label int, features array<int>").toPandas()
+    data = rows.mapInArrow(select, "label int, features array<int>, others double").toPandas()
     if not len(data):
         return Model(np.zeros(1 << BITS), 0.0)
     text = np.repeat(np.arange(len(data)), data["features"].map(len))
     feature = np.concatenate([np.zeros(0, np.int64), *data["features"]]).astype(np.int64)
     used, place = np.unique(feature, return_inverse=True)
-    weights = np.zeros(1 << BITS)
-    weights[used], bias = _logistic(text, place, data["label"].to_numpy(float), scale[used])
+    others = data["others"].to_numpy(float)
+    spread = max(1e-9, others.std())
+    text, place = np.concatenate([text, np.arange(len(data))]), np.concatenate([place, np.full(len(data), len(used))])
+    fitted, bias = _logistic(text, place, np.concatenate([scale[feature], others / spread]), data["label"].to_numpy(float))
+    weights = rest * max(0.0, fitted[-1]) / spread
+    weights[used] = fitted[:-1] * scale[used]
     return Model(weights, bias)
 
 
