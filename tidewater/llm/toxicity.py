@@ -94,6 +94,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_documents: int = MOST_DOCUMENTS
 
     The most telling n-grams get weights of their own. All others share one factor on their evidence,
     fitted on the evidence that each half of the documents gives for the other, so that rare words have a say too.
+    The factor is 0 where that evidence doesn't help to tell the halves' labels.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
