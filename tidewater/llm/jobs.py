@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, near_duplicates, near_vectors, packing, privacy, quality, repetition, sharding, token_files, toxicity
+from tidewater.llm import centroids, mixing, near_duplicates, near_vectors, packing, privacy, quality, repetition, secrets, sharding, token_files, toxicity
 from tidewater.sources.tables import read_table
 
 
@@ -54,13 +54,22 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the strict spans, and all spans."""
     docs = read_table(spark, tables_dir, "documents")
-    found = privacy.find_personal_data(docs, privacy.fit(docs))
+    return _span_report(privacy.find_personal_data(docs, privacy.fit(docs)), privacy.KINDS)
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of those in known formats, and all spans."""
+    return _span_report(secrets.find_secrets(read_table(spark, tables_dir, "documents")), secrets.KINDS[:3])
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts by kind and a digest of the spans in strict formats, and all spans as text."""
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
 
-    kinds = F.transform("strict", lambda x: x["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    strict = F.transform("strict", lambda x: x["kind"])
+    counts = [(F.size(strict) - F.size(F.array_remove(strict, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
@@ -72,3 +81,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more, and the one of each group to keep."""
     return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings grouped around 16 centroids after three rounds, with how tight each group is."""
+    return centroids.cluster(read_table(spark, tables_dir, "embeddings"))
