@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import centroids, mixing, near_duplicates, near_vectors, packing, privacy, quality, repetition, secrets, sharding, token_files, toxicity
+from tidewater.llm import centroids, mixing, near_duplicates, near_vectors, packing, phrases, privacy, quality, repetition, secrets, sharding, token_files, toxicity
 from tidewater.sources.tables import read_table
 
 
@@ -86,3 +86,8 @@ def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings grouped around 16 centroids after three rounds, with how tight each group is."""
     return centroids.cluster(read_table(spark, tables_dir, "embeddings"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.phrases(read_table(spark, tables_dir, "documents"))
