@@ -24,12 +24,15 @@ from tidewater.llm.words import mix
 from tidewater.plans.output import materialize
 
 BLOCK_BYTES = 8 << 20
-#: Side of a tile, and the pairs from which on it is counted by direct address.
-TILE, DENSE = 2048, 1 << 18
+#: Side of a tile, and the pairs from which on it is counted by direct address. Only tiles of the most
+#: frequent numbers get so many: the first ones in each direction are looked at.
+TILE, DENSE, COMMON = 2048, 1 << 18, 64
 #: Pairs that a task gathers before it counts them.
 GATHERED = 1 << 23
-#: Frequent pairs set bits in an array of this size (4 MB), so that blocks look up few others.
-FILTER_BITS = 25
+#: Frequent pairs set bits in an array of this size (16 MB), so that blocks look up few others.
+FILTER_BITS = 27
+#: Parts in which the best phrases of a language are sought first.
+PARTS = 64
 
 PIECE_END = np.zeros(256, bool)
 PIECE_END[list(b".,;:!?\n\v\f\r")] = True
@@ -49,7 +52,7 @@ def coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(SMALL[data[inside]])).dictionary_encode()
-    piece = np.cumsum(PIECE_END[data], dtype=np.int64)[starts]
+    piece = np.searchsorted(np.flatnonzero(PIECE_END[data]), starts)
     return words.dictionary, np.insert(words.indices.to_numpy(), np.flatnonzero(np.diff(piece)) + 1, -1)
 
 
@@ -96,19 +99,18 @@ def neighbours(codes: np.ndarray) -> np.ndarray:
 def tiled_counts(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs and how often each occurs."""
     first, second = pairs >> 32, pairs & 0xFFFFFFFF
-    tiles = (first // TILE) << 32 | second // TILE
-    near = (first < 64 * TILE) & (second < 64 * TILE)  # only tiles of frequent numbers fill up
-    sizes = np.bincount((first[near] // TILE) * 64 + second[near] // TILE, minlength=64 * 64)
+    common = (first < COMMON * TILE) & (second < COMMON * TILE)
+    tiles = np.where(common, first // TILE * COMMON + second // TILE, COMMON * COMMON).astype(np.int16)
+    del first, second, common
+    dense = np.flatnonzero(np.bincount(tiles, minlength=COMMON * COMMON)[: COMMON * COMMON] >= DENSE)
     found, counts = [], []
-    for tile in np.flatnonzero(sizes >= DENSE).tolist():
-        inside = tiles == ((tile // 64) << 32 | tile % 64)
-        cells = np.bincount((first[inside] % TILE) * TILE + second[inside] % TILE, minlength=TILE * TILE)
+    for tile in dense.tolist():
+        inside = pairs[tiles == tile]
+        cells = np.bincount((inside >> 32) % TILE * TILE + inside % TILE)
         seen = np.flatnonzero(cells)
-        found.append((tile // 64 * TILE + seen // TILE) << 32 | (tile % 64 * TILE + seen % TILE))
+        found.append((tile // COMMON * TILE + seen // TILE) << 32 | (tile % COMMON * TILE + seen % TILE))
         counts.append(cells[seen])
-        keep = ~inside
-        pairs, first, second, tiles = pairs[keep], first[keep], second[keep], tiles[keep]
-    pairs = np.sort(pairs)
+    pairs = np.sort(pairs[~np.isin(tiles, dense)])
     starts = np.flatnonzero(np.diff(pairs, prepend=-1))
     return np.concatenate([*found, pairs[starts]]), np.concatenate([*counts, np.diff(starts, append=len(pairs))])
 
@@ -179,16 +181,17 @@ def relabel(spark: SparkSession, blocks: DataFrame, meanings: DataFrame, pairs:
 
 
 def frequent_pairs_of(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``block, key, id``: the numbered pairs that each block holds."""
+    """``block, key, id``: the numbered pairs that each block holds next to others."""
     shared = blocks.sparkSession.sparkContext.broadcast(pair_filter(pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, codes in zip(*batch.columns, strict=True):
                 found = neighbours(np.frombuffer(codes.as_buffer(), "<i4"))
-                found = found[found >= 0]
                 place = slot(found)
-                found = np.unique(found[(shared.value[place >> 5] >> (place & 31).astype(np.uint32)) & np.uint32(1) > 0])
+                known = (found >= 0) & ((shared.value[place >> 5] >> (place & 31).astype(np.uint32)) & np.uint32(1) > 0)
+                beside = np.append(known[1:], False) | np.insert(known[:-1], 0, False)  # a pair alone makes no longer phrase
+                found = np.unique(found[known & beside])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block.as_py())), pa.array(found)], ["block", "key"])
 
     listed = blocks.select("block", "codes").mapInArrow(run, "block long, key long")
@@ -254,6 +257,8 @@ def phrases(docs: DataFrame, most_words: int = 3, least: int = 10, covered: int
     candidates = found[0]
     for other in found[1:]:
         candidates = candidates.unionByName(other)
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("n"), "phrase")
-    ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = candidates.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for within in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*within).orderBy(F.desc("cut.score"), F.desc("n"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.join(F.broadcast(sizes), "lang").select("lang", F.col("rank").cast("long"), "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("words").alias("n"), "cut.score")
