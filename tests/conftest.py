@@ -13,6 +13,7 @@ from tidewater.session import build_session
 PROJECT_TABLES = [
     "purchase_lines", "text_lines", "people", "tallies", "kv_entries", "hash_fields", "store_writes",
     "cell_store", "cell_mutations", "cell_requests", "message_log", "group_commits",
+    "log_partitions", "commit_writes",
 ]
 
 

@@ -157,3 +157,24 @@ def test_text_decode_matches_python_on_odd_rows(spark, odd, duck_odd):
 
     want = [(bytes(rk), bytes(f), bytes(q), ver, text(q, v)) for rk, f, q, ver, v in rows]
     assert_same_rows(plans.cell_text_decode(spark, odd).collect(), want)
+
+
+def test_cells_as_sql_table(spark, odd):
+    plans.cell_sql_table(spark, odd)
+    newest, rows = {}, set()
+    for r in spark.read.parquet(f"{odd}/cell_store.parquet").collect():
+        rows.add(bytes(r.row_key))
+        column = (bytes(r.row_key), bytes(r.family).decode("latin-1"), bytes(r.qualifier).decode("latin-1"))
+        newest[column] = max(newest.get(column, (-(1 << 63), b"")), (r.version, bytes(r.value)))
+
+    def read(row, family, qualifier, kind):
+        value = newest.get((row, family, qualifier), (0, None))[1]
+        if value is None or (kind == "integer" and len(value) != 8):
+            return None
+        return value.decode("utf-8", "replace") if kind == "text" else int.from_bytes(value, "big", signed=True)
+
+    want = [(row, *(read(row, *c) for c in plans.SQL_COLUMNS.values())) for row in rows]
+    assert_same_rows(spark.sql("SELECT * FROM cells_by_row").collect(), want)
+    few = spark.sql("SELECT f_counter FROM cells_by_row WHERE g_name IS NOT NULL")
+    at = list(plans.SQL_COLUMNS).index
+    assert_same_rows(few.collect(), [(r[1 + at("f_counter")],) for r in want if r[1 + at("g_name")] is not None])

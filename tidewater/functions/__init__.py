@@ -2,6 +2,7 @@
 so they stay inside whole-stage code generation."""
 
 from tidewater.functions.bytes import be_int64, utf8_text
+from tidewater.functions.json import typed_members
 from tidewater.functions.text import glob_regex, has_glob, split_fields
 from tidewater.functions.time import epoch_bucket, utc_day
 
@@ -11,6 +12,7 @@ __all__ = [
     "glob_regex",
     "has_glob",
     "split_fields",
+    "typed_members",
     "utc_day",
     "utf8_text",
 ]

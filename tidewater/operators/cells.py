@@ -7,6 +7,8 @@ a wide-column store returns cells, so sorting and ``max`` behave as the store do
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,24 @@ def latest_cells(cells: DataFrame, row_keys: DataFrame | None = None) -> DataFra
     )
 
 
+def relational(cells: DataFrame, columns: Mapping[str, tuple[str, str, str]]) -> DataFrame:
+    """One row per row key with its newest cells as typed columns.
+
+    ``columns`` maps a column's name to the family and qualifier of its cell and to ``text`` (UTF-8) or
+    ``integer`` (eight bytes, big-endian; null for any other length). Missing cells give null, other cells
+    are ignored. One aggregate that combines within tasks; only the newest version of a mapped cell
+    leaves a task.
+    """
+
+    def newest(family: str, qualifier: str) -> Column:
+        own = (F.col("family") == F.lit(bytearray(family.encode()))) & (F.col("qualifier") == F.lit(bytearray(qualifier.encode())))
+        return F.max(F.when(own, F.struct("version", "value")))["value"]
+
+    read = {"text": utf8_text, "integer": be_int64}
+    wide = cells.groupBy("row_key").agg(*[newest(family, qualifier).alias(name) for name, (family, qualifier, _) in columns.items()])
+    return wide.select("row_key", *[read[kind](F.col(f"`{name}`")).alias(name) for name, (_, _, kind) in columns.items()])
+
+
 def render_rows(latest: DataFrame) -> DataFrame:
     """One string per row: its latest cells' texts joined without a separator, in family
     then qualifier byte order, plus a status (``ok`` or ``bad_counter``).

@@ -14,8 +14,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import epoch_bucket, utc_day, utf8_text
-from tidewater.operators.ordered import CHUNK, DEFAULT_CHUNK, previous_values, running_max
+from tidewater.functions import epoch_bucket, typed_members, utc_day, utf8_text
+from tidewater.operators.ordered import CHUNK, DEFAULT_CHUNK, as_of, previous_values, running_max
 from tidewater.session import new_run_dir
 
 TP = ["topic", "partition"]
@@ -43,6 +43,46 @@ def decode_messages(
     return log.select("topic", "partition", "offset", key("key").alias("key"), value("value").alias("value"), "timestamp")
 
 
+def meter_reading(value: str) -> Column:
+    """The value decoder for meter readings: a JSON object with device, energy and sequence number."""
+    return typed_members(value, {"dev": "string", "kwh": "double", "seq": "bigint"})
+
+
+def ingest(
+    log: DataFrame, value: Callable[[str], Column] = meter_reading, key: Callable[[str], Column] = utf8_text
+) -> DataFrame:
+    """Messages as typed records: ``partition, offset, key, timestamp``, the fields that the decoder
+    ``value`` gives, and ``reject_reason``.
+
+    Decoders take a column's name. The one for values returns a struct, or null for bytes that it
+    rejects: such messages stay, with null fields and the reason ``bad_value``. A null value gives
+    ``deleted``. Works on a batch or a stream of log rows; :func:`quarantined` has the rejected bytes.
+    """
+    decoded = log.select("partition", "offset", key("key").alias("key"), "timestamp", value("value").alias("_record"), F.col("value").isNull().alias("_deleted"))
+    reason = F.when(F.col("_deleted"), F.lit("deleted")).when(F.col("_record").isNull(), F.lit("bad_value"))
+    return decoded.select("partition", "offset", "key", "timestamp", "_record.*", reason.alias("reject_reason"))
+
+
+def quarantined(log: DataFrame, value: Callable[[str], Column] = meter_reading) -> DataFrame:
+    """The messages that :func:`ingest` rejects, as they are, with the reason."""
+    reason = F.when(F.col("value").isNull(), F.lit("deleted")).when(value("value").isNull(), F.lit("bad_value"))
+    return log.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+
+
+def last_readings(alarms: DataFrame, readings: DataFrame, slot_seconds: int = 3600) -> DataFrame:
+    """Each alarm with the newest reading of its key that is stamped no later than the alarm.
+
+    Of readings with equal timestamps the one in the greatest partition counts, then the greatest offset."""
+    known = readings.where(F.col("value").isNotNull()).select(
+        "key", "timestamp", "partition", "offset",
+        F.col("timestamp").alias("reading_time"), F.col("partition").alias("reading_partition"),
+        F.col("offset").alias("reading_offset"), F.col("value").alias("reading_value"),
+    )
+    asked = alarms.select("partition", "offset", "key", "timestamp")
+    found = ["reading_time", "reading_partition", "reading_offset", "reading_value"]
+    return as_of(asked, known, "key", "timestamp", ["partition", "offset"], found, slot_seconds)
+
+
 def log_bounds(log: DataFrame, topics: Iterable[str] | None = None) -> DataFrame:
     """Per partition holding messages: the least offset and one past the greatest."""
     return only_topics(log, topics).groupBy(*TP).agg(
@@ -125,6 +165,43 @@ def resume_positions(
     )
 
 
+def subscription_bounds(log: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Bounds of every partition, also of those without messages, which begin and end at their
+    ``log_start``. ``partitions`` has ``topic, partition, log_start``; the log may hold further ones."""
+    held = log_bounds(log).select(*TP, "earliest_offset", "latest_offset", F.lit(None).cast("bigint").alias("log_start"))
+    named = partitions.select(*TP, F.lit(None).cast("bigint").alias("earliest_offset"), F.lit(None).cast("bigint").alias("latest_offset"), "log_start")
+    start = F.max("log_start")
+    return held.unionByName(named).groupBy(*TP).agg(
+        F.coalesce(F.max("earliest_offset"), start).alias("earliest_offset"),
+        F.coalesce(F.max("latest_offset"), start).alias("latest_offset"),
+    )
+
+
+def reader_offsets(starts: DataFrame) -> DataFrame:
+    """``group_id, starting_offsets``: each group's start offsets as the JSON text that a stream reader
+    takes, with every partition named. One row holds a number for each log partition."""
+    per_topic = starts.groupBy("group_id", "topic").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("partition").cast("string"), "start_offset"))).alias("offsets")
+    )
+    return per_topic.groupBy("group_id").agg(
+        F.to_json(F.map_from_entries(F.collect_list(F.struct("topic", "offsets")))).alias("starting_offsets")
+    )
+
+
+def apply_commits(commits: DataFrame, writes: DataFrame) -> DataFrame:
+    """The commit table after the commits that groups sent (``writes``, with a sequence number ``seq``).
+
+    Each position takes offset and metadata from its newest commit; between equal numbers the greater
+    offset wins, then the greater metadata, null being the least. A lower offset than before is stored
+    too, and null metadata clears the old. Positions that no commit names stay. One aggregate that
+    combines within tasks does it all, so a group that sends most commits doesn't load one task.
+    """
+    new = writes.select(*GTP, F.lit(1).alias("_new"), "seq", "next_offset", "metadata")
+    old = commits.select(*GTP, F.lit(0).alias("_new"), F.lit(None).cast("bigint").alias("seq"), "next_offset", "metadata")
+    newest = old.unionByName(new).groupBy(*GTP).agg(F.max(F.struct("_new", "seq", "next_offset", "metadata")).alias("_p"))
+    return newest.select(*GTP, "_p.next_offset", "_p.metadata")
+
+
 def end_offsets(batch: DataFrame) -> DataFrame:
     """One past the greatest offset of each partition in a consumed batch."""
     return batch.groupBy(*TP).agg((F.max("offset") + 1).alias("next_offset"))

@@ -120,3 +120,34 @@ def running_sums(frame: DataFrame, order: str, columns: Sequence[str], block: Co
         *frame.columns,
         *[(F.col(f"_in_{c}") + F.coalesce(F.col(f"_c_{c}"), F.lit(0))).alias(f"cum_{c}") for c in columns],
     )
+
+
+def as_of(
+    events: DataFrame, states: DataFrame, by: str, time: str, ties: Sequence[str], columns: Sequence[str], slot_seconds: int = 3600
+) -> DataFrame:
+    """Each event with ``columns`` of the newest state that has its key ``by`` and a ``time`` not after
+    the event's; among equal times the greatest ``ties`` win. They are null where there is none or the
+    key is null.
+
+    Events and states are sorted together, per key and slot of time, so they are shuffled once and never
+    paired. A key with a large share of all rows spreads over its slots. What a slot takes over from
+    earlier ones is a summary of one row per key and slot. ``columns`` must not be columns of ``events``.
+    """
+    ties, columns = list(ties), list(columns)
+    slot = F.floor(F.unix_micros(time) / F.lit(int(slot_seconds) * 1_000_000))
+    state = F.struct(F.col(time).alias("_at"), *[F.col(c).alias(f"_t_{c}") for c in ties], *columns)
+    known = states.where(F.col(by).isNotNull()).select(F.col(by).alias("_by"), slot.alias("_slot"), F.col(time).alias("_time"), state.alias("_state"))
+    # Events without a key meet nothing, so any slot will do: many of them spread over tasks.
+    apart = F.when(F.col(by).isNull(), F.pmod(F.xxhash64(*ties), F.lit(1024))).otherwise(slot)
+    asked = events.select(F.col(by).alias("_by"), apart.alias("_slot"), F.col(time).alias("_time"), F.struct("*").alias("_event"))
+    within = Window.partitionBy("_by", "_slot").orderBy(
+        "_time", F.col("_event").isNotNull(), *[F.col(f"_state._t_{c}") for c in ties]
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = known.unionByName(asked, allowMissingColumns=True)
+    scanned = met.withColumn("_last", F.last("_state", ignorenulls=True).over(within)).where(F.col("_event").isNotNull())
+    place = F.when(F.col("_state").isNotNull(), F.struct("_time", *[F.col(f"_state._t_{c}") for c in ties]))
+    per_slot = met.where(F.col("_by").isNotNull()).groupBy("_by", "_slot").agg(F.max_by("_state", place).alias("_newest"))
+    before = Window.partitionBy("_by").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slot.select("_by", "_slot", F.last("_newest", ignorenulls=True).over(before).alias("_carry"))
+    found = F.coalesce("_last", "_carry")
+    return scanned.join(carried, ["_by", "_slot"], "left").select("_event.*", *[found[c].alias(c) for c in columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import cells as ops
@@ -46,6 +48,25 @@ def cell_row_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.row_widths(read_table(spark, tables_dir, "cell_store"))
 
 
+#: Columns that the cell table has in SQL: family, qualifier and how to read the value.
+SQL_COLUMNS = {
+    "f_c1": ("f", "c1", "text"), "f_c2": ("f", "c2", "text"), "f_c10": ("f", "c10", "text"), "f_status": ("f", "status", "text"),
+    "f_counter": ("f", "counter", "integer"), "g_a": ("g", "a", "text"), "g_name": ("g", "name", "text"),
+    "g_counter": ("g", "counter", "integer"), "m_note": ("m", "note", "text"), "m_counter": ("m", "counter", "integer"),
+}
+
+
+def cell_sql_table(
+    spark: SparkSession, tables_dir: str, columns: Mapping[str, tuple[str, str, str]] = SQL_COLUMNS, name: str = "cells_by_row"
+) -> DataFrame:
+    """Make the cell table available to SQL as view ``name``, one row per row key with typed columns.
+
+    A query that names few columns aggregates only these: the others are pruned.
+    """
+    ops.relational(read_table(spark, tables_dir, "cell_store"), columns).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 # DuckDB: size of every stored row.
 CELL_ROW_WIDTHS_SQL = """
 SELECT row_key, count(*) AS versions, count(DISTINCT (family, qualifier)) AS columns,

@@ -7,11 +7,12 @@ so the jobs run on any log without hard-coded values.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import utf8_text
 from tidewater.operators import log as ops
 from tidewater.plans.output import write_new_table
 from tidewater.session import new_run_dir
@@ -75,6 +76,50 @@ def resume_positions(spark: SparkSession, tables_dir: str, reset: str = "largest
     return positions
 
 
+def subscription_start_offsets(
+    spark: SparkSession, tables_dir: str, reset: str = "largest", groups: Iterable[str] | None = None
+) -> DataFrame:
+    """Where each group starts in every partition, empty ones included (default: all groups with commits).
+
+    Also stores the start offsets as the groups' commits, and as the option text that a stream reader takes.
+    """
+    log, commits = _log(spark, tables_dir), _commits(spark, tables_dir)
+    named = commits if groups is None else spark.createDataFrame([(g,) for g in sorted(set(groups))], "group_id string")
+    bounds = ops.subscription_bounds(log, read_table(spark, tables_dir, "log_partitions"))
+    run = new_run_dir(spark, "subscription_start_offsets")
+    write_new_table(ops.resume_positions(bounds, commits, reset, groups=named), f"{run}/starts")
+    starts = spark.read.parquet(f"{run}/starts")
+    taken = starts.select("group_id", *ops.TP, F.col("start_offset").alias("next_offset"))
+    write_new_table(ops.store_positions(commits, F.col("group_id"), taken), f"{run}/commits")
+    write_new_table(ops.reader_offsets(starts), f"{run}/reader_options")
+    return starts
+
+
+def commit_writes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commit table after all commits that groups sent, written as a new table."""
+    path = f"{new_run_dir(spark, 'commit_writes_apply')}/commits"
+    write_new_table(ops.apply_commits(_commits(spark, tables_dir), read_table(spark, tables_dir, "commit_writes")), path)
+    return spark.read.parquet(path)
+
+
+def meter_readings_ingest(
+    spark: SparkSession, tables_dir: str, value: Callable[[str], Column] = ops.meter_reading, key: Callable[[str], Column] = utf8_text
+) -> DataFrame:
+    """The meter readings as typed records, with the reason where a message doesn't decode.
+
+    Rejected messages are also written as they are to a quarantine table.
+    """
+    readings = ops.only_topics(_log(spark, tables_dir), ["meter.readings"])
+    write_new_table(ops.quarantined(readings, value), f"{new_run_dir(spark, 'meter_readings_ingest')}/quarantine")
+    return ops.ingest(readings, value, key)
+
+
+def alarm_last_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device alarm with the device's newest meter reading at that time."""
+    log = _log(spark, tables_dir)
+    return ops.last_readings(ops.only_topics(log, ["meter.alarms"]), ops.only_topics(log, ["meter.readings"]))
+
+
 def commit_offsets(
     spark: SparkSession, tables_dir: str, group: str | None = None, start=None, end=None, metadata: str | None = None
 ) -> DataFrame:
@@ -266,3 +311,38 @@ SELECT topic, to_timestamp((epoch_us("timestamp") // 60000000) * 60) AS window_s
        count(*) AS messages, count(DISTINCT key) AS keys
 FROM message_log GROUP BY 1, 2
 """
+
+# DuckDB: the newest reading of its key at the time of each alarm.
+ALARM_LAST_READING_SQL = """
+SELECT a.partition, a."offset", a.key, a.timestamp, r.timestamp AS reading_time, r.partition AS reading_partition,
+       r."offset" AS reading_offset, r.value AS reading_value
+FROM (SELECT * FROM message_log WHERE topic = 'meter.alarms') a
+LEFT JOIN (SELECT * FROM message_log WHERE topic = 'meter.readings' AND value IS NOT NULL) r
+  ON a.key = r.key AND r.timestamp <= a.timestamp
+QUALIFY row_number() OVER (PARTITION BY a.partition, a."offset" ORDER BY r.timestamp DESC, r.partition DESC, r."offset" DESC) = 1
+"""
+
+# DuckDB: the commit table after all commits that groups sent.
+COMMIT_WRITES_APPLY_SQL = """
+SELECT group_id, topic, partition, next_offset, metadata FROM (
+  SELECT *, 1 AS new FROM commit_writes
+  UNION ALL BY NAME SELECT *, 0 AS new FROM group_commits)
+QUALIFY row_number() OVER (PARTITION BY group_id, topic, partition
+  ORDER BY new DESC, seq DESC, next_offset DESC, metadata DESC NULLS LAST) = 1
+"""
+
+# DuckDB: start offsets of every group in every partition, empty ones included.
+SUBSCRIPTION_START_OFFSETS_SQL = f"""
+WITH held AS ({_BOUNDS}),
+bounds AS (
+  SELECT topic, partition, coalesce(earliest_offset, log_start) AS earliest_offset, coalesce(latest_offset, log_start) AS latest_offset
+  FROM held FULL JOIN log_partitions USING (topic, partition)),
+grid AS (
+  SELECT g.group_id, b.*, c.next_offset FROM (SELECT DISTINCT group_id FROM group_commits) g CROSS JOIN bounds b
+  LEFT JOIN group_commits c ON c.group_id = g.group_id AND c.topic = b.topic AND c.partition = b.partition),
+known AS (SELECT *, count(next_offset) OVER t = count(*) OVER t AS complete FROM grid WINDOW t AS (PARTITION BY group_id, topic))
+SELECT group_id, topic, partition,
+       CASE WHEN complete THEN greatest(next_offset, earliest_offset) ELSE latest_offset END AS start_offset,
+       CASE WHEN NOT complete THEN 'reset_latest' WHEN next_offset < earliest_offset THEN 'raised_to_earliest' ELSE 'committed' END AS reason
+FROM known
+"""
