@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import keyed
-from tidewater.plans.log import first_group
+from tidewater.plans.log import COMMIT_WRITES_APPLY_SQL, first_group
 from tidewater.plans.output import write_new_table
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table, stream_table
-from tidewater.streaming import consume, log as log_streams, purchases as purchase_streams
+from tidewater.streaming import consume, log as log_streams, partitions, purchases as purchase_streams
 from tidewater.streaming import stores as store_streams, tokens as token_streams
 
 # Input files per micro-batch when a table is stored as many files: bounds the work (and
@@ -78,6 +78,23 @@ def dedup_retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_streams.deduplicated(spark, f"{run}/out", log.schema)
 
 
+def late_message_stream(spark: SparkSession, tables_dir: str, threshold_seconds: float = 60.0) -> DataFrame:
+    """Messages stamped more than the threshold before earlier ones of their partition, as the log streams in."""
+    run = new_run_dir(spark, "late_message_stream")
+    partitions.start_late_messages(_stream(spark, tables_dir, "message_log"), f"{run}/out", f"{run}/checkpoint", threshold_seconds)
+    return partitions.late_messages(spark, f"{run}/out")
+
+
+def consumer_lag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag and unread messages of each group, updated as messages and commits stream in."""
+    run = new_run_dir(spark, "consumer_lag_stream")
+    partitions.start_lag_report(
+        _stream(spark, tables_dir, "message_log"), _stream(spark, tables_dir, "commit_writes"),
+        read_table(spark, tables_dir, "group_commits"), f"{run}/out", f"{run}/checkpoint",
+    )
+    return partitions.lag_report(spark, f"{run}/out")
+
+
 def topic_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and distinct keys per topic and minute, updated as the log streams in."""
     run = new_run_dir(spark, "topic_minute_counts")
@@ -176,3 +193,19 @@ SELECT round, topic, partition, from_offset, until_offset,
            AND m."offset" >= w.from_offset AND m."offset" < w.until_offset) AS messages
 FROM w
 """
+
+# DuckDB: messages stamped over a minute before the newest one at lower offsets.
+LATE_MESSAGE_STREAM_SQL = """
+WITH m AS (SELECT topic, partition, "offset", timestamp, max(timestamp) OVER (PARTITION BY topic, partition
+  ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM message_log)
+SELECT *, (epoch_us(newest_before) - epoch_us(timestamp)) / 1000000.0 AS lateness_seconds FROM m
+WHERE epoch_us(newest_before) - epoch_us(timestamp) > 60000000
+"""
+
+# DuckDB: lag of every position after all commits.
+CONSUMER_LAG_STREAM_SQL = f"""
+WITH c AS ({COMMIT_WRITES_APPLY_SQL})
+SELECT group_id, topic, partition, next_offset, min("offset") AS earliest_offset, max("offset") + 1 AS latest_offset,
+       greatest(max("offset") + 1 - greatest(next_offset, min("offset")), 0) AS lag, count(*) FILTER ("offset" >= next_offset) AS pending_messages
+FROM c JOIN message_log USING (topic, partition) GROUP BY group_id, topic, partition, next_offset
+"""

@@ -145,6 +145,26 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None)
     return query
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_stateful(results: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the rows that a stateful processor emits to a Parquet table in ``out_dir``.
+
+    State and progress are in the checkpoint, and the file sink's commit log counts each row once, so a
+    restarted stream neither loses nor repeats rows. Stateful processors need the RocksDB state store,
+    which is set for this stream only.
+    """
+    conf = results.sparkSession.conf
+    before = conf.get(STATE_PROVIDER)
+    conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        return run(results.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, trigger)
+    finally:
+        conf.set(STATE_PROVIDER, before)
+
+
 def foreach_epoch(handler: Callable[[DataFrame, int], None], persist: bool = True) -> Callable[[DataFrame, int], None]:
     """Wrap a micro-batch handler so that a batch feeding several writes is read once."""
 
