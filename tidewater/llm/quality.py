@@ -22,6 +22,8 @@ from tidewater.llm.words import slices, text_bytes
 from tidewater.plans.output import materialize
 
 ORDER = 5
+#: Every count leaves at least so much to shorter n-grams, so nothing is ever impossible.
+LEAST_TAKEN = 0.05
 #: Counts in a shard (some 50 MB in each task that holds it).
 SHARD_ROWS = 2_000_000
 #: A language's limit is this quantile of its trusted texts' perplexity, times the slack. A text of n
@@ -81,7 +83,7 @@ def discounts(counts: DataFrame) -> np.ndarray:
         n = [few.get((order, i), 0) for i in range(1, 5)]
         if all(n):
             y = n[0] / (n[0] + 2 * n[1])
-            out[order, 1:] = [min(i + 1.0, max(0.0, i + 1 - (i + 2) * y * n[i + 1] / n[i])) for i in range(3)]
+            out[order, 1:] = [min(i + 1.0, max(LEAST_TAKEN, i + 1 - (i + 2) * y * n[i + 1] / n[i])) for i in range(3)]
     return out
 
 
@@ -126,7 +128,7 @@ def shards(counts: DataFrame, shard_rows: int = SHARD_ROWS) -> Iterator[Shard]:
     for i in np.unique(group):
         own = np.flatnonzero(group == i)
         rows = longer.where(F.col("before").between(int(own[0]), int(own[-1]))).drop("before").union(counts.where("order = 1"))
-        yield Shard(rows.toPandas(), taken, group == i)
+        yield Shard(rows.toArrow().to_pandas(), taken, group == i)
 
 
 def with_perplexity(docs: DataFrame, model: list) -> DataFrame:
