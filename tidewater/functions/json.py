@@ -26,10 +26,13 @@ def typed_members(data: Column | str, members: Mapping[str, str]) -> Column:
     fields = ", ".join(f"`{name}` variant" for name in members)
     listed = F.concat(F.lit("["), text, F.lit(',{"/length":'), F.octet_length(text).cast("string"), F.lit("}]"))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(listed, f"array<struct<{fields}, `/length` variant>>", options)
-    found, end = F.get(items, F.lit(0)), F.get(items, F.lit(1))
-    whole = (F.size(items) == 2) & F.try_variant_get(end["/length"], "$", "int").eqNullSafe(F.octet_length(text))
-    for name, kind in members.items():
-        whole = whole & F.coalesce(F.schema_of_variant(found[name]).rlike(ACCEPTED[kind]), F.lit(False))
-    values = [F.try_variant_get(found[name], "$", kind).alias(name) for name, kind in members.items()]
-    return F.when(whole, F.struct(*values))
+    parsed = F.from_json(listed, f"array<struct<{fields}, `/length` variant>>", options)
+
+    def checked(items: Column) -> Column:
+        found, end = F.get(items, F.lit(0)), F.get(items, F.lit(1))
+        whole = (F.size(items) == 2) & F.try_variant_get(end["/length"], "$", "int").eqNullSafe(F.octet_length(text))
+        for name, kind in members.items():
+            whole = whole & F.coalesce(F.schema_of_variant(found[name]).rlike(ACCEPTED[kind]), F.lit(False))
+        return F.when(whole, F.struct(*[F.try_variant_get(found[name], "$", kind).alias(name) for name, kind in members.items()]))
+
+    return F.get(F.transform(F.array(parsed), checked), F.lit(0))  # so the text is parsed once, however often it is looked at
