@@ -7,14 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows
+from helpers import assert_matches_sql, assert_same_rows
 from tidewater.operators import cells, keyed, log, purchases, tokens
+from tidewater.plans.streams import LOG_HISTORY_TO_CELLS_SQL
 from tidewater.streaming import consume
 from tidewater.streaming import log as log_streams
 from tidewater.streaming import purchases as purchase_streams
 from tidewater.streaming import stores as store_streams
 from tidewater.streaming import tokens as token_streams
-from tidewater.streaming.runner import EpochTables
+from tidewater.streaming.runner import write_batch, written
 
 
 def add_files(frame, folder, parts):
@@ -26,37 +27,55 @@ def watch(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
 
 
-def test_purchase_stream_restart_equals_batch(spark, odd, scratch):
+def test_purchase_streams_restarted_equal_batch(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/purchase_lines.parquet")
-    watched = f"{scratch}/in"
-    early = lines.where(F.col("arrived_at") < F.lit("2026-03-03 00:00:00").cast("timestamp"))
-    late = lines.where(~(F.col("arrived_at") < F.lit("2026-03-03 00:00:00").cast("timestamp")))
-    add_files(early, watched, 3)
-    purchase_streams.start_partials(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=2)
-    add_files(late, watched, 2)
-    purchase_streams.start_partials(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=2)
-    assert EpochTables(f"{scratch}/out").compaction_mark(spark, "partials") == 3
-    valid = purchases.with_batch(purchases.valid_purchases(purchases.parse_purchases(lines)))
-    assert_same_rows(
-        purchase_streams.batch_summaries(spark, f"{scratch}/out").collect(),
-        purchases.summarize(valid, ["batch_start"]).collect(),
-    )
-    assert_same_rows(
-        purchase_streams.running_totals(spark, f"{scratch}/out").collect(),
-        purchases.running_totals(valid).collect(),
-    )
-    rejected = purchases.rejected_lines(purchases.parse_purchases(lines, keep=("value",)))
-    assert_same_rows(purchase_streams.quarantine(spark, f"{scratch}/out").collect(), rejected.collect())
+    half = F.lit("2026-03-03 00:00:00").cast("timestamp")
+    for part in (lines.where(F.col("arrived_at") >= half), lines.where(F.col("arrived_at") < half)):  # the later half first
+        add_files(part, f"{scratch}/in", 2)
+        for start, name in ((purchase_streams.start_summaries, "sums"), (purchase_streams.start_totals, "totals"), (purchase_streams.start_quarantine, "bad")):
+            start(watch(spark, f"{scratch}/in", lines.schema), f"{scratch}/{name}", f"{scratch}/{name}_ck")
+    parsed = purchases.parse_purchases(lines, keep=("value",))
+    valid = purchases.with_batch(purchases.valid_purchases(parsed))
+    assert_same_rows(purchase_streams.batch_summaries(spark, f"{scratch}/sums").collect(), purchases.summarize(valid, ["batch_start"]).collect())
+    assert_same_rows(purchase_streams.running_totals(spark, f"{scratch}/totals").collect(), purchases.running_totals(valid).collect())
+    assert_same_rows(purchase_streams.quarantine(spark, f"{scratch}/bad").collect(), purchases.rejected_lines(parsed).collect())
+
+
+def test_late_purchase_changes_only_its_own_summary(spark, scratch):
+    def arrive(*rows):
+        frame = spark.createDataFrame(list(rows), "s int, value string").select(F.timestamp_seconds("s").alias("arrived_at"), "value")
+        add_files(frame, f"{scratch}/in", 1)
+        purchase_streams.start_summaries(watch(spark, f"{scratch}/in", frame.schema), f"{scratch}/out", f"{scratch}/ck")
+        return spark.read.parquet(f"{scratch}/out").count()
+
+    assert [arrive((0, "ann,pen,1"), (3, "bob,pen,2"), (25, "ann,ink,5")), arrive((9, "ann,cup,4")), arrive((40, "no purchase"))] == [2, 3, 3]
+    now = purchase_streams.batch_summaries(spark, f"{scratch}/out").withColumn("batch_start", F.unix_timestamp("batch_start"))
+    assert sorted(tuple(r) for r in now.collect()) == [(0, 3, 2, 7.0, "pen"), (20, 1, 1, 5.0, "ink")]
+
+
+def test_messages_stored_as_cells(spark, odd, duck_odd, scratch):
+    data, store = (spark.read.parquet(f"{odd}/{x}.parquet") for x in ("message_log", "cell_store"))
+    for part in split_by_offset(data, [300, 900]):
+        add_files(part, f"{scratch}/in", 1)
+        store_streams.start_message_cells(watch(spark, f"{scratch}/in", data.schema), f"{scratch}/out", f"{scratch}/ck")
+    assert_matches_sql(store_streams.current_cells(spark, f"{scratch}/out", store), duck_odd, LOG_HISTORY_TO_CELLS_SQL)
+
+
+def test_a_replayed_batch_replaces_its_rows(spark, scratch):
+    assert written(spark, f"{scratch}/t", "n long").isEmpty()
+    for batch, n in ((0, 5), (1, 3), (1, 2)):
+        write_batch(spark.range(n).toDF("n"), f"{scratch}/t", batch)
+    assert written(spark, f"{scratch}/t", "n long").groupBy("batch").count().orderBy("batch").collect() == [(0, 5), (1, 2)]
 
 
 def test_token_stream_counts_each_line_once(spark, sf001, scratch):
     lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
     watched = f"{scratch}/in"
     add_files(lines.where("line_no % 2 = 0"), watched, 2)
-    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
+    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck")
     add_files(lines.where("line_no % 2 = 1"), watched, 2)
-    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
-    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck", compact_every=3)
+    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck")
+    token_streams.start_token_counts(watch(spark, watched, lines.schema), f"{scratch}/out", f"{scratch}/ck")
     assert_same_rows(token_streams.current_counts(spark, f"{scratch}/out").collect(), tokens.token_count(lines).collect())
 
 
@@ -65,7 +84,7 @@ def test_store_and_cell_streams_equal_one_off_merge(spark, odd, scratch):
     kv = spark.read.parquet(f"{odd}/kv_entries.parquet")
     hashes = spark.read.parquet(f"{odd}/hash_fields.parquet")
     add_files(writes, f"{scratch}/w", 4)
-    store_streams.start_store_writes(watch(spark, f"{scratch}/w", writes.schema), f"{scratch}/wo", f"{scratch}/wck", compact_every=3)
+    store_streams.start_store_writes(watch(spark, f"{scratch}/w", writes.schema), f"{scratch}/wo", f"{scratch}/wck")
     new_kv, new_hash = store_streams.current_stores(spark, f"{scratch}/wo", kv, hashes)
     want_kv, want_hash = keyed.apply_write_log(kv, hashes, writes)
     assert_same_rows(new_kv.collect(), want_kv.collect())
@@ -74,7 +93,7 @@ def test_store_and_cell_streams_equal_one_off_merge(spark, odd, scratch):
     muts = spark.read.parquet(f"{odd}/cell_mutations.parquet")
     base = spark.read.parquet(f"{odd}/cell_store.parquet")
     add_files(muts, f"{scratch}/m", 3)
-    store_streams.start_cell_puts(watch(spark, f"{scratch}/m", muts.schema), f"{scratch}/mo", f"{scratch}/mck", compact_every=2)
+    store_streams.start_cell_puts(watch(spark, f"{scratch}/m", muts.schema), f"{scratch}/mo", f"{scratch}/mck")
     assert_same_rows(
         store_streams.current_cells(spark, f"{scratch}/mo", base).collect(), cells.bulk_put(base, muts).collect()
     )
@@ -104,27 +123,11 @@ def test_dedup_stream_takes_files_in_any_order(spark, odd, scratch):
     )
 
 
-def test_late_purchase_changes_only_its_own_summary(spark, scratch):
-    def lines(*rows):
-        frame = spark.createDataFrame(list(rows), "s int, value string")
-        return frame.select(F.timestamp_seconds("s").alias("arrived_at"), "value")
-
-    tables = EpochTables(scratch)
-    purchase_streams.write_partials(lines((0, "ann,pen,1"), (3, "bob,pen,2"), (25, "ann,ink,5")), 0, tables)
-    for _ in range(2):  # the second time as a replay
-        purchase_streams.write_partials(lines((9, "ann,cup,4")), 1, tables)
-    purchase_streams.write_partials(lines((40, "no purchase")), 2, tables)
-    written = tables.read(spark, "summaries", purchase_streams.SUMMARIES).select("epoch", F.unix_timestamp("batch_start").alias("at"))
-    assert sorted(tuple(r) for r in written.collect()) == [(0, 0), (0, 20), (1, 0)]
-    now = purchase_streams.batch_summaries(spark, scratch).withColumn("batch_start", F.unix_timestamp("batch_start"))
-    assert sorted(tuple(r) for r in now.collect()) == [(0, 3, 2, 7.0, "pen"), (20, 1, 1, 5.0, "ink")]
-
-
 def test_minute_counts_and_archive(spark, odd, scratch):
     data = spark.read.parquet(f"{odd}/message_log.parquet")
     watched = f"{scratch}/in"
     add_files(data, watched, 3)
-    log_streams.start_minute_counts(watch(spark, watched, data.schema), f"{scratch}/mc", f"{scratch}/mck", compact_every=2)
+    log_streams.start_minute_counts(watch(spark, watched, data.schema), f"{scratch}/mc", f"{scratch}/mck")
     assert_same_rows(log_streams.minute_counts(spark, f"{scratch}/mc").collect(), log.minute_counts(data).collect())
     log_streams.start_archive(watch(spark, watched, data.schema), f"{scratch}/arch", f"{scratch}/ack")
     log_streams.start_archive(watch(spark, watched, data.schema), f"{scratch}/arch", f"{scratch}/ack")
@@ -162,7 +165,7 @@ def test_consumer_survives_a_failed_batch(spark, odd, scratch):
     schema = expected.schema
     got = consume.consumed(spark, run, schema)
     assert_same_rows(got.collect(), expected.collect())
-    final = consume.CommitStore(spark, f"{run}/commits").read()
+    final = consume.committed(spark, run, commits, group)
     mine = {(r.topic, r.partition): r.next_offset for r in final.where(F.col("group_id") == group).collect()}
     latest = {(r.topic, r.partition): r.latest_offset for r in log.log_bounds(data).collect()}
     start = {(r.topic, r.partition): r.start_offset for r in starts.collect()}
@@ -180,10 +183,9 @@ def test_backlog_drain_resumes_after_last_round(spark, odd, scratch):
     rounds = consume.drain_backlog(spark, data, commits, group, run, m=300)
     again = consume.drain_backlog(spark, data, commits, group, run, m=300)
     assert_same_rows(rounds.collect(), again.collect())
-    store = consume.CommitStore(spark, f"{run}/commits")
     last = rounds.agg(F.max("round")).first()[0]
-    assert store.latest_version() == last + 1
-    final = {(r.topic, r.partition): r.next_offset for r in store.read().where(F.col("group_id") == group).collect()}
+    assert written(spark, f"{run}/commits", consume.ENDS).agg(F.max("batch")).first()[0] == last
+    final = {(r.topic, r.partition): r.next_offset for r in consume.committed(spark, run, commits, group).where(F.col("group_id") == group).collect()}
     ends = rounds.groupBy("topic", "partition").agg(F.max("until_offset").alias("u")).collect()
     for r in ends:
         assert final[(r.topic, r.partition)] == r.u
@@ -191,7 +193,7 @@ def test_backlog_drain_resumes_after_last_round(spark, odd, scratch):
     starts = consume.start_positions(data, commits, group, None, "smallest")
     pending = data.join(starts, log.TP).where(F.col("offset") >= F.col("start_offset")).groupBy(*log.TP).count()
     assert_same_rows(per_round.collect(), pending.collect())
-    processed = spark.read.parquet(f"{run}/output").select("round", "topic", "partition", "offset")
+    processed = spark.read.parquet(f"{run}/output").select("batch", "topic", "partition", "offset")
     expected = (
         data.join(starts, log.TP).where(F.col("offset") >= F.col("start_offset"))
         .select(F.floor((F.col("offset") - F.col("start_offset")) / 300).cast("int").alias("round"),
@@ -200,21 +202,6 @@ def test_backlog_drain_resumes_after_last_round(spark, odd, scratch):
     assert_same_rows(processed.collect(), expected.collect())
 
 
-def test_interrupted_compaction_loses_nothing_and_rewrites_nothing(spark, scratch):
-    tables, rows = EpochTables(scratch), lambda *x: spark.createDataFrame([(i,) for i in x], "n bigint")
-    schema = rows(1).schema
-    for epoch in range(3):
-        tables.write(rows(epoch, 10 + epoch), "t", epoch)
-    rows(0).write.parquet(f"{scratch}/t_compacted/upto=2")  # what a stopped compaction left
-    assert sorted(r.n for r in tables.read(spark, "t", schema).collect()) == [0, 1, 2, 10, 11, 12]
-    assert tables.compact(spark, "t", schema, lambda x: x) == 2
-    tables.write(rows(3), "t", 3)
-    tables.write(rows(4), "t", 4)
-    assert tables.compact(spark, "t", schema, lambda x: x) == 4
-    assert sorted(r.n for r in tables.read(spark, "t", schema).collect()) == [0, 1, 2, 3, 4, 10, 11, 12]
-    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/t_compacted/upto=4").collect()) == [3, 4]
-
-
 def test_consumer_takes_new_partitions_and_never_moves_back(spark, scratch):
     def messages(*places):
         rows = [("t", p, o, None, b"x", 0) for p, o in places]
@@ -227,18 +214,10 @@ def test_consumer_takes_new_partitions_and_never_moves_back(spark, scratch):
         add_files(part, watched, 1)
         log_table = messages((0, 2), (0, 3), (0, 4), (0, 5))
         consume.start_consumer(spark, watch(spark, watched, first.schema), log_table, commits, "g", run, reset="smallest")
-    final = consume.CommitStore(spark, f"{run}/commits").read()
+    final = consume.committed(spark, run, commits, "g")
     assert {(r.partition, r.next_offset) for r in final.collect()} == {(0, 6), (1, 9)}
 
 
-def test_partly_written_commit_version_does_not_count(spark, scratch):
-    store = consume.CommitStore(spark, f"{scratch}/commits")
-    commits = spark.createDataFrame([("g", "t", 0, 5, None)], "group_id string, topic string, partition int, next_offset bigint, metadata string")
-    store.write(commits, 0)
-    commits.limit(0).write.parquet(f"{scratch}/commits/v=1")
-    assert consume.CommitStore(spark, f"{scratch}/commits").latest_version() == 0
-
-
 def test_archive_keeps_topic_names_of_digits(spark, scratch):
     rows = spark.createDataFrame([("007", 0, 1, None, b"x", 0)], "topic string, partition int, offset bigint, key binary, value binary, s int")
     rows = rows.withColumn("timestamp", F.timestamp_seconds("s")).drop("s")

@@ -20,6 +20,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "purchase_reject_summary": purchases.purchase_reject_summary,
     "purchase_repeat_deliveries": purchases.purchase_repeat_deliveries,
     "purchase_user_sessions": purchases.purchase_user_sessions,
+    "products_bought_together": purchases.products_bought_together,
     "purchase_daily_summary": purchases.purchase_daily_summary,
     "purchase_batch_summary": purchases.purchase_batch_summary,
     "product_popularity_ranking": purchases.product_popularity_ranking,
@@ -53,6 +54,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "log_pending": log.log_pending,
     "resume_positions": log.resume_positions,
     "commit_offsets": log.commit_offsets,
+    "commit_writes_apply": log.commit_writes_apply,
+    "subscription_start_offsets": log.subscription_start_offsets,
+    "meter_readings_ingest": log.meter_readings_ingest,
+    "alarm_last_reading": log.alarm_last_reading,
     "consumer_lag_report": log.consumer_lag_report,
     "log_compacted_view": log.log_compacted_view,
     "retry_duplicates": log.retry_duplicates,
@@ -69,6 +74,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cell_stream_put": streams.cell_stream_put,
     "dedup_retried_messages": streams.dedup_retried_messages,
     "topic_minute_counts": streams.topic_minute_counts,
+    "late_message_stream": streams.late_message_stream,
+    "consumer_lag_stream": streams.consumer_lag_stream,
+    "log_history_to_cells": streams.log_history_to_cells,
     "log_archive": streams.log_archive,
     "resumable_consume_commit": streams.resumable_consume_commit,
     "backlog_drain_batches": streams.backlog_drain_batches,

@@ -122,6 +122,15 @@ def mutation_cells(mutations: DataFrame) -> DataFrame:
     return mutations.select("row_key", "version", F.inline("cells")).select(*CELL_COLUMNS)
 
 
+def message_cells(log: DataFrame, family: str = "f") -> DataFrame:
+    """Messages as cells: the key is the row, the topic the qualifier and the timestamp, in whole
+    milliseconds rounded down, the version. Messages without key or value write nothing."""
+    return log.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        F.col("key").alias("row_key"), F.lit(bytearray(family.encode())).alias("family"), F.encode("topic", "UTF-8").alias("qualifier"),
+        F.floor(F.unix_micros("timestamp") / F.lit(1000)).alias("version"), "value",
+    )
+
+
 def put_cells(store: DataFrame, new_cells: DataFrame) -> DataFrame:
     """``store`` plus ``new_cells``; of cells sharing all four keys the greatest value
     (unsigned byte order) is kept. Applying the same cells again changes nothing. ``store`` holds

@@ -227,14 +227,6 @@ def commit_batch(commits: DataFrame, batch: DataFrame, group: str, metadata: str
     return store_positions(commits, group, end_offsets(batch), metadata)
 
 
-def advance(commits: DataFrame, batch: DataFrame, group: str) -> DataFrame:
-    """:func:`commit_batch` for a running consumer: a batch of older offsets than a partition's
-    stored position, as files out of order bring, leaves that position where it is."""
-    stored = commits.where(F.col("group_id") == group).select(*TP, F.col("next_offset").alias("_stored"))
-    ends = end_offsets(batch).join(stored, TP, "left").where("_stored IS NULL OR next_offset > _stored")
-    return store_positions(commits, group, ends.drop("_stored"))
-
-
 def lag_report(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Per position in an existing partition: bounds, lag and unread message count.
 

@@ -32,7 +32,9 @@ def purchase_stream_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 10-second arrival batch of the feed, read as a stream: purchases, distinct
     users, revenue and top product."""
     run = new_run_dir(spark, "purchase_stream_summary")
-    purchase_streams.start_partials(_stream(spark, tables_dir, "purchase_lines"), f"{run}/out", f"{run}/checkpoint")
+    lines = _stream(spark, tables_dir, "purchase_lines")
+    purchase_streams.start_quarantine(lines, f"{run}/quarantine", f"{run}/quarantine_checkpoint")
+    purchase_streams.start_summaries(lines, f"{run}/out", f"{run}/checkpoint")
     return purchase_streams.batch_summaries(spark, f"{run}/out")
 
 
@@ -40,7 +42,7 @@ def purchase_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running purchases, distinct users and revenue after each 10-second batch of the
     feed, read as a stream."""
     run = new_run_dir(spark, "purchase_running_totals")
-    purchase_streams.start_partials(_stream(spark, tables_dir, "purchase_lines"), f"{run}/out", f"{run}/checkpoint")
+    purchase_streams.start_totals(_stream(spark, tables_dir, "purchase_lines"), f"{run}/out", f"{run}/checkpoint")
     return purchase_streams.running_totals(spark, f"{run}/out")
 
 
@@ -70,6 +72,14 @@ def cell_stream_put(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/cells")
 
 
+def log_history_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cell table after the message log arrives as a stream, each message a cell version of its key's row."""
+    run = new_run_dir(spark, "log_history_to_cells")
+    store_streams.start_message_cells(_stream(spark, tables_dir, "message_log"), f"{run}/out", f"{run}/checkpoint")
+    write_new_table(store_streams.current_cells(spark, f"{run}/out", read_table(spark, tables_dir, "cell_store")), f"{run}/cells")
+    return spark.read.parquet(f"{run}/cells")
+
+
 def dedup_retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log streamed onward without producer-retry copies."""
     run = new_run_dir(spark, "dedup_retried_messages")
@@ -209,3 +219,11 @@ SELECT group_id, topic, partition, next_offset, min("offset") AS earliest_offset
        greatest(max("offset") + 1 - greatest(next_offset, min("offset")), 0) AS lag, count(*) FILTER ("offset" >= next_offset) AS pending_messages
 FROM c JOIN message_log USING (topic, partition) GROUP BY group_id, topic, partition, next_offset
 """
+
+# DuckDB: the cell table with each message as a cell version.
+LOG_HISTORY_TO_CELLS_SQL = """
+WITH c AS (
+  SELECT row_key, family, qualifier, version, value FROM cell_store UNION ALL
+  SELECT key, 'f'::BLOB, encode(topic), CAST(floor(epoch_us(timestamp) / 1000) AS BIGINT), value FROM message_log WHERE key IS NOT NULL AND value IS NOT NULL)
+SELECT row_key, family, qualifier, version, max(value) AS value FROM c GROUP BY 1, 2, 3, 4
+"""

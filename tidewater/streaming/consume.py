@@ -1,11 +1,9 @@
 """Consuming a message log for a consumer group from its stored positions.
 
-The commit table is kept as numbered versions under the run folder (``commits/v=<n>``);
-the newest version is the group's current positions. Start positions are resolved once
-and stored as version 0. Every non-empty micro-batch is processed first (its rows are
-written keyed by the micro-batch) and only then are its end offsets committed as the
-next version, so delivery is at-least-once and a replayed batch rewrites the same output
-and the same version. Empty micro-batches process and commit nothing.
+Start positions are resolved once and stored. Every non-empty micro-batch is processed first and only
+then are its end offsets committed, so delivery is at-least-once; both are written per micro-batch,
+and a replayed one replaces what it wrote before. Empty micro-batches process and commit nothing. A
+commit stores only the positions that it changes.
 """
 
 from __future__ import annotations
@@ -14,59 +12,15 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import log as ops
 from tidewater.plans.output import write_new_table
 from tidewater.sources.messages import starting_offsets_json, stream_kafka
-from tidewater.sources.tables import is_missing
-from tidewater.streaming.runner import EpochTables, run
+from tidewater.streaming.runner import BATCH, run, write_batch, written
 
-VERSION = "v"
-
-
-class CommitStore:
-    """Versioned commit tables in a folder, one sub-folder per version.
-
-    A version counts once it is complete: a row in ``<root>_done``, written after it, says so.
-    The complete versions are listed once; after that the store keeps track of the
-    versions it writes, and a version is read straight from its own folder, so the cost of
-    a commit does not grow with the number of earlier commits.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._known: set[int] | None = None
-
-    def _versions(self) -> set[int]:
-        if self._known is None:
-            try:
-                rows = self.spark.read.schema(f"{VERSION} bigint").parquet(f"{self.root}_done").distinct().collect()
-                self._known = {int(r[0]) for r in rows}
-            except AnalysisException as err:
-                if not is_missing(err):
-                    raise
-                self._known = set()
-        return self._known
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        """The newest stored version, or the newest one below ``below``."""
-        candidates = [v for v in self._versions() if below is None or v < below]
-        return max(candidates) if candidates else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The commit table at ``version`` (default: the newest)."""
-        v = self.latest_version() if version is None else version
-        return self.spark.read.parquet(f"{self.root}/{VERSION}={int(v)}").select(*ops.COMMIT_COLUMNS)
-
-    def write(self, commits: DataFrame, version: int) -> None:
-        write_new_table(commits.select(*ops.COMMIT_COLUMNS), f"{self.root}/{VERSION}={int(version)}")
-        if int(version) not in self._versions():
-            done = self.spark.createDataFrame([(int(version),)], f"{VERSION} bigint").coalesce(1)
-            done.write.mode("append").parquet(f"{self.root}_done")
-            self._versions().add(int(version))
+STARTS = "topic string, partition int, start_offset long"
+ENDS = "topic string, partition int, next_offset long"
 
 
 def start_positions(
@@ -80,36 +34,6 @@ def start_positions(
     return positions.select(*ops.TP, "start_offset")
 
 
-def process_and_commit(
-    batch: DataFrame,
-    epoch_id: int,
-    starts: DataFrame,
-    group: str,
-    tables: EpochTables,
-    store: CommitStore,
-    handler: Callable[[DataFrame], DataFrame],
-) -> None:
-    """One micro-batch: keep messages at or past the start, skip if none, process, then
-    commit one past the greatest offset processed so far of each partition in the batch.
-
-    A partition without a stored start is one that appeared later; it is read from its beginning.
-    """
-    known = batch.join(starts, ops.TP, "left")
-    rows = known.where(F.col("offset") >= F.coalesce("start_offset", F.lit(0))).drop("start_offset")
-    rows = rows.persist()
-    try:
-        if rows.isEmpty():
-            return
-        tables.write(handler(rows), "out", epoch_id)
-        # Micro-batch e commits version e + 1 on top of the newest version below it
-        # (version 0 holds the resolved start positions), so a replay rewrites the same
-        # version from the same base.
-        previous = store.read(store.latest_version(below=epoch_id + 1))
-        store.write(ops.advance(previous, rows, group), epoch_id + 1)
-    finally:
-        rows.unpersist()
-
-
 def decoded_rows(rows: DataFrame) -> DataFrame:
     """The default processing: the messages with key and value decoded as UTF-8."""
     return ops.decode_messages(rows).select("topic", "partition", "offset", "key", "value")
@@ -124,14 +48,38 @@ def prepare_consumer(
     topics: Iterable[str] | None = None,
     reset: str = "largest",
 ) -> DataFrame:
-    """Resolve ``group``'s start positions and store them as commit version 0, once per
-    ``run_dir``; later calls return the stored positions unchanged."""
-    store = CommitStore(spark, f"{run_dir}/commits")
-    if store.latest_version() is None:
-        write_new_table(start_positions(log_table, commits, group, topics, reset), f"{run_dir}/starts")
-        starts = spark.read.parquet(f"{run_dir}/starts")
-        store.write(ops.store_positions(commits, group, starts.withColumnRenamed("start_offset", "next_offset")), 0)
-    return spark.read.parquet(f"{run_dir}/starts")
+    """Resolve ``group``'s start positions and store them, once per ``run_dir``; later calls return them
+    unchanged. They are one row per log partition in one file, which is there as a whole or not at all."""
+    if written(spark, f"{run_dir}/starts", STARTS).isEmpty():
+        write_batch(start_positions(log_table, commits, group, topics, reset).coalesce(1), f"{run_dir}/starts", 0)
+    return written(spark, f"{run_dir}/starts", STARTS).drop(BATCH)
+
+
+def committed(spark: SparkSession, run_dir: str, commits: DataFrame, group: str) -> DataFrame:
+    """The commit table ``commits`` with the positions that the consumer of ``run_dir`` has reached.
+
+    Positions never move back, even if files bring older offsets after newer ones.
+    """
+    starts = written(spark, f"{run_dir}/starts", STARTS).select(*ops.TP, F.col("start_offset").alias("next_offset"))
+    ends = written(spark, f"{run_dir}/commits", ENDS).select(*ops.TP, "next_offset")
+    reached = starts.unionByName(ends).groupBy(*ops.TP).agg(F.max("next_offset").alias("next_offset"))
+    return ops.store_positions(commits, group, reached)
+
+
+def process_and_commit(batch: DataFrame, batch_id: int, starts: DataFrame, run_dir: str, handler: Callable[[DataFrame], DataFrame]) -> None:
+    """One micro-batch: keep messages at or past the start, skip if none, process, then commit one past the
+    greatest offset of each partition.
+
+    A partition without a stored start is one that appeared later; it is read from its beginning.
+    """
+    known = batch.join(starts, ops.TP, "left")
+    rows = known.where(F.col("offset") >= F.coalesce("start_offset", F.lit(0))).drop("start_offset").persist()
+    try:
+        if not rows.isEmpty():
+            write_batch(handler(rows), f"{run_dir}/output", batch_id)
+            write_batch(ops.end_offsets(rows).coalesce(1), f"{run_dir}/commits", batch_id)
+    finally:
+        rows.unpersist()
 
 
 def start_consumer(
@@ -154,12 +102,8 @@ def start_consumer(
     positions and the checkpoint are reused, so nothing is lost or read twice.
     """
     starts = prepare_consumer(spark, log_table, commits, group, run_dir, topics, reset)
-    store = CommitStore(spark, f"{run_dir}/commits")
     stream = ops.only_topics(log_stream, topics)
-    tables = EpochTables(f"{run_dir}/output")
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, epoch_id: process_and_commit(batch, epoch_id, starts, group, tables, store, handler)
-    )
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: process_and_commit(batch, batch_id, starts, run_dir, handler))
     return run(writer, f"{run_dir}/checkpoint", trigger)
 
 
@@ -168,13 +112,13 @@ def kafka_stream_from(spark: SparkSession, bootstrap_servers: str, partitions: M
     :func:`prepare_consumer`, starting each partition at its position so older messages
     are not fetched at all. ``partitions`` names the topics with their numbers of partitions. Pass it to :func:`start_consumer` as ``log_stream``; the
     checkpoint governs restarts after that."""
-    starts = spark.read.parquet(f"{run_dir}/starts")
+    starts = written(spark, f"{run_dir}/starts", STARTS)
     return stream_kafka(spark, bootstrap_servers, list(partitions), starting=starting_offsets_json(starts, partitions))
 
 
 def consumed(spark: SparkSession, run_dir: str, schema) -> DataFrame:
     """Everything processed so far."""
-    return EpochTables(f"{run_dir}/output").read(spark, "out", schema).drop("epoch")
+    return written(spark, f"{run_dir}/output", schema).drop(BATCH)
 
 
 ROUNDS_PER_BLOCK = 256
@@ -192,18 +136,15 @@ def drain_backlog(
     """Read ``group``'s backlog in rounds of at most ``m`` offsets per partition,
     committing each round's end offsets after processing it, and return the rounds.
 
-    The rounds start from the group's positions resolved with reset ``smallest``. They
-    are planned once: the rounds table, the start positions (commit version 0) and the
-    backlog itself, every unread message tagged with its round and written in folders of
-    ``ROUNDS_PER_BLOCK`` rounds. Each round then reads only its folder, so the log is
-    scanned once however many rounds there are, and a rerun with the same ``run_dir``
-    resumes after the last committed round.
+    The rounds start from the group's positions resolved with reset ``smallest``. They are planned
+    before the first one: the rounds table, and the backlog itself, every unread message tagged with its
+    round and written in folders of ``ROUNDS_PER_BLOCK`` rounds. Each round then reads only its folder and
+    stores only the positions that it moves, so the log is scanned once however many rounds there are. A
+    rerun with the same ``run_dir`` resumes after the last committed round.
     """
-    store = CommitStore(spark, f"{run_dir}/commits")
-    if store.latest_version() is None:
-        starts = start_positions(log, commits, group, None, "smallest")
-        write_new_table(starts, f"{run_dir}/starts")
-        starts = spark.read.parquet(f"{run_dir}/starts")
+    starts = prepare_consumer(spark, log, commits, group, run_dir, reset="smallest")
+    last = written(spark, f"{run_dir}/commits", ENDS).agg(F.max(BATCH)).first()[0]
+    if last is None:
         write_new_table(ops.drain_rounds(log, starts, m), f"{run_dir}/rounds")
         m_lit = F.lit(int(m)).cast("bigint")
         unread = log.join(starts, ops.TP, "inner").where(F.col("offset") >= F.col("start_offset"))
@@ -211,15 +152,12 @@ def drain_backlog(
             "round", F.floor((F.col("offset") - F.col("start_offset")) / m_lit).cast("int")
         ).withColumn("block", F.floor(F.col("round") / F.lit(ROUNDS_PER_BLOCK)).cast("int"))
         write_new_table(tagged.drop("start_offset"), f"{run_dir}/backlog", partition_by=["block"])
-        store.write(ops.store_positions(commits, group, starts.withColumnRenamed("start_offset", "next_offset")), 0)
     rounds = spark.read.parquet(f"{run_dir}/rounds")
     backlog = spark.read.parquet(f"{run_dir}/backlog")
-    last = rounds.agg(F.max("round")).first()[0]
-    done = store.latest_version()
-    for r in range(done, (last if last is not None else -1) + 1):
-        block = r // ROUNDS_PER_BLOCK
-        messages = backlog.where((F.col("block") == block) & (F.col("round") == r)).drop("block", "round")
-        write_new_table(handler(messages), f"{run_dir}/output/round={r}")
+    end = rounds.agg(F.max("round")).first()[0]
+    for r in range(0 if last is None else last + 1, (end if end is not None else -1) + 1):
+        messages = backlog.where((F.col("block") == r // ROUNDS_PER_BLOCK) & (F.col("round") == r)).drop("block", "round")
+        write_batch(handler(messages), f"{run_dir}/output", r)
         ends = rounds.where(F.col("round") == r).select(*ops.TP, F.col("until_offset").alias("next_offset"))
-        store.write(ops.store_positions(store.read(r), group, ends), r + 1)
+        write_batch(ends.coalesce(1), f"{run_dir}/commits", r)
     return rounds

@@ -2,9 +2,8 @@
 
 * Retry copies: messages are stored as they arrive, and each is judged against the one before it
   in its partition when the result is read, so the order of arrival doesn't matter.
-* Minute counts: each micro-batch stores its counts per topic, minute and key; the
-  current counts are their sum, so a late message still updates its window however late
-  it is, without a state store that grows for ever.
+* Minute counts: counts per topic, minute and key are stored as they come and added up when read,
+  so a late message still counts in its window however late it is.
 * Archive: the file sink, partitioned by topic and UTC day of message time; its commit
   log makes every message appear exactly once across restarts.
 """
@@ -14,21 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tidewater.functions import epoch_bucket
 from tidewater.operators import log as log_ops
-from tidewater.streaming.runner import EpochTables, due, run
+from tidewater.streaming.runner import append, combined, run
 
-# Micro-batches between compactions of the outputs.
-COMPACT_EVERY = 100
 
 def start_dedup(log: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Store a streaming DataFrame of log rows for :func:`deduplicated`.
 
     Messages may arrive in any order. The file sink's commit log makes each count once.
     """
-    return run(log.writeStream.format("parquet").option("path", f"{out_dir}/messages"), checkpoint, trigger)
+    return append(log, f"{out_dir}/messages", checkpoint, trigger)
 
 
 def deduplicated(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
@@ -36,50 +33,24 @@ def deduplicated(spark: SparkSession, out_dir: str, schema: StructType) -> DataF
     return log_ops.without_retry_copies(spark.read.schema(schema).parquet(f"{out_dir}/messages"))
 
 
-KEY_COUNTS = StructType([
-    StructField("topic", StringType()),
-    StructField("window_start", TimestampType()),
-    StructField("key", BinaryType()),
-    StructField("n", LongType()),
-])
-
-
-def _sum_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("topic", "window_start", "key").agg(F.sum("n").alias("n"))
+KEY_COUNTS = "topic string, window_start timestamp, key binary, n long"
 
 
 def start_minute_counts(
-    log: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    seconds: int = 60,
-    trigger: dict | None = None,
-    compact_every: int | None = COMPACT_EVERY,
+    log: DataFrame, out_dir: str, checkpoint: str, seconds: int = 60, trigger: dict | None = None
 ) -> StreamingQuery:
     """Run per-topic, per-window message counts by key over a streaming DataFrame of log rows.
 
-    No message may be dropped for lateness, so there is no watermark and the counts of a
-    window never become final. Rather than keep every (topic, window, key) count in the
-    state store for ever, each micro-batch writes its own counts (keyless messages under a
-    null key) and compaction folds them; the current counts are their sum. Distinct keys
-    stay exact, and a late message simply adds to its window.
+    Messages count however late they are, so no window ever becomes final. What is stored are counts
+    that add up, per topic, window and key (keyless messages under a null key).
     """
-    tables = EpochTables(out_dir)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.groupBy("topic", epoch_bucket("timestamp", seconds).alias("window_start"), "key").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        tables.write(counts, "counts", epoch_id)
-        if due(epoch_id, compact_every):
-            tables.compact(batch.sparkSession, "counts", KEY_COUNTS, _sum_counts)
-
-    return run(log.writeStream.foreachBatch(handle), checkpoint, trigger)
+    one = log.select("topic", epoch_bucket("timestamp", seconds).alias("window_start"), "key", F.lit(1).cast("long").alias("n"))
+    return append(combined(one, ["topic", "window_start", "key"], {"n": "sum"}), out_dir, checkpoint, trigger)
 
 
 def minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages and distinct non-null keys per topic and window, as of the last micro-batch."""
-    per_key = _sum_counts(EpochTables(out_dir).read(spark, "counts", KEY_COUNTS))
+    per_key = spark.read.schema(KEY_COUNTS).parquet(out_dir).groupBy("topic", "window_start", "key").agg(F.sum("n").alias("n"))
     return per_key.groupBy("topic", "window_start").agg(
         F.sum("n").alias("messages"),
         F.count("key").alias("keys"),

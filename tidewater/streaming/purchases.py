@@ -1,117 +1,133 @@
-"""The purchase feed as a stream: per 10-second arrival batch summaries and running totals.
-
-Each micro-batch parses its lines, quarantines rejects with their reason, and stores one
-partial aggregate of the valid purchases keyed by the micro-batch: count and revenue per
-arrival batch, product and user. Per-product counts, distinct users and totals all come
-from it. An arrival batch can span micro-batches (late or bursty lines), so each micro-batch
-then writes a new summary of every arrival batch that it touched, from the partials of all
-micro-batches; the newest summary of a batch counts. The result is the same however the
-input was cut into micro-batches, and a replayed micro-batch overwrites its own output.
+"""The purchase feed as a stream: summaries per 10-second arrival batch and running totals.
+
+Both keep what they know in Spark's state store, so a micro-batch never reads earlier ones again. An
+arrival batch can reach over micro-batches, and lines may come late or out of order: a summary is then
+written anew, and a user's first purchase moves to the earlier batch. Results don't depend on how
+the input was cut.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tidewater.operators import purchases as ops
-from tidewater.streaming.runner import EpochTables, due, foreach_epoch, keep_all, latest_rows, run
-
-# Micro-batches between compactions of the partial tables.
-COMPACT_EVERY = 100
-
-PARTIALS = StructType([
-    StructField("batch_start", TimestampType()),
-    StructField("product", StringType()),
-    StructField("user", StringType()),
-    StructField("n", LongType()),
-    StructField("rev", DoubleType()),
-])
-PARTIAL_KEYS = ["batch_start", "product", "user"]
-SUMMARIES = StructType([
-    StructField("batch_start", TimestampType()),
-    StructField("num_purchases", LongType()),
-    StructField("unique_users", LongType()),
-    StructField("total_revenue", DoubleType()),
-    StructField("top_product", StringType()),
-])
-REJECTS = StructType([
-    StructField("arrived_at", TimestampType()),
-    StructField("value", StringType()),
-    StructField("reject_reason", StringType()),
-])
-
-
-def _fold(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PARTIAL_KEYS).agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
-
-
-def _newest(summaries: DataFrame) -> DataFrame:
-    return latest_rows(summaries, ["batch_start"], SUMMARIES.names[1:])
-
-
-def write_summaries(spark: SparkSession, epoch_id: int, tables: EpochTables) -> None:
-    """Write new summaries of the arrival batches that micro-batch ``epoch_id`` added purchases to.
-
-    Their time range reaches the scan of the partials as a pushed filter, so files of other times
-    are skipped.
-    """
-    touched = tables.read_epoch(spark, "partials", PARTIALS, epoch_id).select("batch_start").distinct()
-    first, last = touched.agg(F.unix_micros(F.min("batch_start")), F.unix_micros(F.max("batch_start"))).first()
-    partials = tables.read(spark, "partials", PARTIALS)
-    near = partials.where(F.col("batch_start").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-    rows = near.join(touched, "batch_start", "left_semi")
-    tables.write(ops.summarize(rows, ["batch_start"], weight="n", revenue="rev"), "summaries", epoch_id)
-
-
-def compact_partials(spark: SparkSession, tables: EpochTables) -> None:
-    """Fold the partials of all micro-batches so far into compacted tables."""
-    tables.compact(spark, "partials", PARTIALS, _fold)
-    tables.compact(spark, "rejects", REJECTS, keep_all)
-    tables.compact(spark, "summaries", SUMMARIES, _newest)
-
-
-def write_partials(
-    lines: DataFrame, epoch_id: int, tables: EpochTables, seconds: int = 10, compact_every: int | None = COMPACT_EVERY
-) -> None:
-    """Parse one micro-batch of feed lines; store its quarantine and partial aggregates."""
-    parsed = ops.parse_purchases(lines, keep=("value",))
-    tables.write(ops.rejected_lines(parsed), "rejects", epoch_id)
-    valid = ops.with_batch(ops.valid_purchases(parsed), seconds)
-    partial = valid.groupBy(*PARTIAL_KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev"))
-    tables.write(partial, "partials", epoch_id)
-    write_summaries(lines.sparkSession, epoch_id, tables)
-    if due(epoch_id, compact_every):
-        compact_partials(lines.sparkSession, tables)
-
-
-def start_partials(
-    lines: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    seconds: int = 10,
-    trigger: dict | None = None,
-    compact_every: int | None = COMPACT_EVERY,
-) -> StreamingQuery:
-    """Run the partial-aggregate stream over a streaming DataFrame of feed lines."""
-    tables = EpochTables(out_dir)
-    handler = foreach_epoch(lambda batch, epoch_id: write_partials(batch, epoch_id, tables, seconds, compact_every))
-    return run(lines.writeStream.foreachBatch(handler), checkpoint, trigger)
+from tidewater.streaming.runner import append, combined, run_stateful
+
+SUMMARY = "at long, num_purchases long, unique_users long, total_revenue double, top_product string"
+TOTALS = "at long, n long, rev double, new_users long"
+REJECTS = "arrived_at timestamp, value string, reject_reason string"
+#: Arrival batches whose summaries are kept under one key, and groups of users.
+BATCHES_IN_KEY, USER_GROUPS = 6, 64
+
+
+def _arrived(lines: DataFrame, seconds: int) -> DataFrame:
+    """Purchases with the start of their arrival batch (``at``, in microseconds)."""
+    valid = ops.with_batch(ops.valid_purchases(ops.parse_purchases(lines)), seconds)
+    return valid.select(F.unix_micros("batch_start").alias("at"), "user", "product", F.lit(1).cast("long").alias("n"), F.col("price").alias("rev"))
+
+
+def _doubles(values) -> pd.Series:
+    """A column in which NaN stays a number; as an ordinary pandas column it would arrive as null."""
+    return pd.Series(pd.arrays.ArrowExtensionArray(pa.array([float(x) for x in values], pa.float64())))
+
+
+class BatchSummaries(StatefulProcessor):
+    """Keeps users and product counts of each arrival batch; emits its summary whenever it grows."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.batches = handle.getMapState("batches", "at long", "n long, rev double, users string, products string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        changed = {}
+        for frame in rows:
+            for at, user, product, n, rev in zip(*(frame[c].tolist() for c in ("at", "user", "product", "n", "rev")), strict=True):
+                if at not in changed:
+                    count, total, users, products = self.batches.getValue((at,)) or (0, 0.0, "[]", "{}")
+                    changed[at] = [count, total, set(json.loads(users)), Counter(json.loads(products))]
+                known = changed[at]
+                known[0] += n
+                known[1] += rev
+                known[2].add(user)
+                known[3][product] += n
+        out = []
+        for at, (n, rev, users, products) in changed.items():
+            self.batches.updateValue((at,), (n, rev, json.dumps(sorted(users)), json.dumps(products)))
+            top = min(products, key=lambda x: (-products[x], x.encode("utf-8", "surrogatepass")))
+            out.append((at, n, len(users), rev, top))
+        found = pd.DataFrame(out, columns=["at", "num_purchases", "unique_users", "total_revenue", "top_product"])
+        yield found.assign(total_revenue=_doubles(found["total_revenue"]))
+
+
+def start_summaries(lines: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Summarise a streaming DataFrame of feed lines per arrival batch."""
+    slot = F.floor(F.col("at") / F.lit(BATCHES_IN_KEY * seconds * 1_000_000))
+    summaries = _arrived(lines, seconds).withColumn("slot", slot).groupBy("slot").transformWithStateInPandas(
+        BatchSummaries(), outputStructType=SUMMARY, outputMode="Append", timeMode="None"
+    )
+    return run_stateful(summaries, out_dir, checkpoint, trigger)
 
 
 def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per arrival batch: purchases, distinct users, revenue and top product, as last written."""
-    return _newest(EpochTables(out_dir).read(spark, "summaries", SUMMARIES))
+    """Per arrival batch: purchases, distinct users, revenue and top product. Batches only grow, so the
+    summary with the most purchases is the newest."""
+    figures = ["num_purchases", "unique_users", "total_revenue", "top_product"]
+    newest = spark.read.schema(SUMMARY).parquet(out_dir).groupBy("at").agg(F.max(F.struct(*figures)).alias("_s"))
+    return newest.select(F.timestamp_micros("at").alias("batch_start"), *[F.col(f"_s.{x}").alias(x) for x in figures])
+
+
+class FirstPurchases(StatefulProcessor):
+    """Keeps each user's first arrival batch; emits figures per batch that add up over micro-batches."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getMapState("first", "user string", "at long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for frame in rows:
+            moved = Counter()
+            for user, at in frame.groupby("user")["at"].min().items():
+                known = self.first.getValue((user,))
+                if known is None or at < known[0]:
+                    self.first.updateValue((user,), (int(at),))
+                    moved[at] += 1
+                    if known is not None:
+                        moved[known[0]] -= 1
+            sums: dict[int, list] = {}
+            for at, n, rev in zip(*(frame[c].tolist() for c in ("at", "n", "rev")), strict=True):
+                known = sums.setdefault(at, [0, 0.0])
+                known[0] += n
+                known[1] += rev
+            found = [(at, *sums.get(at, (0, 0.0)), moved[at]) for at in {*sums, *moved}]
+            figures = pd.DataFrame(found, columns=["at", "n", "rev", "new_users"])
+            yield figures.assign(rev=_doubles(figures["rev"]))
+
+
+def start_totals(lines: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the figures behind the running totals of a streaming DataFrame of feed lines."""
+    per_user = combined(_arrived(lines, seconds), ["at", "user"], {"n": "sum", "rev": "sum"})
+    grouped = per_user.withColumn("users", F.pmod(F.xxhash64("user"), F.lit(USER_GROUPS)))
+    figures = grouped.groupBy("users").transformWithStateInPandas(FirstPurchases(), outputStructType=TOTALS, outputMode="Append", timeMode="None")
+    return run_stateful(figures, out_dir, checkpoint, trigger)
 
 
 def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Cumulative purchases, distinct users and revenue after each non-empty batch."""
-    partials = EpochTables(out_dir).read(spark, "partials", PARTIALS)
-    return ops.cumulate(ops.batch_counts(partials, "batch_start", weight="n", revenue="rev"))
+    sums = spark.read.schema(TOTALS).parquet(out_dir).groupBy("at").agg(*[F.sum(x).alias(x) for x in ("n", "rev", "new_users")])
+    return ops.cumulate(sums.select(F.timestamp_micros("at").alias("batch_start"), "n", "rev", "new_users"))
+
+
+def start_quarantine(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Set aside the lines that don't parse, with their reason."""
+    return append(ops.rejected_lines(ops.parse_purchases(lines, keep=("value",))), out_dir, checkpoint, trigger)
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every rejected line with its arrival time and reason."""
-    return EpochTables(out_dir).read(spark, "rejects", REJECTS).drop("epoch")
+    return spark.read.schema(REJECTS).parquet(out_dir)

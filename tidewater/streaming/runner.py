@@ -1,137 +1,62 @@
-"""Running streams and keeping their results replay-safe.
+"""Running streams so that a stop or a failure neither loses nor repeats results.
 
-Every stream here writes through ``foreachBatch``. A micro-batch writes its results under
-``<root>/<table>/epoch=<id>`` with overwrite, so when Spark replays a batch after a
-failure (it reuses the batch id) the replay replaces the first attempt instead of adding
-to it. The checkpoint records which input has been processed; together the two give
-exactly-once results across stops and restarts.
+Spark keeps what it needs for that: progress and state in the checkpoint, and the files that count in
+the file sink's commit log. Streams append rows that add up, or of which the newest counts, and readers
+put them together. Work that can't end in the file sink runs per micro-batch and writes a folder
+named for it, which a replay of the micro-batch replaces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from tidewater.sources.tables import is_missing
 
-EPOCH = "epoch"
-UPTO = "upto"
+BATCH = "batch"
 
 
-class EpochTables:
-    """Result tables of one stream, written one micro-batch at a time.
+def combined(rows: DataFrame, keys: list[str], values: Mapping[str, str]) -> DataFrame:
+    """Rows with equal keys reduced to one, within each batch of rows that a task reads.
 
-    A long-running stream adds one folder per micro-batch and table. :meth:`compact`
-    folds the micro-batches since the last compaction into one segment
-    (``<table>_compacted/upto=<id>``) and then records it in ``<table>_marks``. Readers take the
-    recorded segments plus the micro-batches after the newest one, which partition pruning
-    finds without reading the older folders. A segment whose writing was interrupted is not
-    recorded, so it is never read. Nothing is rewritten or deleted.
+    ``values`` maps columns to ``sum``, ``min`` or ``max``. This keeps no state, so it works ahead of a
+    stream's sink or state: a key with a large share of all rows hardly travels, and little is stored.
     """
+    kept = rows.select(*keys, *values)
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def compacted_path(self, table: str) -> str:
-        return f"{self.root}/{table}_compacted"
-
-    def write(self, frame: DataFrame, table: str, epoch_id: int) -> None:
-        """Write (or, on replay, rewrite) ``table``'s rows for micro-batch ``epoch_id``."""
-        frame.write.mode("overwrite").parquet(f"{self.path(table)}/{EPOCH}={int(epoch_id)}")
-
-    def read_epoch(self, spark: SparkSession, table: str, schema: StructType, epoch_id: int) -> DataFrame:
-        """The rows that micro-batch ``epoch_id`` wrote to ``table``."""
-        return spark.read.schema(schema).parquet(f"{self.path(table)}/{EPOCH}={int(epoch_id)}")
-
-    def _epochs(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        full = StructType(list(schema.fields) + [StructField(EPOCH, LongType())])
-        try:
-            return spark.read.schema(full).parquet(self.path(table))
-        except AnalysisException as err:
-            if not is_missing(err):
-                raise
-            return spark.createDataFrame([], full)
-
-    def segments(self, spark: SparkSession, table: str) -> list[int]:
-        """The newest micro-batch of each complete segment of ``table``, in order."""
-        try:
-            rows = spark.read.schema(f"{UPTO} bigint").parquet(f"{self.path(table)}_marks").distinct().collect()
-        except AnalysisException as err:
-            if not is_missing(err):
-                raise
-            return []
-        return sorted(int(r[0]) for r in rows)
-
-    def compaction_mark(self, spark: SparkSession, table: str) -> int | None:
-        """The micro-batch up to which ``table`` is compacted, or None."""
-        return max(self.segments(spark, table), default=None)
-
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """All rows of ``table`` with the ``epoch`` that wrote them; rows of a segment carry
-        the newest epoch in it. Empty before the first micro-batch."""
-        epochs = self._epochs(spark, table, schema)
-        done = self.segments(spark, table)
-        if not done:
-            return epochs
-        segments = (
-            spark.read.schema(StructType(list(schema.fields) + [StructField(UPTO, LongType())]))
-            .parquet(self.compacted_path(table))
-            .where(F.col(UPTO).isin(done))
-            .select(*schema.names, F.col(UPTO).alias(EPOCH))
-        )
-        return segments.unionByName(epochs.where(F.col(EPOCH) > done[-1]))
-
-    def compact(
-        self, spark: SparkSession, table: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]
-    ) -> int | None:
-        """Fold the micro-batches of ``table`` since the last segment with ``merge`` (rows with
-        ``epoch`` in, rows of ``schema`` out) into a new segment; returns its mark.
-
-        Run between micro-batches (or from the micro-batch handler after its write). The mark is one
-        row in one file, written after the segment, so it is there as a whole or not at all.
-        """
-        mark = self.compaction_mark(spark, table)
-        current = self._epochs(spark, table, schema)
-        if mark is not None:
-            current = current.where(F.col(EPOCH) > mark)
-        top = current.agg(F.max(EPOCH)).first()[0]
-        if top is None:
-            return mark
-        folded = merge(current).select(*schema.names)
-        folded.write.mode("overwrite").parquet(f"{self.compacted_path(table)}/{UPTO}={int(top)}")
-        spark.createDataFrame([(int(top),)], f"{UPTO} bigint").coalesce(1).write.mode("append").parquet(f"{self.path(table)}_marks")
-        return int(top)
-
-
-def keep_all(frame: DataFrame) -> DataFrame:
-    """Compaction for append-only outputs: every row stays."""
-    return frame
-
-
-def due(epoch_id: int, every: int | None) -> bool:
-    """True after every ``every``-th micro-batch."""
-    return bool(every) and (int(epoch_id) + 1) % int(every) == 0
-
-
-def latest_rows(frame: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
-    """For update-mode outputs: each key's row from its latest micro-batch.
-
-    A key appears at most once per micro-batch, so the latest epoch decides. With one
-    value column this is ``max_by``, a hash aggregate when the value has a fixed width.
-    """
-    if len(value_columns) == 1:
-        (only,) = value_columns
-        return frame.groupBy(*keys).agg(F.max_by(only, EPOCH).alias(only))
-    newest = F.max(F.struct(F.col(EPOCH), *[F.col(c) for c in value_columns]))
-    return frame.groupBy(*keys).agg(newest.alias("_n")).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in value_columns])
+    def run_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.Table.from_batches([batch]).group_by(keys).aggregate(list(values.items()))
+            names = [found.column(k) for k in keys] + [found.column(f"{c}_{how}") for c, how in values.items()]
+            yield from pa.table(names, [*keys, *values]).combine_chunks().to_batches()
+
+    return kept.mapInArrow(run_batch, kept.schema)
+
+
+def append(rows: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table in ``out_dir``, each once."""
+    return run(rows.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, trigger)
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write what micro-batch ``batch_id`` gave, in place of what an earlier try of it left."""
+    rows.write.mode("overwrite").parquet(f"{folder}/{BATCH}={int(batch_id)}")
+
+
+def written(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of all micro-batches so far, with the column ``batch``; empty before the first one."""
+    full = spark.createDataFrame([], schema).schema.add(BATCH, "long")
+    try:
+        return spark.read.schema(full).parquet(folder)
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
+        return spark.createDataFrame([], full)
 
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -146,6 +71,7 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None)
 
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -154,27 +80,17 @@ def run_stateful(results: DataFrame, out_dir: str, checkpoint: str, trigger: dic
 
     State and progress are in the checkpoint, and the file sink's commit log counts each row once, so a
     restarted stream neither loses nor repeats rows. Stateful processors need the RocksDB state store,
-    which is set for this stream only.
+    which is set for this stream only. Each of its tasks opens a store and starts a Python worker, so
+    there are no more tasks than cores; the checkpoint keeps their number.
     """
-    conf = results.sparkSession.conf
-    before = conf.get(STATE_PROVIDER)
-    conf.set(STATE_PROVIDER, ROCKSDB)
+    spark = results.sparkSession
+    tasks = min(int(spark.conf.get(SHUFFLE_TASKS)), spark.sparkContext.defaultParallelism)
+    wanted = {STATE_PROVIDER: ROCKSDB, SHUFFLE_TASKS: str(tasks)}
+    before = {name: spark.conf.get(name) for name in wanted}
     try:
-        return run(results.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, trigger)
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        return append(results, out_dir, checkpoint, trigger)
     finally:
-        conf.set(STATE_PROVIDER, before)
-
-
-def foreach_epoch(handler: Callable[[DataFrame, int], None], persist: bool = True) -> Callable[[DataFrame, int], None]:
-    """Wrap a micro-batch handler so that a batch feeding several writes is read once."""
-
-    def call(batch: DataFrame, epoch_id: int) -> None:
-        if persist:
-            batch = batch.persist()
-        try:
-            handler(batch, epoch_id)
-        finally:
-            if persist:
-                batch.unpersist()
-
-    return call
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,95 +1,43 @@
-"""Applying write streams to the key-value, hash and cell tables.
+"""Applying streams of writes, row mutations and messages to the key-value, hash and cell tables.
 
-Each micro-batch reduces its own writes to the winning write per key (highest ``seq``,
-then greatest value; for cells the greatest value per cell key) and stores that delta
-keyed by the micro-batch. Because choosing a winner is associative and commutative, the
-stores at any point equal the base table merged with all deltas so far, whatever the
-arrival order or micro-batch sizes; a replayed micro-batch rewrites its own delta, and
-merging the same delta twice changes nothing. Every ``compact_every`` micro-batches the
-new deltas are folded into one compacted delta.
+What arrives is appended to a log of changes. Which of several writes to a key wins doesn't depend on
+their order, so the tables at any point are the base tables merged with that log, whatever the
+micro-batches were. A write that arrives twice changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tidewater.operators import cells as cell_ops
 from tidewater.operators import keyed
-from tidewater.streaming.runner import EpochTables, due, foreach_epoch, run
+from tidewater.streaming.runner import append
 
-# Micro-batches between compactions of the deltas.
-COMPACT_EVERY = 100
+WRITES = "cmd string, key string, field string, value string, seq long"
+CELLS = "row_key binary, family binary, qualifier binary, version long, value binary"
 
-KV_DELTA = StructType([
-    StructField("key", StringType()), StructField("value", StringType()), StructField("seq", LongType()),
-])
-HASH_DELTA = StructType([
-    StructField("key", StringType()), StructField("field", StringType()),
-    StructField("value", StringType()), StructField("seq", LongType()),
-])
-CELL_DELTA = StructType([
-    StructField("row_key", BinaryType()), StructField("family", BinaryType()),
-    StructField("qualifier", BinaryType()), StructField("version", LongType()), StructField("value", BinaryType()),
-])
 
-
-def _winners(writes: DataFrame, keys: list[str]) -> DataFrame:
-    best = F.max(F.struct("seq", "value"))
-    return writes.groupBy(*keys).agg(best.alias("_w")).select(*keys, "_w.value", "_w.seq")
-
-
-def write_store_deltas(
-    writes: DataFrame, epoch_id: int, tables: EpochTables, compact_every: int | None = COMPACT_EVERY
-) -> None:
-    """Store one micro-batch of the write log as per-key winners for both stores."""
-    tables.write(_winners(keyed.set_writes(writes), keyed.KV_KEYS), "kv", epoch_id)
-    tables.write(_winners(keyed.hset_writes(writes), keyed.HASH_KEYS), "hash", epoch_id)
-    if due(epoch_id, compact_every):
-        spark = writes.sparkSession
-        tables.compact(spark, "kv", KV_DELTA, lambda rows: _winners(rows, keyed.KV_KEYS))
-        tables.compact(spark, "hash", HASH_DELTA, lambda rows: _winners(rows, keyed.HASH_KEYS))
-
-
-def start_store_writes(
-    writes: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = COMPACT_EVERY
-) -> StreamingQuery:
-    """Run the write-log stream over a streaming DataFrame of ``store_writes`` rows."""
-    tables = EpochTables(out_dir)
-    handler = foreach_epoch(lambda batch, epoch_id: write_store_deltas(batch, epoch_id, tables, compact_every))
-    return run(writes.writeStream.foreachBatch(handler), checkpoint, trigger)
+def start_store_writes(writes: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Take in a streaming DataFrame of ``store_writes`` rows."""
+    return append(writes.select("cmd", "key", "field", "value", "seq"), out_dir, checkpoint, trigger)
 
 
 def current_stores(spark: SparkSession, out_dir: str, kv: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both stores: the base tables merged with every delta so far."""
-    tables = EpochTables(out_dir)
-    new_kv = keyed.upsert(kv, tables.read(spark, "kv", KV_DELTA), keyed.KV_KEYS)
-    new_hash = keyed.upsert(hashes, tables.read(spark, "hash", HASH_DELTA), keyed.HASH_KEYS)
-    return new_kv, new_hash
+    """Both stores: the base tables with every write so far."""
+    return keyed.apply_write_log(kv, hashes, spark.read.schema(WRITES).parquet(out_dir))
 
 
-def write_cell_delta(
-    mutations: DataFrame, epoch_id: int, tables: EpochTables, compact_every: int | None = COMPACT_EVERY
-) -> None:
-    """Store one micro-batch of row mutations as cells, one per cell key."""
-    tables.write(cell_ops.greatest_cells(cell_ops.mutation_cells(mutations)), "cells", epoch_id)
-    if due(epoch_id, compact_every):
-        tables.compact(mutations.sparkSession, "cells", CELL_DELTA, cell_ops.greatest_cells)
+def start_cell_puts(mutations: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Take in a streaming DataFrame of ``cell_mutations`` rows."""
+    return append(cell_ops.mutation_cells(mutations), out_dir, checkpoint, trigger)
 
 
-def start_cell_puts(
-    mutations: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = COMPACT_EVERY
-) -> StreamingQuery:
-    """Run the mutation stream over a streaming DataFrame of ``cell_mutations`` rows."""
-    tables = EpochTables(out_dir)
-    handler = foreach_epoch(
-        lambda batch, epoch_id: write_cell_delta(batch, epoch_id, tables, compact_every), persist=False
-    )
-    return run(mutations.writeStream.foreachBatch(handler), checkpoint, trigger)
+def start_message_cells(log: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Take in a streaming DataFrame of log rows, each message as a cell version of its key's row."""
+    return append(cell_ops.message_cells(log), out_dir, checkpoint, trigger)
 
 
 def current_cells(spark: SparkSession, out_dir: str, store: DataFrame) -> DataFrame:
-    """The cell table: the base table merged with every delta so far."""
-    return cell_ops.put_cells(store, EpochTables(out_dir).read(spark, "cells", CELL_DELTA).drop("epoch"))
+    """The cell table: the base table with every cell so far."""
+    return cell_ops.put_cells(store, spark.read.schema(CELLS).parquet(out_dir))

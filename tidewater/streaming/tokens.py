@@ -1,10 +1,7 @@
 """Token counts kept up to date while text lines arrive as files.
 
-The counts are a Structured Streaming aggregation in update mode: the running count of
-every token lives in the state store under the checkpoint, and each micro-batch writes
-the tokens whose counts changed. The current counts are each token's row from its latest
-micro-batch. A restart resumes from the checkpoint's state and offsets, so no line is
-counted twice.
+The running count of every token lives in Spark's state store, and each micro-batch writes the tokens
+whose counts changed. As counts only grow, a token's greatest one is current.
 """
 
 from __future__ import annotations
@@ -12,33 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.operators import tokens as ops
-from tidewater.streaming.runner import EpochTables, due, latest_rows, run
+from tidewater.streaming.runner import run, write_batch, written
 
-COUNTS = StructType([StructField("token", StringType()), StructField("n", LongType())])
 
-
-def _merge(rows: DataFrame) -> DataFrame:
-    return latest_rows(rows, ["token"], ["n"])
-
-
-def start_token_counts(
-    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = 100
-) -> StreamingQuery:
+def start_token_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Run the running token count over a streaming DataFrame of lines (``value``)."""
-    tables = EpochTables(out_dir)
     counts = ops.tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        tables.write(batch, "counts", epoch_id)
-        if due(epoch_id, compact_every):
-            tables.compact(batch.sparkSession, "counts", COUNTS, _merge)
-
-    return run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
+    return run(writer, checkpoint, trigger)
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest count of every token seen so far."""
-    return _merge(EpochTables(out_dir).read(spark, "counts", COUNTS))
+    return written(spark, out_dir, "token string, n long").groupBy("token").agg(F.max("n").alias("n"))
