@@ -68,8 +68,10 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, expo
         return F.size(F.filter("_steps", lambda step: step <= below))
 
     times = F.aggregate(F.sequence(F.lit(1), F.col("_shares")), F.lit(0), lambda total, share: total + drawn(share))
-    placed = docs.join(rates, docs["source"].eqNullSafe(rates["_source"])).withColumn("_times", times).where("_times > 0")
-    copies = placed.drop("copy").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
+    # Other columns stay in one struct, where their names can't clash with those used here.
+    rows = docs.drop("copy").select(F.struct("*").alias("_row"), "doc_id", "source")
+    placed = rows.join(rates, rows["source"].eqNullSafe(rates["_source"])).withColumn("_times", times).where("_times > 0")
+    copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
     place = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("copy"), F.col("_source"))
-    shuffled = copies.withColumn("_place", place).drop("_source", "_shares", "_steps", "_times")
-    return shuffled.repartition("_place").sortWithinPartitions("_place").drop("_place")
+    shuffled = copies.select("_row", "copy", place.alias("_place")).repartition("_place").sortWithinPartitions("_place")
+    return shuffled.select("_row.*", "copy")

@@ -182,6 +182,7 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, sl
     wide = F.when(size < MANY_TEXTS, F.exp(F.avg(log) + 3 * F.stddev(log)))
     limits = known.groupBy(F.col("lang").alias("_lang")).agg(size.alias("_size"), (F.greatest(usual, wide) * slack).alias("most"))
     limits = materialize(spark, limits.where(F.col("_size") >= LEAST_TEXTS).drop("_size"), "quality", "limits")
-    judged = with_perplexity(docs, model).join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
+    scored = with_perplexity(docs, model)
+    judged = scored.join(F.broadcast(limits), scored["lang"].eqNullSafe(limits["_lang"]), "left").drop(limits["_lang"])
     within = F.log("perplexity") <= F.log("most") + SHORT / F.octet_length("text")
     return judged.withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(within, F.lit(True)))

@@ -44,13 +44,15 @@ def assign_shards(docs: DataFrame, limit: int = 32 << 20) -> DataFrame:
     one row (same id and text) that exceed the limit together have the same bits, so they are
     dealt at random to numbered shards of their own, enough of them that none overflows in
     practice. Null texts have 0 bytes and null ids are hashed like others. Columns named ``shard``
-    or ``n_bytes`` are replaced.
+    or ``n_bytes`` are replaced, all others stay. No documents give no rows.
     """
     spark = docs.sparkSession
-    sized = docs.drop("shard", "n_bytes").withColumns({
-        "_bits": F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1),
-        "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
-    })
+    # Other columns stay in one struct, where their names can't clash with those used here.
+    sized = docs.drop("shard", "n_bytes").select(
+        F.struct("*").alias("_row"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("_bits"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+    )
     per_hash = sized.groupBy("_bits").agg(F.sum("n_bytes").alias("_bytes"), F.max("n_bytes").alias("_each"))
     per_hash = materialize(spark, per_hash, "sharding", "sizes")
     total = per_hash.agg(F.sum("_bytes")).first()[0] or 0
@@ -62,16 +64,18 @@ def assign_shards(docs: DataFrame, limit: int = 32 << 20) -> DataFrame:
 
     start = max(0, (int(total) // limit).bit_length() - 1)
     buckets = materialize(spark, split_buckets(per_hash.where(F.col("_bytes") <= limit), limit, start), "sharding", "directory")
-    deepest = buckets.agg(F.max("depth")).first()[0] or 0
-    first = F.call_function("shiftleft", F.col("prefix"), F.lit(deepest) - F.col("depth"))
-    cells = F.sequence(first, first + F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(deepest) - F.col("depth")) - 1)
-    index = materialize(spark, buckets.select("depth", F.explode(cells).alias("_cell")), "sharding", "index")
+    # The directory has one entry for each bucket before any split, with the few buckets that it was split into.
+    cell = F.call_function("shiftright", F.col("prefix"), (F.col("depth") - F.lit(start)).cast("int"))
+    index = buckets.groupBy(cell.alias("_cell")).agg(F.collect_list(F.struct("depth", "prefix")).alias("_buckets"))
+    index = materialize(spark, index, "sharding", "index")
 
-    found = sized.withColumn("_cell", _prefix(F.lit(deepest))).join(index, "_cell", "left").join(heavy, F.col("_bits") == F.col("_heavy"), "left")
+    found = sized.withColumn("_cell", _prefix(F.lit(start))).join(index, "_cell", "left").join(heavy, F.col("_bits") == F.col("_heavy"), "left")
+    own = F.get(F.filter("_buckets", lambda bucket: _prefix(bucket["depth"]) == bucket["prefix"]), F.lit(0))
     digits = F.lpad(F.bin("_bits"), HASH_BITS, "0")
     part = F.floor(F.rand(11) * F.col("_parts")).cast("string")
-    shard = F.when(F.col("_heavy").isNotNull(), F.concat(digits, F.lit("-"), part)).otherwise(F.substring(digits, F.lit(1), F.col("depth")))
-    return found.withColumn("shard", F.concat(F.lit("b"), shard)).drop("_bits", "_cell", "depth", "_heavy", "_parts")
+    shard = F.when(F.col("_heavy").isNotNull(), F.concat(digits, F.lit("-"), part)).otherwise(F.substring(digits, F.lit(1), own["depth"]))
+    named = found.select("_row", "n_bytes", F.concat(F.lit("b"), shard).alias("shard"))
+    return named.select("_row.*", "n_bytes", "shard")
 
 
 def write_shards(docs: DataFrame, folder: str | None = None, limit: int = 32 << 20) -> DataFrame:
