@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.encode import encoder
+from tidewater.llm.words import parts
 from tidewater.plans.output import materialize
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -98,7 +99,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             ids, bounds = encoder(tokenizer).encode(batch.column(1), end_id)
             total = np.diff(bounds)
             pieces = -(-total // capacity)
@@ -113,12 +114,12 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, k
             nth[order] = seen[ranked] + np.arange(len(doc)) - np.searchsorted(ranked, ranked)
             seen += np.bincount(length, minlength=capacity + 1)
             begin = bounds[doc] + start
-            parts = [ids[a:b] for a, b in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
-            crc = [zlib.crc32(x.astype("<u4")) for x in parts]
+            cut = [ids[a:b] for a, b in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
+            crc = [zlib.crc32(x.astype("<u4")) for x in cut]
             columns = [batch.column(0).take(pa.array(doc)), piece.astype(np.int32), start, length, crc, np.full(len(doc), task), nth]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
             if keep_ids:
-                columns.append(pa.array([x.astype(np.int32) for x in parts], pa.list_(pa.int32())))
+                columns.append(pa.array([x.astype(np.int32) for x in cut], pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names)
 
@@ -168,5 +169,5 @@ def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, capacit
 
 def sequences(packed: DataFrame) -> DataFrame:
     """The packed token sequences themselves, from ``pack(..., keep_ids=True)``: ``sequence_id, ids``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda x: x["ids"])).alias("ids"))
+    held = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(held, lambda x: x["ids"])).alias("ids"))

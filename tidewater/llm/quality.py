@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.sides import join_small
-from tidewater.llm.words import slices, text_bytes
+from tidewater.llm.words import parts, slices, text_bytes
 from tidewater.plans.output import materialize
 
 ORDER = 5
@@ -142,7 +142,7 @@ def with_perplexity(docs: DataFrame, model: list) -> DataFrame:
     for shard in model:
 
         def run(batches: Iterator[pa.RecordBatch], shard=shard) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in parts(batches):
                 data, bounds = text_bytes(batch.column(place))
                 total = np.zeros(batch.num_rows + 1)
                 for at, to in slices(data, bounds):

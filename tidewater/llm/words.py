@@ -67,6 +67,13 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps that hold several copies of their texts."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def slices(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the bytes where no word is cut: at the ends of texts or before white space."""
     at, end = int(bounds[0]), int(bounds[-1])
