@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, assert_same_rows
 from tidewater.functions import be_int64, utf8_text
-from tidewater.operators import log
+from tidewater.operators import keyed, log
 from tidewater.plans import log as plans
+from tidewater.plans import stores
 
 GOOD = ['{"dev":"a","kwh":1.5,"seq":3}', ' {"seq":-9223372036854775808 , "kwh":2,"dev":"","x":{"q":1,"q":2}}\n', '{"dev":"é\\u0041\\n","kwh":1e2,"seq":0}',
         '{"dev":"a","kwh":-0.0,"seq":9223372036854775807}', '{"dev":"a","kwh":1,"seq":3,"kwh":1}', '{"dev":"a","kwh":12345678901234567890123456789012345678901234567890,"seq":1}']
@@ -89,6 +90,8 @@ def test_last_reading_shuffles_messages_once(spark, sf001, capsys):
 @pytest.mark.parametrize("job, sql", [
     (plans.alarm_last_reading, plans.ALARM_LAST_READING_SQL),
     (plans.commit_writes_apply, plans.COMMIT_WRITES_APPLY_SQL),
+    (plans.group_seek_to_time, plans.GROUP_SEEK_TO_TIME_SQL),
+    (stores.store_value_history, stores.STORE_VALUE_HISTORY_SQL),
     (plans.subscription_start_offsets, plans.SUBSCRIPTION_START_OFFSETS_SQL),
 ])
 def test_jobs_match_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
@@ -99,3 +102,20 @@ def test_start_offsets_as_reader_option(spark):
     starts = spark.createDataFrame([("g", "a", 0, 5), ("g", "a", 10, 0), ("g", "b.c", 2, 7), ("h", "a", 0, 1)], "group_id string, topic string, partition int, start_offset bigint")
     got = {r.group_id: json.loads(r.starting_offsets) for r in log.reader_offsets(starts).collect()}
     assert got == {"g": {"a": {"0": 5, "10": 0}, "b.c": {"2": 7}}, "h": {"a": {"0": 1}}}
+
+
+def test_history_of_an_entry_written_all_the_time(spark):
+    pick = random.Random(3)
+    writes = [("HSET", "h", pick.choice([None, "", "f"]), pick.choice("abc"), pick.randrange(90)) for _ in range(300)]
+    kv, hashes = spark.createDataFrame([("h", "a")], "key string, value string"), spark.createDataFrame([("h", "f", "a")], "key string, field string, value string")
+    want = [("kv", "h", None, "a", None, None)]
+    for field in (None, "", "f"):
+        steps = [(None, "a")] if field == "f" else []
+        for seq in sorted({w[4] for w in writes if w[2] == field}):
+            value = max(w[3] for w in writes if (w[2], w[4]) == (field, seq))
+            if not steps or steps[-1][1] != value:
+                steps.append((seq, value))
+        want += [("hash", "h", field, v, s, e[0]) for (s, v), e in zip(steps, [*steps[1:], (None,)], strict=True)]
+    frame = spark.createDataFrame(writes, "cmd string, key string, field string, value string, seq long")
+    for chunk in (7, 1000):
+        assert_same_rows(keyed.value_history(kv, hashes, frame, chunk).collect(), want)

@@ -38,6 +38,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "kv_upsert": stores.kv_upsert,
     "hash_upsert": stores.hash_upsert,
     "store_write_log_apply": stores.store_write_log_apply,
+    "store_value_history": stores.store_value_history,
     "kv_pattern_read": stores.kv_pattern_read,
     "hash_multi_read": stores.hash_multi_read,
     "kv_prefix_stats": stores.kv_prefix_stats,
@@ -56,6 +57,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "resume_positions": log.resume_positions,
     "commit_offsets": log.commit_offsets,
     "commit_writes_apply": log.commit_writes_apply,
+    "group_seek_to_time": log.group_seek_to_time,
     "subscription_start_offsets": log.subscription_start_offsets,
     "meter_readings_ingest": log.meter_readings_ingest,
     "alarm_last_reading": log.alarm_last_reading,

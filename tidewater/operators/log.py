@@ -188,6 +188,19 @@ def reader_offsets(starts: DataFrame) -> DataFrame:
     )
 
 
+def positions_since(log: DataFrame, partitions: DataFrame, since: Column) -> DataFrame:
+    """Per partition the offset from which to read every message stamped at or after ``since``.
+
+    It is the least offset of such a message, or else the end of the partition, which for one without
+    messages is its ``log_start``. Late messages count by their own timestamps.
+    """
+    held = log.select(*TP, "offset", (F.col("timestamp") >= since).alias("_recent")).groupBy(*TP).agg(
+        F.coalesce(F.min(F.when(F.col("_recent"), F.col("offset"))), F.max("offset") + 1).alias("next_offset")
+    )
+    both = held.withColumn("log_start", F.lit(None).cast("bigint")).unionByName(partitions.select(*TP, "log_start"), allowMissingColumns=True)
+    return both.groupBy(*TP).agg(F.coalesce(F.max("next_offset"), F.max("log_start")).alias("next_offset"))
+
+
 def apply_commits(commits: DataFrame, writes: DataFrame) -> DataFrame:
     """The commit table after the commits that groups sent (``writes``, with a sequence number ``seq``).
 

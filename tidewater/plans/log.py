@@ -95,6 +95,29 @@ def subscription_start_offsets(
     return starts
 
 
+def group_seek_to_time(
+    spark: SparkSession, tables_dir: str, since=None, groups: Iterable[str] | None = None, topics: Iterable[str] | None = None
+) -> DataFrame:
+    """The commit table after moving groups (default all) to a point in time, written as a new table.
+
+    Each group then next reads every message of the topics (default all) stamped since that time, by
+    default the last 24 hours of the log. There is one row per moved group and partition by definition.
+    """
+    log, commits = _log(spark, tables_dir), _commits(spark, tables_dir)
+    if since is None:
+        since = log.agg(F.max("timestamp") - F.expr("INTERVAL 24 HOURS")).scalar()
+    else:
+        since = F.lit(since).cast("timestamp")
+    partitions = ops.only_topics(read_table(spark, tables_dir, "log_partitions"), topics)
+    places = ops.positions_since(ops.only_topics(log, topics), partitions, since)
+    named = commits.select("group_id").distinct()
+    if groups is not None:
+        named = spark.createDataFrame([(g,) for g in sorted(set(groups))], "group_id string")
+    path = f"{new_run_dir(spark, 'group_seek_to_time')}/commits"
+    write_new_table(ops.store_positions(commits, F.col("group_id"), named.crossJoin(places)), path)
+    return spark.read.parquet(path)
+
+
 def commit_writes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The commit table after all commits that groups sent, written as a new table."""
     path = f"{new_run_dir(spark, 'commit_writes_apply')}/commits"
@@ -346,3 +369,16 @@ SELECT group_id, topic, partition,
        CASE WHEN NOT complete THEN 'reset_latest' WHEN next_offset < earliest_offset THEN 'raised_to_earliest' ELSE 'committed' END AS reason
 FROM known
 """
+
+# DuckDB: the commit table after moving every group back to the last 24 hours of the log.
+GROUP_SEEK_TO_TIME_SQL = """
+WITH t AS (SELECT max(timestamp) - INTERVAL 24 HOURS AS since FROM message_log),
+held AS (
+  SELECT topic, partition, coalesce(min("offset") FILTER (timestamp >= since), max("offset") + 1) AS next_offset
+  FROM message_log, t GROUP BY topic, partition),
+places AS (SELECT topic, partition, coalesce(next_offset, log_start) AS next_offset FROM held FULL JOIN log_partitions USING (topic, partition)),
+moved AS (SELECT group_id, places.*, NULL AS metadata FROM (SELECT DISTINCT group_id FROM group_commits), places)
+SELECT group_id, topic, partition, next_offset, metadata FROM moved UNION ALL
+SELECT group_id, topic, partition, next_offset, metadata FROM group_commits c
+WHERE NOT EXISTS (SELECT 1 FROM places p WHERE p.topic = c.topic AND p.partition = c.partition)
+"""

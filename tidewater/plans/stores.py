@@ -47,6 +47,12 @@ def store_write_log_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("store", "key", "field", "value")
 
 
+def store_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each key-value entry and hash field held, from when and until when."""
+    kv, hashes, writes = (read_table(spark, tables_dir, x) for x in ("kv_entries", "hash_fields", "store_writes"))
+    return ops.value_history(kv, hashes, writes)
+
+
 def kv_pattern_read(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Key-value entries whose key matches a literal or glob ``pattern``."""
     return ops.kv_lookup(read_table(spark, tables_dir, "kv_entries"), pattern)
@@ -111,3 +117,18 @@ KV_PATTERN_READ_SQL = "SELECT key, value FROM kv_entries WHERE starts_with(key,
 HASH_MULTI_READ_SQL = """
 SELECT key, field, value FROM hash_fields WHERE key IN ('dash:totals', 'prof:1', 'cart:7', 'no:such:hash')
 """
+
+# DuckDB: every value that each entry held.
+STORE_VALUE_HISTORY_SQL = """
+WITH w AS (
+  SELECT 'kv' AS store, key, NULL AS field, value, NULL AS seq FROM kv_entries UNION ALL
+  SELECT 'hash', key, field, value, NULL FROM hash_fields UNION ALL
+  SELECT 'kv', key, NULL, value, seq FROM store_writes WHERE cmd = 'SET' UNION ALL
+  SELECT 'hash', key, field, value, seq FROM store_writes WHERE cmd = 'HSET'),
+m AS (SELECT store, key, field, seq, max(value) AS value FROM w GROUP BY ALL),
+c AS (
+  SELECT *, row_number() OVER o = 1 OR lag(value) OVER o <> value AS changed
+  FROM m WINDOW o AS (PARTITION BY store, key, field ORDER BY seq NULLS FIRST))
+SELECT store, key, field, value, seq AS valid_from, lead(seq) OVER (PARTITION BY store, key, field ORDER BY seq NULLS FIRST) AS valid_until
+FROM c WHERE changed
+"""
