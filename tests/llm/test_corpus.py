@@ -180,6 +180,28 @@ def test_quality_keeps_languages_with_few_trusted_texts(spark, docs):
         assert judged.where("lang = 'el' AND kept").count() == 20
 
 
+def _pairs_just_near(size, n, cosine=0.905):
+    """``n`` random unit vectors and for each another one at the given cosine."""
+    random_state = np.random.default_rng(size)
+    a, b = random_state.normal(size=(2, n, size))
+    a = near_vectors.unit(a)
+    return a, cosine * a + (1 - cosine**2) ** 0.5 * near_vectors.unit(b - (a * b).sum(1, keepdims=True) * a)
+
+
+@pytest.mark.parametrize(("size", "codes"), [(2, 256), (3, 1024), (8, 256), (64, 4096), (128, 256), (1536, 256)])
+def test_pairs_just_near_enough_meet_in_a_filter(size, codes):
+    a, b = (near_vectors.filters(x.astype(np.float32), codes) for x in _pairs_just_near(size, 1000))
+    assert np.mean((a[:, :, None] == b[:, None, :]).any((1, 2))) >= 0.99
+
+
+def test_isolated_near_vectors_are_linked(spark):
+    a, b = _pairs_just_near(128, 1000)
+    rows = [*enumerate(np.concatenate([a, b]).tolist()), (5000, [1e200, 1e200]), (5001, [1e200, 1e200]), (5002, [1e-200, 0.0]), (5003, [3e-200, 0.0])]
+    got = {r.vec_id: r for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert sum(got[i + 1000].component_id == i and got[i].n_links == 1 for i in range(1000)) >= 990
+    assert [got[i].component_id for i in range(5000, 5004)] == [5000, 5000, 5002, 5002]
+
+
 def test_toxicity_learns_held_out_texts(spark):
     pick = random.Random(2)
     texts = [(i, prose(60, i) + (pick.choice([" grumblefoot", " Zonkhead!"]) if i % 4 == 0 else "") + " end") for i in range(400)]  # invented insults

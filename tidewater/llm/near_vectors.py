@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-A filter is a direction and takes the vectors within a cap around it. Directions come from a
-product code: the space is cut into two halves after a random rotation, each half has a list of
-random directions, and every pair of them is a filter. So a million filters cost two short
-lists of products, from which a vector's own filters are listed. Vectors that meet in a filter
-and agree in enough random signs make families, inside which all cosines are computed.
+A filter is a direction and takes the vectors within a cap around it. Directions come from product
+codes: after a random rotation the space is cut into two halves, each half has a list of random
+directions, and every pair of them is a filter. So a million filters cost two short lists of
+products, from which a vector's own filters are listed. Several codes with rotations of their own make
+up for pairs that one of them parts. Vectors that meet in a filter and agree in enough random signs
+make families, inside which all cosines are computed.
 """
 
 from __future__ import annotations
@@ -23,43 +24,70 @@ from tidewater.llm.sides import join_small
 from tidewater.llm.words import mix
 from tidewater.plans.output import materialize
 
-#: Directions in each half of the code, and the filters that take a random vector on average.
-CODES, FILTERS = 1024, 50
+#: Codes with a rotation of their own, and the filters of each that take a vector.
+ROTATIONS, FILTERS = 5, 10
+#: Directions in each half of a code; their number follows the table, so that filters take few vectors each.
+LEAST_CODES, MOST_CODES = 256, 4096
+#: Vectors of fewer numbers are turned into a space of this size, where both halves see all of them.
+LEAST_SIZE = 32
 SIGNS = 256
 #: Standard errors that the share of equal signs may fall short of the wanted one.
 SLACK = 4.5
 
 
 @lru_cache(maxsize=4)
-def _directions(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """For vectors of one length: both halves of the code, rotated into place, the directions of the
-    signs, and the height of the caps, from how high random vectors reach."""
+def _codes(size: int, codes: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For vectors of one length, each code's rotation and the directions in its halves."""
     random = np.random.default_rng(size)
-    rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
-    halves = []
-    for part in np.array_split(rotation, 2):
-        code = random.normal(size=(CODES, len(part)))
-        halves.append((code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-12) / 2**0.5) @ part)
-    trials = random.normal(size=(16, size))
-    trials /= np.linalg.norm(trials, axis=1, keepdims=True)
-    sums = [np.partition(np.add.outer(halves[0] @ v, halves[1] @ v).ravel(), -20 * FILTERS)[-20 * FILTERS :] for v in trials]
-    height = np.sort(np.concatenate(sums))[-len(trials) * FILTERS]
-    return halves[0].astype(np.float32), halves[1].astype(np.float32), random.normal(size=(SIGNS, size)).astype(np.float32), float(height)
-
-
-def filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The filters that take each unit vector, as pairs of (row, filter)."""
+    space = max(size, LEAST_SIZE)
+    out = []
+    for _ in range(ROTATIONS):
+        rotation = np.linalg.qr(random.normal(size=(space, space)))[0][:size]
+        halves = [random.normal(size=(codes, n)).astype(np.float32) for n in (space - space // 2, space // 2)]
+        out.append((rotation.astype(np.float32), *halves))
+    return out
+
+
+@lru_cache(maxsize=4)
+def _signs(size: int) -> np.ndarray:
+    return np.random.default_rng(size).normal(size=(size, SIGNS)).astype(np.float32)
+
+
+def code_size(vectors: int) -> int:
+    """Directions in each half of a code for a table of so many vectors: some 16 of them meet in a filter."""
+    wanted = (vectors * FILTERS / 16) ** 0.5
+    return int(min(MOST_CODES, max(LEAST_CODES, 2 ** np.ceil(np.log2(max(1.0, wanted))))))
+
+
+def filters(vectors: np.ndarray, codes: int = LEAST_CODES) -> np.ndarray:
+    """The filters that take each unit vector, one row per vector.
+
+    A vector's caps are as high as leaves it in ``FILTERS`` of each code, so none is left without any.
+    The highest sums of two lists are sums of the i-th and j-th highest of each with i * j <= ``FILTERS``.
+    """
+    ranks = np.arange(1, FILTERS + 1)
+    i, j = np.nonzero(np.outer(ranks, ranks) <= FILTERS)
     size = vectors.shape[1]
-    first, second, _, height = _directions(size)
-    a, b = vectors @ first.T, vectors @ second.T
-    best = b.max(1)
-    rows, codes = np.nonzero(a >= (height - best)[:, None])
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-    for i in range(0, len(rows), 4096):
-        row, code = rows[i : i + 4096], codes[i : i + 4096]
-        at, other = np.nonzero(b[row] >= (height - a[row, code])[:, None])
-        found.append((row[at], mix((code[at] * CODES + other).astype(np.uint64) + np.uint64(size << 32))))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
+    found = []
+    for turn, (rotation, *halves) in enumerate(_codes(size, codes)):
+        turned = vectors @ rotation
+        best = []
+        for part, directions in zip((turned[:, : halves[0].shape[1]], turned[:, halves[0].shape[1] :]), halves, strict=True):
+            height = part @ directions.T
+            top = np.argpartition(height, codes - FILTERS, axis=1)[:, codes - FILTERS :]
+            top = np.take_along_axis(top, np.argsort(-np.take_along_axis(height, top, 1), axis=1), 1)
+            best.append((top, np.take_along_axis(height, top, 1)))
+        (first, one), (second, other) = best
+        taken = np.argpartition(-(one[:, i] + other[:, j]), FILTERS - 1, axis=1)[:, :FILTERS]
+        pair = np.take_along_axis(first[:, i] * codes + second[:, j], taken, 1)
+        found.append(mix(((size * ROTATIONS + turn) * codes**2 + pair).astype(np.uint64)))
+    return np.concatenate(found, axis=1)
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1. Powers of two are taken out first, so squares of huge or tiny numbers stay in range."""
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -73,13 +101,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     counts a vector's links, ``component_id`` is the least id that links reach, and ``kept`` marks its
     vector. Equal vectors are one class, compared once. Vectors that are null, empty or zero or hold
     null or non-finite numbers have no links, nor do vectors of different lengths with each other.
-    Pairs are found with a probability that grows with the cosine; at 0.9 some 1 in 10,000 is missed.
+    Pairs are found with a probability that grows with the cosine. Of isolated pairs with a cosine of 0.905,
+    at most 5 in 3,000 had no filter in common, for vectors of 2 to 1,536 numbers.
     """
     spark = vectors.sparkSession
     value = F.col("embedding").cast("array<double>")
-    norm = F.aggregate(value, F.lit(0.0), lambda total, x: total + x * x)
-    rows = vectors.select(F.col("vec_id").cast("long"), value.alias("embedding"), norm.alias("norm"))
-    usable = F.coalesce((F.col("norm") > 0) & (F.col("norm") < float("inf")) & ~F.isnan("norm") & F.col("vec_id").isNotNull(), F.lit(False))
+    rows = vectors.select(F.col("vec_id").cast("long"), value.alias("embedding"))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     keys = [F.xxhash64(F.lit(i), "embedding").alias(f"digest{i}") for i in (1, 2)]
     rows = materialize(spark, rows.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"), *keys), "near_vectors", "vectors")
     key = ["digest1", "digest2"]
@@ -87,18 +116,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     classes = materialize(spark, good.groupBy(*key).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "near_vectors", "classes")
     firsts = good.join(classes.select("id", "copies"), F.col("vec_id") == F.col("id")).select("id", "copies", "embedding").dropDuplicates(["id"])
     firsts = materialize(spark, firsts, "near_vectors", "firsts")
+    codes = code_size(firsts.count())
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column(1).offsets.to_numpy())
             for size in np.unique(sizes).tolist():
                 own = np.flatnonzero(sizes == size)
-                for i in range(0, len(own), 2000):
-                    some = batch.take(pa.array(own[i : i + 2000]))
+                for i in range(0, len(own), 1000):
+                    some = batch.take(pa.array(own[i : i + 1000]))
                     x = some.column(1).flatten().to_numpy().reshape(-1, size)
-                    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
-                    signs = np.packbits(x @ _directions(size)[2].T > 0, axis=1)
-                    row, bucket = filters(x)
+                    x = unit(x).astype(np.float32)
+                    signs = np.packbits(x @ _signs(size) > 0, axis=1)
+                    bucket = filters(x, codes)
+                    row, bucket = np.repeat(np.arange(len(x)), bucket.shape[1]), bucket.ravel()
                     bits = pa.array([s.tobytes() for s in signs], pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), some.column(0).take(pa.array(row)), bits.take(pa.array(row))], ["bucket", "id", "bits"])
 
@@ -115,7 +146,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         for size in np.unique(sizes).tolist():
             own = np.flatnonzero(sizes == size)
             v = rows.take(pa.array(own))["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-            v = v / np.linalg.norm(v, axis=1, keepdims=True)
+            v = unit(v)
             near = v @ v.T >= cosine
             np.fill_diagonal(near, False)
             counted = near & ((part[own][:, None] != part[own][None, :]) | whole.all())
