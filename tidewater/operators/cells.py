@@ -131,6 +131,28 @@ def message_cells(log: DataFrame, family: str = "f") -> DataFrame:
     )
 
 
+def raised_counters(cells: DataFrame, counts: DataFrame, family: str = "f") -> DataFrame:
+    """The newest counter of each row after adding ``counts`` (``row_key, n, at``): ``row_key, counter, version, n``.
+
+    A row without a counter starts at 0. A counter that isn't exactly eight bytes can't be raised and is
+    null. ``version`` is that of the raised cell: ``at``, or one past the old cell if that is newer.
+    """
+    own = cells.where((F.col("family") == F.lit(bytearray(family.encode()))) & is_counter())
+    held = own.groupBy("row_key").agg(F.max(F.struct("version", "value")).alias("_held"))
+    both = held.join(counts, "row_key", "full")
+    old = F.when(F.col("_held").isNull(), F.lit(0).cast("bigint")).otherwise(be_int64(F.col("_held.value")))
+    after = F.coalesce(F.try_add(F.col("_held.version"), F.lit(1)), F.col("_held.version"))
+    return both.select("row_key", F.try_add(old, F.coalesce("n", F.lit(0))).alias("counter"), F.greatest("at", after).alias("version"), "n")
+
+
+def counter_cells(raised: DataFrame, family: str = "f") -> DataFrame:
+    """The cells to put for the counters that :func:`raised_counters` has changed, each as eight bytes."""
+    value = F.unhex(F.lpad(F.hex("counter"), 16, "0"))
+    return raised.where("n IS NOT NULL AND counter IS NOT NULL").select(
+        "row_key", F.lit(bytearray(family.encode())).alias("family"), F.lit(COUNTER).alias("qualifier"), "version", value.alias("value")
+    )
+
+
 def put_cells(store: DataFrame, new_cells: DataFrame) -> DataFrame:
     """``store`` plus ``new_cells``; of cells sharing all four keys the greatest value
     (unsigned byte order) is kept. Applying the same cells again changes nothing. ``store`` holds

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import epoch_bucket, typed_members, utc_day, utf8_text
-from tidewater.operators.ordered import CHUNK, DEFAULT_CHUNK, as_of, previous_values, running_max
+from tidewater.operators.ordered import CHUNK, DEFAULT_CHUNK, as_of, numbered, previous_values, rows_before, running_max, with_chunk
 from tidewater.session import new_run_dir
 
 TP = ["topic", "partition"]
@@ -440,3 +440,46 @@ def partition_skew(log: DataFrame) -> DataFrame:
         F.max("n").alias("busiest_messages"),
     ).withColumn("busiest_share", F.col("busiest_messages") / F.col("messages"))
 
+
+def redelivered_ranges(log: DataFrame, commits: DataFrame, writes: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """The ranges of offsets that a group read more than once because its position was moved back.
+
+    ``commits`` has the positions before ``writes``, which apply in the order of ``seq``, then ``next_offset``.
+    A step from one position to a higher one reads the offsets between them. The result has one row per
+    longest range with equal ``reads``: ``group_id, topic, partition, from_offset, until_offset, reads,
+    messages``; ranges without messages are left out.
+
+    Steps that follow on each other cancel out where they meet, so what is left to sort per position
+    grows with the times it was moved back and not with its commits.
+    """
+    before_all = F.lit(-(1 << 62)).cast("bigint").alias("seq")
+    moves = commits.select(*GTP, before_all, "next_offset").union(writes.select(*GTP, F.col("seq").cast("bigint"), "next_offset"))
+    moves = moves.groupBy(*GTP, "seq").agg(F.min("next_offset").alias("low"), F.max("next_offset").alias("high"))
+    moves = previous_values(moves, GTP, "seq", ["high"], chunk)
+    steps = F.array(F.struct(F.col("prev_high").alias("a"), F.col("low").alias("b")), F.struct(F.col("low").alias("a"), F.col("high").alias("b")))
+    read = moves.select(*GTP, F.inline(steps)).where(F.col("a") < F.col("b"))
+    ends = F.array(F.struct(F.col("a").alias("offset"), F.lit(1).alias("n")), F.struct(F.col("b").alias("offset"), F.lit(-1).alias("n")))
+    changes = read.select(*GTP, F.inline(ends)).groupBy(*GTP, "offset").agg(F.sum("n").alias("n")).where("n <> 0")
+    place = Window.partitionBy(*GTP).orderBy("offset")
+    ranges = changes.select(
+        *GTP, F.col("offset").alias("from_offset"), F.lead("offset").over(place).alias("until_offset"), F.sum("n").over(place).alias("reads")
+    ).where("reads >= 2")
+    points = ranges.select(*TP, F.explode(F.array("from_offset", "until_offset")).alias("offset"))
+    counts = rows_before(log, TP, "offset", points, "before", chunk)
+    out = ranges.join(counts.toDF(*TP, "from_offset", "_first"), [*TP, "from_offset"]).join(counts.toDF(*TP, "until_offset", "_end"), [*TP, "until_offset"])
+    return out.select(*GTP, "from_offset", "until_offset", "reads", (F.col("_end") - F.col("_first")).alias("messages")).where("messages > 0")
+
+
+def repartitioned(log: DataFrame, partitions: int = 12, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Every message with its place in a log of so many partitions per topic, and its ``old_partition, old_offset``.
+
+    A key's messages go to one partition and stay in order; messages without a key are dealt out evenly.
+    New offsets run from 0 without gaps, in the order of chunks of old offsets.
+    """
+    spread = F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key"))
+    placed = with_chunk(log, "offset", chunk).select(
+        "topic", F.pmod(spread, F.lit(int(partitions))).cast("int").alias("partition"), "key", "value", "timestamp",
+        F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"), CHUNK,
+    )
+    out = numbered(placed, TP, [CHUNK, "old_partition"], "old_offset", "offset")
+    return out.select(*TP, "offset", "key", "value", "timestamp", "old_partition", "old_offset")

@@ -151,3 +151,39 @@ def as_of(
     carried = per_slot.select("_by", "_slot", F.last("_newest", ignorenulls=True).over(before).alias("_carry"))
     found = F.coalesce("_last", "_carry")
     return scanned.join(carried, ["_by", "_slot"], "left").select("_event.*", *[found[c].alias(c) for c in columns])
+
+
+def rows_before(
+    frame: DataFrame, by: Sequence[str], order: str, points: DataFrame, out: str, chunk: int = DEFAULT_CHUNK
+) -> DataFrame:
+    """The distinct ``points`` (columns ``by`` and ``order``) with ``out``: how many rows of ``frame`` have a
+    lower ``order`` in the same sequence.
+
+    Only chunks that hold points are sorted; of all others just the number of rows is used.
+    """
+    by = list(by)
+    keys = [*by, CHUNK]
+    asked = with_chunk(points.select(*by, order).distinct(), order, chunk)
+    rows = with_chunk(frame.select(*by, order), order, chunk)
+    near = rows.join(asked.select(*keys).distinct(), keys, "left_semi")
+    marked = asked.select(*keys, order, F.lit(0).alias("_n")).union(near.select(*keys, order, F.lit(1)))
+    upto = Window.partitionBy(*keys).orderBy(order, "_n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = marked.withColumn("_in_chunk", F.sum("_n").over(upto)).where(F.col("_n") == 0)
+    sizes = asked.select(*keys, F.lit(0).alias("_n")).union(rows.select(*keys, F.lit(1))).groupBy(*keys).agg(F.sum("_n").alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sizes.select(*keys, F.sum("_n").over(earlier).alias("_carry"))
+    return scanned.join(carry, keys).select(*by, order, (F.col("_in_chunk") + F.coalesce("_carry", F.lit(0))).alias(out))
+
+
+def numbered(frame: DataFrame, by: Sequence[str], blocks: Sequence[str], order: str, out: str) -> DataFrame:
+    """Add ``out``: a number from 0 without gaps within ``by``, in the order of ``blocks``, then ``order``.
+
+    None of these columns may be null. Each block is numbered by itself and begins where the earlier ones
+    end, so a sequence with a large share of all rows spreads over its blocks.
+    """
+    keys = [*by, *blocks]
+    earlier = Window.partitionBy(*by).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    begins = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    begins = begins.select(*keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_begin"))
+    placed = frame.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
+    return placed.join(begins, keys).select(*frame.columns, (F.col("_begin") + F.col("_place")).alias(out))

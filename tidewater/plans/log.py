@@ -125,6 +125,18 @@ def commit_writes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranges of messages that groups read again after their position was moved back."""
+    return ops.redelivered_ranges(_log(spark, tables_dir), _commits(spark, tables_dir), read_table(spark, tables_dir, "commit_writes"))
+
+
+def topic_repartition(spark: SparkSession, tables_dir: str, n: int = 12) -> DataFrame:
+    """The message log with ``n`` partitions per topic, written as a new table."""
+    path = f"{new_run_dir(spark, 'topic_repartition')}/message_log"
+    write_new_table(ops.repartitioned(_log(spark, tables_dir), n), path)
+    return spark.read.parquet(path)
+
+
 def meter_readings_ingest(
     spark: SparkSession, tables_dir: str, value: Callable[[str], Column] = ops.meter_reading, key: Callable[[str], Column] = utf8_text
 ) -> DataFrame:
@@ -382,3 +394,28 @@ SELECT group_id, topic, partition, next_offset, metadata FROM moved UNION ALL
 SELECT group_id, topic, partition, next_offset, metadata FROM group_commits c
 WHERE NOT EXISTS (SELECT 1 FROM places p WHERE p.topic = c.topic AND p.partition = c.partition)
 """
+
+# DuckDB: each stretch between two commits with the steps that cover it, joined where the number is equal.
+REDELIVERED_MESSAGES_SQL = """
+WITH c AS (
+  SELECT group_id, topic, partition, 0 AS written, 0 AS seq, next_offset FROM group_commits UNION ALL
+  SELECT group_id, topic, partition, 1, seq, next_offset FROM commit_writes),
+s AS (
+  SELECT group_id, topic, partition, next_offset AS b,
+         lag(next_offset) OVER (PARTITION BY group_id, topic, partition ORDER BY written, seq, next_offset) AS a FROM c),
+x AS (SELECT DISTINCT group_id, topic, partition, unnest([a, b]) AS x FROM s WHERE b > a),
+e AS (SELECT *, lead(x) OVER (PARTITION BY group_id, topic, partition ORDER BY x) AS y FROM x),
+r AS (
+  SELECT group_id, topic, partition, x, y, count(*) AS reads
+  FROM e JOIN s USING (group_id, topic, partition) WHERE a <= x AND b >= y GROUP BY ALL),
+k AS (
+  SELECT *, lag(y) OVER w IS DISTINCT FROM x OR lag(reads) OVER w <> reads AS new FROM r
+  WINDOW w AS (PARTITION BY group_id, topic, partition ORDER BY x)),
+g AS (SELECT *, sum(new::INT) OVER (PARTITION BY group_id, topic, partition ORDER BY x) AS g FROM k),
+f AS (
+  SELECT group_id, topic, partition, min(x) AS from_offset, max(y) AS until_offset, reads
+  FROM g WHERE reads >= 2 GROUP BY group_id, topic, partition, g, reads)
+SELECT f.*, count(*) AS messages FROM f JOIN message_log m
+  ON m.topic = f.topic AND m.partition = f.partition AND m."offset" >= from_offset AND m."offset" < until_offset
+GROUP BY ALL
+"""

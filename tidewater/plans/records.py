@@ -40,6 +40,11 @@ def people_cached_filter_count_take(
     return frame
 
 
+def people_name_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of person names that differ by one typing error."""
+    return ops.typing_errors(read_table(spark, tables_dir, "people"))
+
+
 # DuckDB: the records carrying the most common name (ties to the smallest name).
 PEOPLE_NAMED_SQL = """
 WITH top AS (SELECT name FROM people GROUP BY name ORDER BY count(*) DESC, name LIMIT 1)

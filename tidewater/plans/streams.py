@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import keyed
+from tidewater.operators import cells, keyed
 from tidewater.plans.log import COMMIT_WRITES_APPLY_SQL, first_group
 from tidewater.plans.output import write_new_table
 from tidewater.session import new_run_dir
@@ -80,6 +80,17 @@ def log_history_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/cells")
 
 
+def message_counter_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's message counter after the log arrives as a stream; the cell table with them is written too."""
+    run = new_run_dir(spark, "message_counter_cells")
+    store_streams.start_message_counts(_stream(spark, tables_dir, "message_log"), f"{run}/out", f"{run}/checkpoint")
+    store = read_table(spark, tables_dir, "cell_store")
+    write_new_table(cells.raised_counters(store, store_streams.message_counts(spark, f"{run}/out")), f"{run}/counters")
+    counters = spark.read.parquet(f"{run}/counters")
+    write_new_table(cells.put_cells(store, cells.counter_cells(counters)), f"{run}/cells")
+    return counters.select("row_key", "counter")
+
+
 def dedup_retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log streamed onward without producer-retry copies."""
     run = new_run_dir(spark, "dedup_retried_messages")
