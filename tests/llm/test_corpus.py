@@ -222,6 +222,16 @@ def test_toxicity_knows_every_word_of_its_labels(spark):
     assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in got) >= 0.97 * len(got)
 
 
+def test_toxicity_finds_a_rare_insult_among_frequent_ones(spark):
+    insults = ["zorgblat", "quimfrod", "vexnagol"]  # invented insults; the last is rare
+    texts = [(i, f"{prose(20, i)} {insults[2 if i % 400 == 1 else i % 4 // 2] if i % 2 else ''} {prose(20, -i)}") for i in range(2400)]
+    texts += [(5000 + i, f"{prose(15, 9000 + i)} {insults[2] if i % 2 else ''} {prose(15, 7000 + i)}") for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2400)], "doc_id long, label int")
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    got = toxicity.score(frame.where("doc_id >= 5000"), toxicity.fit(frame, labels)).collect()
+    assert len(got) == 40 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in got)
+
+
 def test_repetition_figures(spark):
     texts = ["", None, prose(80, 1), "one two three " * 30, "line one here\nline one here\n\nother\n", "aé #$ b c"]
     got = {r.doc_id: r for r in repetition.repetition(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}

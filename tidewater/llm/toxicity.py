@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.sides import join_small
 from tidewater.llm.words import LOWER, slices, span_hashes, text_bytes
-from tidewater.plans.output import materialize
 
 #: Lengths of the n-grams, in bytes, and bits of the number that each is hashed to.
 LENGTHS, BITS = (4, 6), 20
-#: Documents that the model is fitted on at most, and n-grams whose weights are fitted one by one.
-MOST_DOCUMENTS, MOST_FEATURES = 20_000, 4096
+#: The sample of labelled documents that the model is fitted on: documents and their distinct n-grams at most.
+MOST_DOCUMENTS, MOST_NGRAMS = 8000, 50_000_000
+#: N-grams of the sample that are looked at together while fitting.
+BLOCK = 1 << 20
 
 
 def _distinct(x: np.ndarray) -> np.ndarray:
@@ -70,94 +71,118 @@ def evidence(clean: np.ndarray, toxic: np.ndarray, clean_docs: int, toxic_docs:
     return ratio * np.clip(surprise / 9, 0, 1)
 
 
-def _logistic(text: np.ndarray, feature: np.ndarray, value: np.ndarray, label: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse features of the given values, by accelerated gradient steps."""
-    n, size = len(label), int(feature.max(initial=-1)) + 1
-    weights, bias, ahead, ahead_bias = np.zeros(size), 0.0, np.zeros(size), 0.0
-    rate = 4 / max(1.0, np.bincount(text, value**2, n).max() + 1)
-    for step in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(text, value * ahead[feature], n) + ahead_bias, -500, 500)))
-        error = p - label
-        new = ahead - rate * (np.bincount(feature, value * error[text], size) / n + penalty * ahead)
-        new_bias = ahead_bias - rate * error.mean()
-        momentum = step / (step + 3)
-        ahead, ahead_bias = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)
-        weights, bias = new, new_bias
-    return weights, float(bias)
+def _minimum(slope: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, steps: int = 25, memory: int = 6) -> np.ndarray:
+    """Where a smooth function is least, by L-BFGS; ``slope`` gives its value and gradient."""
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    value, gradient = slope(x)
+    for _ in range(steps):
+        way, shares = gradient.copy(), []
+        for moved, turned in reversed(past):
+            shares.append(moved @ way / (moved @ turned))
+            way -= shares[-1] * turned
+        way *= past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]) if past else 1 / max(1.0, np.linalg.norm(gradient))
+        for (moved, turned), share in zip(past, reversed(shares), strict=True):
+            way += moved * (share - turned @ way / (moved @ turned))
+        length = 1.0
+        new_value, new_gradient = slope(x - way)
+        while new_value > value - 1e-4 * length * (gradient @ way) and length > 1e-3:
+            length /= 4
+            new_value, new_gradient = slope(x - length * way)
+        if new_value >= value:
+            break
+        settled = value - new_value < 1e-4 * value
+        past = [*past, (-length * way, new_gradient - gradient)][-memory:]
+        if past[-1][0] @ past[-1][1] <= 1e-12:
+            past.pop()
+        x, value, gradient = x - length * way, new_value, new_gradient
+        if settled:
+            break
+    return x
+
+
+def fit_weights(documents: tuple[list[np.ndarray], list[np.ndarray]], penalty: float = 1e-3) -> Model:
+    """Logistic regression with a weight for every n-gram, from the n-grams of each clean and each toxic document.
+
+    An n-gram's value is its evidence. In a document of the sample, it is the evidence that all other documents
+    give: its own label would give itself away by n-grams that occur nowhere else.
+    """
+    size = 1 << BITS
+    total = sum(map(len, documents))
+    if not total:
+        return Model(np.zeros(size), float(np.log(0.5)))
+    counts = [np.zeros(size, np.int64), np.zeros(size, np.int64)]
+    blocks = []
+    for label, texts in enumerate(documents):
+        lengths = np.array([len(x) for x in texts], np.int64)
+        parts = np.cumsum(lengths) // BLOCK
+        for part in np.unique(parts):
+            own = np.flatnonzero(parts == part)
+            feature = np.concatenate([texts[i] for i in own])
+            counts[label] += np.bincount(feature, minlength=size)
+            blocks.append((label, lengths[own], feature))
+        texts.clear()
+    clean, toxic = counts
+    docs = [sum(len(lengths) for label, lengths, _ in blocks if label == x) for x in (0, 1)]
+    worth = [evidence(np.maximum(clean - 1, 0), toxic, *docs), evidence(clean, np.maximum(toxic - 1, 0), *docs)]
+
+    def slope(x: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = x[:-1]
+        loss, gradient = penalty / 2 * (weights @ weights), np.append(penalty * weights, 0.0)
+        used = [weights * w for w in worth]
+        pull = [np.zeros(size), np.zeros(size)]
+        for label, lengths, feature in blocks:
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            z = np.bincount(text, used[label][feature], len(lengths)) + x[-1]
+            error = 1 / (1 + np.exp(-np.clip(z, -500, 500))) - label
+            loss += float((np.logaddexp(0, z) - label * z).sum()) / total
+            pull[label] += np.bincount(feature, error[text], size)
+            gradient[-1] += error.sum() / total
+        gradient[:-1] += (pull[0] * worth[0] + pull[1] * worth[1]) / total
+        return loss, gradient
+
+    best = _minimum(slope, np.zeros(size + 1))
+    return Model(best[:-1] * evidence(clean, toxic, *docs), float(best[-1]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_documents: int = MOST_DOCUMENTS) -> Model:
     """Fit the model to documents whose ``label`` (0 or 1) is known.
 
     If there are more than ``most_documents`` labels, those with the least hashes of the id are used;
-    null ids or labels are not. Without any toxic document every score is near 0.
-
-    The most telling n-grams get weights of their own. All others share one factor on their evidence,
-    fitted on the evidence that each half of the documents gives for the other, so that rare words have a say too.
-    The factor is 0 where that evidence doesn't help to tell the halves' labels.
+    null ids or labels are not. Documents that would take the sample beyond ``MOST_NGRAMS`` are left out of it,
+    so one task can hold it. Repeated rows count as often as they occur. Without any toxic document every score
+    is near 0, and without any labels no text scores 0.5.
     """
-    spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
     known = known.orderBy(F.xxhash64("doc_id"), "label").limit(most_documents)
     rows = join_small(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), known, "doc_id")
-    rows = materialize(spark, rows.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")), "toxicity", "training")
-
-    parts = ["clean0", "toxic0", "clean1", "toxic1"]  # by label and half
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((4, 1 << BITS), np.int64)
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
-                text, feature = features(some.column(0))
-                group = (some.column(1).to_numpy() + 2 * some.column(2).to_numpy())[text]
-                for i in range(4):
-                    totals[i] += np.bincount(feature[group == i], minlength=1 << BITS)
-        found = np.flatnonzero(totals.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(x[found]) for x in totals)], ["feature", *parts])
-
-    sizes = {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
-    docs_by = np.array([[sizes.get((half, label), 0) for label in (0, 1)] for half in (0, 1)])
-    clean_docs, toxic_docs = docs_by.sum(0).tolist()
-    counts = rows.mapInArrow(count, ", ".join(f"{x} long" for x in ["feature", *parts])).groupBy("feature").agg(*(F.sum(x).alias(x) for x in parts))
-    counts = counts.withColumns({"clean": F.col("clean0") + F.col("clean1"), "toxic": F.col("toxic0") + F.col("toxic1")})
-    ratio = F.log((F.col("toxic") + 1) / (toxic_docs + 2)) - F.log((F.col("clean") + 1) / (clean_docs + 2))
-    weight = F.abs("ratio") * F.sqrt(F.least("toxic", F.lit(toxic_docs)) + F.col("clean") * toxic_docs / max(1, clean_docs))
-    counts = materialize(spark, counts.withColumn("ratio", ratio).withColumn("weight", weight), "toxicity", "counts")
-    best = counts.orderBy(F.desc("weight"), "feature").limit(MOST_FEATURES).select("feature", "ratio").toPandas()
-    every = counts.select("feature", *parts).toPandas()
-
-    scale = np.zeros(1 << BITS)
-    scale[best["feature"].to_numpy(np.int64)] = best["ratio"]
-    chosen = scale != 0
-    known = np.zeros((4, 1 << BITS))
-    known[:, every["feature"].to_numpy(np.int64)] = every[parts].to_numpy().T
-    rest = np.where(chosen, 0, evidence(known[0] + known[2], known[1] + known[3], clean_docs, toxic_docs))
-    other_half = [np.where(chosen, 0, evidence(*known[2 * i : 2 * i + 2], *docs_by[i])).astype(np.float32) for i in (1, 0)]
-    shared = spark.sparkContext.broadcast((chosen, np.stack(other_half)))
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                text, feature = features(some.column(2))
+                ends = pa.array(np.searchsorted(text, np.arange(some.num_rows + 1)), pa.int32())
+                found = pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32()))
+                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), found], ["place", "label", "features"])
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+        held = 0
         for batch in batches:
-            chosen, other_half = shared.value
-            text, feature = features(batch.column(0))
-            others = np.bincount(text, other_half[batch.column(2).to_numpy()[text], feature], batch.num_rows)
-            text, feature = text[chosen[feature]], feature[chosen[feature]]
-            found = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32()), pa.array(feature, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(1), found, pa.array(others, pa.float64())], ["label", "features", "others"])
-
-    data = rows.mapInArrow(select, "label int, features array<int>, others double").toPandas()
-    if not len(data):
-        return Model(np.zeros(1 << BITS), 0.0)
-    text = np.repeat(np.arange(len(data)), data["features"].map(len))
-    feature = np.concatenate([np.zeros(0, np.int64), *data["features"]]).astype(np.int64)
-    used, place = np.unique(feature, return_inverse=True)
-    others = data["others"].to_numpy(float)
-    spread = max(1e-9, others.std())
-    text, place = np.concatenate([text, np.arange(len(data))]), np.concatenate([place, np.full(len(data), len(used))])
-    fitted, bias = _logistic(text, place, np.concatenate([scale[feature], others / spread]), data["label"].to_numpy(float))
-    weights = rest * max(0.0, fitted[-1]) / spread
-    weights[used] = fitted[:-1] * scale[used]
-    return Model(weights, bias)
+            found = batch.column(2)
+            data, ends = found.values.to_numpy(), found.offsets.to_numpy()
+            for label, start, end in zip(batch.column(1).to_pylist(), ends[:-1], ends[1:], strict=True):
+                if held + end - start <= MOST_NGRAMS:
+                    documents[int(label > 0)].append(data[start:end].copy())
+                    held += int(end - start)
+        model = fit_weights(documents)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.astype(np.float32).tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
+    sample = rows.select(F.xxhash64("doc_id").alias("place"), "label", "text").mapInArrow(listed, "place long, label int, features array<int>")
+    found = sample.repartition(1).sortWithinPartitions("place").mapInArrow(fitted, "weights binary, bias double").first()
+    if found is None:
+        return fit_weights(([], []))
+    return Model(np.frombuffer(found["weights"], np.float32), found["bias"])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
