@@ -191,6 +191,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(batch.column(1)))], ["doc_id", "score"])
+            for start in range(0, batch.num_rows, 250):
+                some = batch.slice(start, 250)
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(shared.value.score(some.column(1)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
