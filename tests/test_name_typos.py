@@ -36,3 +36,10 @@ def test_short_names_of_few_letters(spark):
     rows = [(i % 300, "".join(random.choices("aabB\u00e9\U0001f600 ", k=random.randrange(6)))) for i in range(500)]
     rows += [(900, "\u2003aab\u3000"), (901, "")]
     assert_same_rows(typing_errors(spark.createDataFrame(rows, "person_id long, name string")).collect(), _want(rows))
+
+
+def test_names_are_never_gathered_in_one_place(spark, sf001, capsys):
+    records.people_name_typos(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 3
+    assert "Broadcast" not in plan

@@ -58,6 +58,9 @@ def typing_errors(people: DataFrame) -> DataFrame:
     - replaced: equal once the character at the same place is left out,
     - inserted or deleted: one name without some character is the other (of a run of equal ones, the last),
     - swapped: one name with two neighbours swapped is the other.
+
+    Each name makes a row for every character, far more than the size of the stored names suggests, so the
+    joins are merges: no side is ever gathered in one place.
     """
     space = r"\p{IsWhite_Space}"
     plain = F.lower(F.regexp_replace("name", rf"^{space}+|{space}+\z", ""))
@@ -68,8 +71,8 @@ def typing_errors(people: DataFrame) -> DataFrame:
     without = places.withColumn("rest", F.expr("concat(left(name, at - 1), substring(name, at + 1))"))
 
     one = without.select("rest", "at", F.struct("name", "people").alias("a"))
-    replaced = one.join(one.withColumnRenamed("a", "b"), ["rest", "at"]).where(F.col("a.name") < F.col("b.name")).select("a", "b")
-    known = names.select(F.col("name").alias("rest"), F.struct("name", "people").alias("b"))
+    replaced = one.join(one.withColumnRenamed("a", "b").hint("merge"), ["rest", "at"]).where(F.col("a.name") < F.col("b.name")).select("a", "b")
+    known = names.select(F.col("name").alias("rest"), F.struct("name", "people").alias("b")).hint("merge")
     deleted = without.where("here <> next").select("rest", F.struct("name", "people").alias("a")).join(known, "rest").select("a", "b")
     turned = places.where("next <> '' AND here < next").withColumn("rest", F.expr("concat(left(name, at - 1), next, here, substring(name, at + 2))"))
     swapped = turned.select("rest", F.struct("name", "people").alias("a")).join(known, "rest").select("a", "b")
