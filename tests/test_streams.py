@@ -224,3 +224,16 @@ def test_archive_keeps_topic_names_of_digits(spark, scratch):
     add_files(rows, f"{scratch}/in", 1)
     log_streams.start_archive(watch(spark, f"{scratch}/in", rows.schema), f"{scratch}/out", f"{scratch}/ck")
     assert [r.topic for r in log_streams.archive(spark, f"{scratch}/out").collect()] == ["007"]
+
+
+def test_running_totals_keep_users_and_batches_in_one_aggregate(spark, scratch):
+    def arrive(*rows):
+        frame = spark.createDataFrame(list(rows), "s int, value string").select(F.timestamp_seconds("s").alias("arrived_at"), "value")
+        add_files(frame, f"{scratch}/in", 1)
+        query = purchase_streams.start_totals(watch(spark, f"{scratch}/in", frame.schema), f"{scratch}/out", f"{scratch}/ck")
+        now = purchase_streams.running_totals(spark, f"{scratch}/out").withColumn("batch_start", F.unix_timestamp("batch_start"))
+        assert [x.operatorName for x in query.lastProgress.stateOperators] == ["stateStoreSave"]  # no Python call per user
+        return sorted(tuple(r) for r in now.collect())
+
+    assert arrive((12, "ann,pen,1"), (31, "bob,pen,2"), (35, "ann,ink,5")) == [(10, 1, 1, 1.0), (30, 3, 2, 8.0)]
+    assert arrive((3, "bob,cup,4"), (33, "bob,cup,1")) == [(0, 1, 1, 4.0), (10, 2, 2, 5.0), (30, 5, 2, 13.0)]

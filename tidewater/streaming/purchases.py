@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tidewater.operators import purchases as ops
-from tidewater.streaming.runner import append, combined, run_stateful
+from tidewater.streaming.runner import append, run, run_stateful, state_on_disk, write_batch, written
 
 SUMMARY = "at long, num_purchases long, unique_users long, total_revenue double, top_product string"
-TOTALS = "at long, n long, rev double, new_users long"
+TOTALS = "at long, user string, of_user byte, n long, rev double, first long"
 REJECTS = "arrived_at timestamp, value string, reject_reason string"
-#: Arrival batches whose summaries are kept under one key, and groups of users.
-BATCHES_IN_KEY, USER_GROUPS = 6, 64
+#: Arrival batches whose summaries are kept under one key.
+BATCHES_IN_KEY = 6
 
 
 def _arrived(lines: DataFrame, seconds: int) -> DataFrame:
@@ -83,43 +83,30 @@ def batch_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
     return newest.select(F.timestamp_micros("at").alias("batch_start"), *[F.col(f"_s.{x}").alias(x) for x in figures])
 
 
-class FirstPurchases(StatefulProcessor):
-    """Keeps each user's first arrival batch; emits figures per batch that add up over micro-batches."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getMapState("first", "user string", "at long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for frame in rows:
-            moved = Counter()
-            for user, at in frame.groupby("user")["at"].min().items():
-                known = self.first.getValue((user,))
-                if known is None or at < known[0]:
-                    self.first.updateValue((user,), (int(at),))
-                    moved[at] += 1
-                    if known is not None:
-                        moved[known[0]] -= 1
-            sums: dict[int, list] = {}
-            for at, n, rev in zip(*(frame[c].tolist() for c in ("at", "n", "rev")), strict=True):
-                known = sums.setdefault(at, [0, 0.0])
-                known[0] += n
-                known[1] += rev
-            found = [(at, *sums.get(at, (0, 0.0)), moved[at]) for at in {*sums, *moved}]
-            figures = pd.DataFrame(found, columns=["at", "n", "rev", "new_users"])
-            yield figures.assign(rev=_doubles(figures["rev"]))
-
-
 def start_totals(lines: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the figures behind the running totals of a streaming DataFrame of feed lines."""
-    per_user = combined(_arrived(lines, seconds), ["at", "user"], {"n": "sum", "rev": "sum"})
-    grouped = per_user.withColumn("users", F.pmod(F.xxhash64("user"), F.lit(USER_GROUPS)))
-    figures = grouped.groupBy("users").transformWithStateInPandas(FirstPurchases(), outputStructType=TOTALS, outputMode="Append", timeMode="None")
-    return run_stateful(figures, out_dir, checkpoint, trigger)
+    """Keep the figures behind the running totals of a streaming DataFrame of feed lines.
+
+    One aggregate keeps the purchases and revenue of each arrival batch and the first arrival batch of each
+    user. A micro-batch writes those that it touched.
+    """
+    figures = _arrived(lines, seconds).groupingSets([["at"], ["user"]], "at", "user").agg(
+        F.grouping("at").alias("of_user"), F.sum("n").alias("n"), F.sum("rev").alias("rev"), F.min("at").alias("first")
+    )
+    writer = figures.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
+    with state_on_disk(lines.sparkSession):
+        return run(writer, checkpoint, trigger)
 
 
 def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Cumulative purchases, distinct users and revenue after each non-empty batch."""
-    sums = spark.read.schema(TOTALS).parquet(out_dir).groupBy("at").agg(*[F.sum(x).alias(x) for x in ("n", "rev", "new_users")])
+    """Cumulative purchases, distinct users and revenue after each non-empty batch.
+
+    Purchases only get more and a user's first batch only gets earlier, which tells the newest figures.
+    """
+    newest = written(spark, out_dir, TOTALS).groupBy("of_user", "at", "user").agg(F.max(F.struct("n", "rev")).alias("sums"), F.min("first").alias("first"))
+    of_batch = F.col("of_user") == 0
+    sums = newest.groupBy(F.when(of_batch, F.col("at")).otherwise(F.col("first")).alias("at")).agg(
+        F.sum(F.when(of_batch, F.col("sums.n"))).alias("n"), F.sum(F.when(of_batch, F.col("sums.rev"))).alias("rev"), F.sum("of_user").alias("new_users")
+    )
     return ops.cumulate(sums.select(F.timestamp_micros("at").alias("batch_start"), "n", "rev", "new_users"))
 
 
