@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidewater.llm import mixing, near_duplicates, near_vectors, packing, privacy, quality, repetition, sharding, token_files, toxicity
-from tidewater.llm.boosting import BoostedTrees
+from tidewater.llm.boosting import BoostedTrees, fit_kinds, into_bins
 from tidewater.llm.encode import Encoder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -281,6 +281,26 @@ def test_data_without_its_mark_is_found_however_common(spark):
         assert all(found[i] == (["email", "phone"] if i % 5 == 0 else []) for i in found)
 
 
+def test_every_document_counts_in_learning_personal_data(spark):
+    def text(i: int) -> str:  # made-up numbers; the last 150 documents alone have some that are no phone numbers
+        return f"{prose(4, i)} {'+' if i < 9000 else 'lot '}{i % 9 + 1} 555 {i % 900 + 100} {i % 9000 + 1000} {prose(2, i)}"
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(9150)], "doc_id long, text string")
+    found = privacy._proposed(docs, 2000).where("form = '0 000 000 0000'").groupBy("true").count().collect()
+    assert {r["true"]: r["count"] for r in found} == {True: 9000, False: 150}
+
+
+def test_trees_grown_in_parts_equal_those_of_one_array(spark):
+    x = np.random.default_rng(1).integers(0, 9, (3000, 3))
+    y = (x[:, 0] > 4) ^ (x[:, 1] > 2)
+    cuts = [np.arange(8)] * 3
+    rows = [("a", bytes(map(int, b)), 1, int(t)) for b, t in zip(into_bins(x, cuts), y, strict=True)]
+    examples = spark.createDataFrame(rows, "kind string, bins binary, n long, true long").repartition(5)
+    model = fit_kinds(examples, {"a": (3000, int(y.sum())), "b": (0, 0)}, 3)["a"].unbinned(cuts)
+    assert ((model.predict(x) > 0.5) == y).mean() > 0.99
+    assert np.allclose(model.predict(x), BoostedTrees().fit(x, y.astype(float)).predict(x), atol=0.01)
+
+
 def test_boosted_trees_learn_an_exclusive_or():
     x = np.random.default_rng(0).uniform(size=(2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.boosting import BoostedTrees
+from tidewater.llm.boosting import BoostedTrees, by_kind, fit_kinds, into_bins
 from tidewater.llm.words import parts
 from tidewater.plans.output import materialize
 
@@ -45,8 +45,10 @@ GENERATORS = {
 _ADDRESS = re.compile(r"([A-Za-z0-9._%+-]+)(\x20?(?:@|[\[(]at[\])]|\bat\b)\x20?)(.+)")
 _DOT = re.compile(r"\x20?(?:[\[(]dot[\])]|\bdot\b)\x20?")
 
-#: Documents that the trees learn from, least share of true spans among accepted ones, and least probability.
-MOST_DOCUMENTS, PRECISION, LEAST = 5000, 0.995, 0.9
+#: Least share of true spans among accepted ones, least probability, and the steps in which limits are sought.
+PRECISION, LEAST, LEVELS = 0.995, 0.9, 10_000
+#: Numbers in a description.
+FEATURES = 24
 #: Numbers grouped alike are phone numbers with or without the plus sign if it stands before this share of
 #: them. Digits in one run are used for much else, so there it has to be the larger part.
 MARKED, MARKED_RUN = 0.05, 0.5
@@ -154,84 +156,97 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda x: (KINDS.index(x[0]), x[1], x[2]))
 
 
-def _limit(p: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
-    """The least probability from which on the wanted share of spans is true; above 1 if there is none."""
-    order = np.argsort(-p, kind="stable")
-    true = np.cumsum((y * weight)[order]) / np.cumsum(weight[order])
-    last = np.concatenate([p[order][1:] < p[order][:-1], [True]])  # spans of equal probability go together
-    good = np.flatnonzero((true >= PRECISION) & last)
-    return max(LEAST, float(p[order][good[-1]])) if len(good) and y.sum() >= 20 else 2.0
+def _limit(levels: list[tuple[int, int, int]]) -> float:
+    """The least probability from which on the wanted share of spans is true; above 1 if there is none.
 
+    ``levels`` has steps of probability with their spans and true spans.
+    """
+    n = all_true = 0
+    found = 2.0
+    for level, spans, true in sorted(levels, reverse=True):
+        n, all_true = n + spans, all_true + true
+        if all_true >= PRECISION * n:
+            found = max(LEAST, level / LEVELS)
+    return found if all_true >= 20 else 2.0
 
-def _sample(docs: DataFrame, most_documents: int) -> tuple[DataFrame, dict[str, float]]:
-    """Documents to learn from, ``hash, text, picked, general``, and how many each one stands for.
 
-    About ``most_documents`` are drawn from all (``general``), and up to a third as many from those with
-    strict spans of each kind (``picked`` lists the kinds), however rare these are.
-    """
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("hash"), F.col("text").cast("string"))
+def _proposed(docs: DataFrame, rows: int) -> DataFrame:
+    """Everything the generators find in all documents: ``half, kind, true, form, spelled, features``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(h, k) for h, t in zip(*(x.to_pylist() for x in batch.columns), strict=True) if t for k in {x[0] for x in strict_spans(t)} if k in GENERATORS]
+        for batch in parts(batches, rows):
+            found = []
+            for number, text in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if not text or not re.search(r"[0-9@]|[\[( ]at[\]) ]", text):
+                    continue
+                strict = strict_spans(text)
+                true = {(k, s + (text[s] == "+"), e) for k, s, e in strict}
+                for x in proposals(text):
+                    kind, start, end = x
+                    inner = text[start:end]
+                    apart = all(end <= s or e <= start for _, s, e in strict)
+                    form = re.sub("[0-9]", "0", inner) if kind == "phone" and (apart or x in true) else ""
+                    spelled = kind == "email" and apart and with_signs(inner) != inner
+                    found.append((number >> 20 & 1, kind, x in true, form, spelled, describe(text, x)))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["hash", "kind"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["half", "kind", "true", "form", "spelled", "features"])
+
+    texts = docs.select(F.xxhash64("doc_id", "text"), F.col("text").cast("string"))
+    found = texts.mapInArrow(run, "half long, kind string, true boolean, form string, spelled boolean, features array<double>")
+    return materialize(docs.sparkSession, found, "personal_data", "proposed")
+
 
-    held = materialize(docs.sparkSession, rows.mapInArrow(run, "hash long, kind string").distinct(), "personal_data", "held")
-    sizes = {r["kind"]: r["count"] for r in held.groupBy("kind").count().collect()}
-    most = max(1, most_documents // 3)
-    every = max(1, docs.count() // most_documents)
-    picked = held.limit(0)
-    for kind in sizes:
-        picked = picked.union(held.where(F.col("kind") == kind).orderBy("hash").limit(most))
-    picked = picked.groupBy("hash").agg(F.collect_list("kind").alias("picked"))
-    general = F.pmod("hash", F.lit(every)) == 0
-    chosen = rows.join(F.broadcast(picked), "hash", "left").withColumn("general", general).where("general OR picked IS NOT NULL")
-    return chosen.dropDuplicates(["hash"]), {"": float(every)} | {k: max(1.0, n / most) for k, n in sizes.items()}
+def _binned(found: DataFrame, cuts: dict[str, list[np.ndarray]]) -> DataFrame:
+    """``half, kind, bins, n, true``: how many proposals are alike in the bins of all features, and how many are true."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = batch.column(1).to_numpy(zero_copy_only=False)
+            features = batch.column(3).flatten().to_numpy().reshape(len(kinds), -1)
+            for kind in set(kinds) & set(cuts):
+                own = kinds == kind
+                bins = [x.tobytes() for x in into_bins(features[own], cuts[kind])]
+                mask = pa.array(own)
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).filter(mask) for i in range(3)), pa.array(bins)], ["half", "kind", "true", "bins"])
+
+    binned = found.select("half", "kind", "true", "features").mapInArrow(run, "half long, kind string, true boolean, bins binary")
+    return binned.groupBy("half", "kind", "bins").agg(F.count("*").alias("n"), F.count_if("true").alias("true"))
 
 
-def fit(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) -> Detector:
-    """Learn from the strict spans of a bounded sample of documents, chosen by a hash.
+def fit(docs: DataFrame, rows: int = 2000) -> Detector:
+    """Learn from the strict spans of all documents, of which a task describes ``rows`` at a time.
 
     A proposal is true if it covers all digits or the whole of a strict span of its kind. It is left out
     if it lacks only the mark of one: spelled-out e-mail addresses, and numbers grouped like those that
     have a plus sign elsewhere. All others are false. Half of the documents fit the trees, the others set
     each kind's limit. Kinds with few examples in the whole corpus accept nothing.
     """
-    chosen, weights = _sample(docs, most_documents)
+    found = _proposed(docs, rows)
+    least = F.when(F.col("form").rlike("^0+$"), MARKED_RUN).otherwise(MARKED)
+    phones = found.where("form <> ''").groupBy("form").agg(F.avg(F.col("true").cast("double")).alias("share")).where(F.col("share") >= least)
+    judged = found.join(phones, "form", "left").where(F.col("true") | ~(F.col("spelled") | F.col("share").isNotNull()))
+
+    steps = [i / BoostedTrees.bins for i in range(1, BoostedTrees.bins)]
+    values = [F.percentile_approx(F.get("features", F.lit(i)), steps, 1000) for i in range(FEATURES)]
+    cuts = {r[0]: [np.unique(x) for x in r[1:]] for r in judged.where("half = 0").groupBy("kind").agg(*values).collect()}
+    examples = materialize(docs.sparkSession, _binned(judged, cuts), "personal_data", "examples")
+    first, second = examples.where("half = 0"), examples.where("half = 1")
+    totals = {r["kind"]: (r["n"], r["true"]) for r in first.groupBy("kind").agg(F.sum("n").alias("n"), F.sum("true").alias("true")).collect()}
+    models = fit_kinds(first, totals, FEATURES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for number, text, picked, general in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                strict = strict_spans(text) if text else []
-                true = {(k, s + (text[s] == "+"), e) for k, s, e in strict}
-                holds = {k for k, _, _ in strict}
-                for x in proposals(text) if text else ():
-                    kind, start, end = x
-                    if kind in (picked or ()) if kind in holds else general:
-                        inner = text[start:end]
-                        apart = all(end <= s or e <= start for _, s, e in strict)
-                        form = re.sub("[0-9]", "0", inner) if kind == "phone" and (apart or x in true) else ""
-                        spelled = kind == "email" and apart and with_signs(inner) != inner
-                        found.append((number >> 20 & 1, kind, x in true, form, spelled, weights[kind if kind in holds else ""], describe(text, x)))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["half", "kind", "true", "form", "spelled", "weight", "features"])
-
-    schema = "half long, kind string, true boolean, form string, spelled boolean, weight double, features array<double>"
-    data = chosen.select("hash", "text", "picked", "general").mapInArrow(run, schema).toArrow().to_pandas()
-    forms = data[data["form"] != ""]
-    marked = (forms["weight"] * forms["true"]).groupby(forms["form"]).sum() / forms["weight"].groupby(forms["form"]).sum()
-    phones = {form for form, share in marked.items() if share >= (MARKED_RUN if form.isdigit() else MARKED)}
-    data = data[data["true"] | ~(data["spelled"] | data["form"].isin(phones))]
-    trees, limits = {}, {}
-    for kind in GENERATORS:
-        own = data[data["kind"] == kind]
-        first, second = own[own["half"] == 0], own[own["half"] == 1]
-        if len(first) and len(second):
-            trees[kind] = BoostedTrees().fit(np.stack(first["features"]), first["true"].to_numpy(float))
-            limits[kind] = _limit(trees[kind].predict(np.stack(second["features"])), second["true"].to_numpy(float), second["weight"].to_numpy(float))
-    return Detector({k: v for k, v in trees.items() if limits[k] <= 1}, limits)
+            for kind, bins, n, true in by_kind(batch):
+                if kind in models:
+                    level = np.floor(models[kind].predict(bins) * LEVELS).astype(int)
+                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(n)), *(pa.array(x.astype(int)) for x in (level, n, true))], ["kind", "level", "n", "true"])
+
+    scored = second.select("kind", "bins", "n", "true").mapInArrow(run, "kind string, level long, n long, true long")
+    levels: dict[str, list[tuple[int, int, int]]] = {}
+    for kind, *level in scored.groupBy("kind", "level").agg(F.sum("n"), F.sum("true")).collect():
+        levels.setdefault(kind, []).append(tuple(level))
+    limits = {kind: _limit(levels[kind]) for kind in GENERATORS if kind in levels}
+    return Detector({k: models[k].unbinned(cuts[k]) for k, x in limits.items() if x <= 1}, limits)
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
