@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tidewater.llm import phrases
+from tidewater.plans.output import materialize
 
 
 def plain(rows, most_words, least, covered, top):
@@ -70,6 +76,39 @@ def test_tiles_count_every_pair(monkeypatch):
     assert dict(zip(pairs.tolist(), n.tolist(), strict=True)) == Counter((a << 32 | b).tolist()) and len(set(pairs.tolist())) == len(pairs)
 
 
+def test_counting_pairs_needs_little_memory(spark):
+    blocks = [np.random.default_rng(i).integers(0, 100_000, 1 << 20, dtype=np.int32).tobytes() for i in range(9)]
+
+    class Blocks:
+        """Stands for the table of blocks, to run its task here."""
+
+        def select(self, _):
+            return self
+
+        def mapInArrow(self, run, _):
+            self.run = run
+            return spark.createDataFrame([], "pair long, n long")
+
+    table = Blocks()
+    phrases.count_neighbours(table, 10)
+    tracemalloc.start()
+    total = sum(pc.sum(batch["n"]).as_py() for batch in table.run(pa.RecordBatch.from_pydict({"codes": [x]}) for x in blocks))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 9 * ((1 << 20) - 1) and peak < 300 << 20
+
+
+def test_blocks_are_read_a_few_at_a_time(spark):
+    def codes(block):
+        return np.random.default_rng(block).integers(0, 1000, 1 << 20, dtype=np.int32).tobytes()
+
+    blocks = spark.range(12, numPartitions=1).select(F.col("id").alias("block"), F.udf(codes, "binary")("id").alias("codes"))
+    meanings = spark.range(12_000).selectExpr("id DIV 1000 AS block", "id % 1000 AS key", "id % 1000 * 2000003 AS id")
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in phrases.relabel(spark, blocks, meanings, pairs=False).inputFiles()]
+    rows = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(rows) == 12 and max(rows) <= 6
+
+
 def test_scores_of_large_counts_are_exact(spark):
     pick = random.Random(5)
     rows = []

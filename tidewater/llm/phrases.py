@@ -24,11 +24,14 @@ from tidewater.llm.words import mix
 from tidewater.plans.output import materialize
 
 BLOCK_BYTES = 8 << 20
+#: Each block is a page of its own in files, and a few are a row group. Parquet would put 100 rows in a page
+#: before it looks at their size, and compress and read that page as a whole.
+BLOCK_FILES = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1}
 #: Side of a tile, and the pairs from which on it is counted by direct address. Only tiles of the most
 #: frequent numbers get so many: the first ones in each direction are looked at.
 TILE, DENSE, COMMON = 2048, 1 << 18, 64
-#: Pairs that a task gathers before it counts them.
-GATHERED = 1 << 23
+#: Pairs that a task gathers before it counts them, and those it labels or hands on at once.
+GATHERED, AT_ONCE = 1 << 21, 1 << 18
 #: Frequent pairs set bits in an array of this size (16 MB), so that blocks look up few others.
 FILTER_BITS = 27
 #: Parts in which the best phrases of a language are sought first.
@@ -92,27 +95,36 @@ def number(spark: SparkSession, frequent: DataFrame) -> DataFrame:
 
 def neighbours(codes: np.ndarray) -> np.ndarray:
     """Each two codes in a row as one number, -1 where either is an end."""
-    codes = codes.astype(np.int64)
-    return np.where((codes[:-1] >= 0) & (codes[1:] >= 0), codes[:-1] << 32 | codes[1:], -1)
+    out = codes[:-1].astype(np.int64)
+    out <<= 32
+    out |= codes[1:]
+    out[(codes[:-1] < 0) | (codes[1:] < 0)] = -1
+    return out
+
+
+def tiles_of(pairs: np.ndarray) -> np.ndarray:
+    """The number of the tile in which each pair lies; all but the first ones share the last number."""
+    first, second = (pairs >> 32) // TILE, (pairs & 0xFFFFFFFF) // TILE
+    return np.where((first < COMMON) & (second < COMMON), first * COMMON + second, COMMON * COMMON).astype(np.int16)
 
 
 def tiled_counts(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs and how often each occurs."""
-    first, second = pairs >> 32, pairs & 0xFFFFFFFF
-    common = (first < COMMON * TILE) & (second < COMMON * TILE)
-    tiles = np.where(common, first // TILE * COMMON + second // TILE, COMMON * COMMON).astype(np.int16)
-    del first, second, common
-    dense = np.flatnonzero(np.bincount(tiles, minlength=COMMON * COMMON)[: COMMON * COMMON] >= DENSE)
+    slices = np.array_split(pairs, len(pairs) // AT_ONCE + 1)
+    tiles = [tiles_of(some) for some in slices]
+    dense = np.sum([np.bincount(x, minlength=COMMON * COMMON + 1) for x in tiles], 0) >= DENSE
+    dense[-1] = False
     found, counts = [], []
-    for tile in dense.tolist():
-        inside = pairs[tiles == tile]
+    for tile in np.flatnonzero(dense).tolist():
+        inside = np.concatenate([some[x == tile] for some, x in zip(slices, tiles, strict=True)])
         cells = np.bincount((inside >> 32) % TILE * TILE + inside % TILE)
         seen = np.flatnonzero(cells)
         found.append((tile // COMMON * TILE + seen // TILE) << 32 | (tile % COMMON * TILE + seen % TILE))
         counts.append(cells[seen])
-    pairs = np.sort(pairs[~np.isin(tiles, dense)])
-    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    return np.concatenate([*found, pairs[starts]]), np.concatenate([*counts, np.diff(starts, append=len(pairs))])
+    rest = np.concatenate([some[~dense[x]] for some, x in zip(slices, tiles, strict=True)])
+    rest.sort()
+    starts = np.flatnonzero(np.append(True, rest[1:] != rest[:-1])[: len(rest)])
+    return np.concatenate([*found, rest[starts]]), np.concatenate([*counts, np.diff(starts, append=len(rest))])
 
 
 def count_neighbours(blocks: DataFrame, least: int) -> DataFrame:
@@ -121,19 +133,21 @@ def count_neighbours(blocks: DataFrame, least: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[np.ndarray] = []
 
-        def counted() -> pa.RecordBatch:
-            pairs, n = tiled_counts(np.concatenate(gathered))
+        def counted() -> Iterator[pa.RecordBatch]:
+            together = np.concatenate(gathered)
             gathered.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+            pairs, n = tiled_counts(together)
+            for i in range(0, len(pairs), AT_ONCE):
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[i : i + AT_ONCE]), pa.array(n[i : i + AT_ONCE])], ["pair", "n"])
 
         for batch in batches:
             for codes in batch.column(0):
                 pairs = neighbours(np.frombuffer(codes.as_buffer(), "<i4"))
                 gathered.append(pairs[pairs >= 0])
                 if sum(map(len, gathered)) >= GATHERED:
-                    yield counted()
+                    yield from counted()
         if gathered:
-            yield counted()
+            yield from counted()
 
     return blocks.select("codes").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -177,7 +191,7 @@ def relabel(spark: SparkSession, blocks: DataFrame, meanings: DataFrame, pairs:
                 yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([new.astype("<i4").tobytes()])], ["block", "codes"])
 
     joined = blocks.select("block", "codes").join(per_block, F.col("block") == F.col("_block")).select("block", "codes", "known")
-    return materialize(spark, joined.mapInArrow(run, LABELLED), "phrases", "relabelled")
+    return materialize(spark, joined.mapInArrow(run, LABELLED), "phrases", "relabelled", **BLOCK_FILES)
 
 
 def frequent_pairs_of(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -226,7 +240,7 @@ def phrases(docs: DataFrame, most_words: int = 3, least: int = 10, covered: int
     text has to fit in a task's memory. Without frequent phrases the result is empty.
     """
     spark = docs.sparkSession
-    texts = materialize(spark, text_blocks(docs), "phrases", "texts")
+    texts = materialize(spark, text_blocks(docs), "phrases", "texts", **BLOCK_FILES)
     sizes = texts.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("words"))
     entries = texts.select("lang", "block", F.posexplode(F.arrays_zip("words", "counts")).alias("key", "entry"))
     words = entries.groupBy("lang", F.col("entry.words").alias("phrase")).agg(F.sum("entry.counts").alias("n")).where(F.col("n") >= least)
