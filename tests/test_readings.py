@@ -119,3 +119,21 @@ def test_history_of_an_entry_written_all_the_time(spark):
     frame = spark.createDataFrame(writes, "cmd string, key string, field string, value string, seq long")
     for chunk in (7, 1000):
         assert_same_rows(keyed.value_history(kv, hashes, frame, chunk).collect(), want)
+        assert_same_rows(keyed.value_history(kv, hashes, frame, chunk, uncut=50).collect(), want)
+
+
+@pytest.mark.parametrize("uncut", [0, 1000])
+def test_history_with_repeats_and_without_places(spark, uncut):
+    """A write without a sequence number has no place in its entry's history and stands alone."""
+    writes = [("SET", "k", None, "b", 5), ("SET", "k", None, "b", 5), ("SET", "k", None, "x", None), ("SET", "k", None, "v", None), ("SET", "k", None, "b", 9), ("DEL", "k", None, "z", 7), ("SET", "", None, "n", 1)]
+    kv, hashes = spark.createDataFrame([("k", "a")], "key string, value string"), spark.createDataFrame([], "key string, field string, value string")
+    frame = spark.createDataFrame(writes, "cmd string, key string, field string, value string, seq long")
+    want = [("kv", "k", None, "a", None, 5), ("kv", "k", None, "b", 5, None), ("kv", "k", None, "x", None, None), ("kv", "", None, "n", 1, None)]
+    assert_same_rows(keyed.value_history(kv, hashes, frame, 3, uncut).collect(), want)
+
+
+def test_history_of_short_entries_shuffles_them_once(spark, sf001):
+    frame = stores.store_value_history(spark, sf001)
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning(store") == 1

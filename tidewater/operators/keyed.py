store_value_history: shuffle each stored and written value once

Symptom: store_value_history shuffled many times what it read, although most entries are written only a few times.
Evidence: Every hour of every entry got a summary row, so for entries with one or two writes an hour the summaries were as large as the writes; they were sorted, shuffled and joined twice, in 16 exchanges. 1.04 million values in 0.02 GB of tables wrote 493 MB of shuffle data.
Fix: All values of an entry now meet in one task after one shuffle, and both comparisons use its order. Only entries with more than 65,536 rows are still cut into hours with summaries; they are found by counting rows in 65,536 groups of entries, so the broadcast list stays that small at any data size.
Effect: at 1 GB of input CPU 748 -> 351 s, shuffle 4.91 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.68 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 419 -> 235 MB; at 6 GB of input CPU 2989 -> 905 s, shuffle 30.55 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 4.08 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 269 MB; with hot keys, at 1 GB of input CPU 714 -> 346 s, shuffle 4.91 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.68 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 419 -> 235 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import glob_regex, has_glob
-from tidewater.operators.ordered import previous_values
+from tidewater.operators.ordered import CHUNK, UNCUT, previous_values, with_long_cut
 
 KV_KEYS = ["key"]
 HASH_KEYS = ["key", "field"]
@@ -83,13 +83,16 @@ def apply_write_log(kv: DataFrame, hashes: DataFrame, writes: DataFrame) -> tupl
     return kv_upsert(kv, writes), hash_upsert(hashes, writes)
 
 
-def value_history(kv: DataFrame, hashes: DataFrame, writes: DataFrame, chunk: int = 3_600_000_000) -> DataFrame:
+def value_history(
+    kv: DataFrame, hashes: DataFrame, writes: DataFrame, chunk: int = 3_600_000_000, uncut: int = UNCUT
+) -> DataFrame:
     """Each value that an entry of either store held: ``store, key, field, value, valid_from, valid_until``.
 
     The values in the stores hold from the start (null), written ones from their ``seq``; of writes with
     equal ``seq`` the greatest value counts. Writing the value that an entry already has changes nothing,
-    and the last value holds on (null). An entry's writes are compared in chunks of ``chunk`` sequence
-    numbers (an hour of a microsecond clock), so one that is written all the time spreads over tasks.
+    and the last value holds on (null). All writes of an entry meet in one task, after one shuffle. Only
+    those of an entry with more than ``uncut`` are compared in chunks of ``chunk`` sequence numbers (an hour
+    of a microsecond clock), so one that is written all the time spreads over tasks.
     """
     first = F.lit(-(1 << 62))  # before all sequence numbers
     changes = both_stores(kv, hashes).withColumn("seq", first).unionByName(
@@ -97,9 +100,11 @@ def value_history(kv: DataFrame, hashes: DataFrame, writes: DataFrame, chunk: in
     ).unionByName(hset_writes(writes).select(F.lit("hash").alias("store"), "key", "field", "value", "seq"))
     entry = ["store", "key", "_field", "_none"]  # a null field and an empty one are two
     keyed = changes.select("store", "key", F.coalesce("field", F.lit("")).alias("_field"), F.col("field").isNull().alias("_none"), "seq", "value")
-    told = previous_values(keyed.groupBy(*entry, "seq").agg(F.max("value").alias("value")), entry, "seq", ["value"], chunk)
-    held = told.where(~F.col("_has_prev") | (F.col("value") != F.col("prev_value"))).select(*entry, "value", "seq", (-F.col("seq")).alias("_back"))
-    ended = previous_values(held, entry, "_back", ["seq"], chunk)
+    together = with_long_cut(keyed, entry, "seq", chunk, uncut).repartition(*entry, CHUNK)
+    written = together.groupBy(*entry, CHUNK, "seq").agg(F.max("value").alias("value"))
+    told = previous_values(written, entry, "seq", ["value"], keep_chunk=True)
+    held = told.where(~F.col("_has_prev") | (F.col("value") != F.col("prev_value"))).select(*entry, CHUNK, "seq", "value")
+    ended = previous_values(held, entry, "seq", ["seq"], backwards=True)
     return ended.select(
         "store", "key", F.when(~F.col("_none"), F.col("_field")).alias("field"), "value",
         F.when(F.col("seq") != first, F.col("seq")).alias("valid_from"), F.col("prev_seq").alias("valid_until"),

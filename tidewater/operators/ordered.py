@@ -25,6 +25,10 @@ DEFAULT_CHUNK = 1 << 18
 
 CHUNK = "_chunk"
 
+#: Rows that a sequence may have before it is cut, where most sequences are short, and the groups of
+#: sequences in which rows are counted to find those with more.
+UNCUT, GROUPS = 1 << 16, 1 << 16
+
 
 def with_chunk(frame: DataFrame, order: str, chunk: int) -> DataFrame:
     """Tag rows with their chunk number; an existing tag is kept."""
@@ -33,6 +37,20 @@ def with_chunk(frame: DataFrame, order: str, chunk: int) -> DataFrame:
     return frame.withColumn(CHUNK, F.floor(F.col(order) / F.lit(int(chunk))).cast("bigint"))
 
 
+def with_long_cut(frame: DataFrame, by: Sequence[str], order: str, chunk: int, uncut: int = UNCUT) -> DataFrame:
+    """Tag rows with their chunk number where a sequence has more than ``uncut`` rows, and with null elsewhere.
+
+    For many sequences of a few rows, whose summaries would be as large as the rows. Rows are counted per
+    group of sequences, so however many there are, at most ``GROUPS`` numbers are broadcast. A short sequence
+    in the group of a long one is cut too, which changes no result.
+    """
+    group = F.pmod(F.xxhash64(*by), F.lit(GROUPS))
+    counts = frame.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    long = counts.where(F.col("_rows") > uncut).select("_group", F.lit(int(chunk)).alias("_length"))
+    tag = F.floor(F.col(order) / F.col("_length")).cast("bigint")
+    return frame.join(F.broadcast(long), group == F.col("_group"), "left").select(*frame.columns, tag.alias(CHUNK))
+
+
 def previous_values(
     frame: DataFrame,
     by: Sequence[str],
@@ -40,27 +58,33 @@ def previous_values(
     columns: Sequence[str],
     chunk: int = DEFAULT_CHUNK,
     keep_chunk: bool = False,
+    backwards: bool = False,
 ) -> DataFrame:
     """Add ``_has_prev`` and ``prev_<c>`` for each of ``columns``: the values at the row
     immediately before in ``order`` within ``by`` (gaps in ``order`` do not matter).
 
-    ``_has_prev`` tells a missing previous row apart from a previous null value.
+    ``_has_prev`` tells a missing previous row apart from a previous null value. Read
+    ``backwards``, the row before is the one with the next higher ``order``. Rows that came
+    with a null chunk tag are a whole sequence, so they need no summary.
     """
     by, columns = list(by), list(columns)
     chunked = with_chunk(frame, order, chunk)
+    cut = chunked.where(F.col(CHUNK).isNotNull()) if CHUNK in frame.columns else chunked
     keys = [*by, CHUNK]
     w = Window.partitionBy(*keys).orderBy(order)
+    before, last = (F.lead, F.min_by) if backwards else (F.lag, F.max_by)
     scanned = chunked.select(
         "*",
-        F.lag(order).over(w).alias("_prev_order"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns],
+        # A row without a place in the order, which sorts first, has no neighbours.
+        F.when(F.col(order).isNotNull(), before(order).over(w)).alias("_prev_order"),
+        *[before(c).over(w).alias(f"_lag_{c}") for c in columns],
     )
     # The last row of every chunk, as one aggregate: each task reduces its rows to one per
     # chunk before the shuffle, so only chunk summaries cross the network.
-    last_row = F.max_by(F.struct(F.col(order).alias("o"), *[F.col(c) for c in columns]), F.col(order))
-    tails = chunked.groupBy(*keys).agg(last_row.alias("_tail"))
+    last_row = last(F.struct(F.col(order).alias("o"), *[F.col(c) for c in columns]), F.col(order))
+    tails = cut.groupBy(*keys).agg(last_row.alias("_tail"))
     carry = tails.select(
-        *keys, F.lag("_tail").over(Window.partitionBy(*by).orderBy(CHUNK)).alias("_carry")
+        *keys, before("_tail").over(Window.partitionBy(*by).orderBy(CHUNK)).alias("_carry")
     )
     joined = scanned.join(carry, keys, "left")
     first = F.col("_prev_order").isNull()
